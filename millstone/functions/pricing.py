@@ -16,13 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(12,2)"
-_HUNDREDTH = F.lit(Decimal("0.01"))
+_HUNDREDTH = Decimal("0.01")
 
 
 def exact_amounts(quantity: Column, unit_price: Column, rate: Column) -> tuple[Column, Column, Column]:
     """Unrounded subtotal, tax and total (decimal(21,4), (30,8), (31,8))."""
     subtotal = quantity * unit_price
-    tax = subtotal * F.coalesce(rate, F.lit(Decimal("0.00")).cast("decimal(5,2)")) * _HUNDREDTH
+    tax = subtotal * F.coalesce(rate, F.lit(Decimal("0.00")).cast("decimal(5,2)")) * F.lit(_HUNDREDTH)
     return subtotal, tax, subtotal + tax
 
 
