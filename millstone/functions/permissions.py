@@ -36,21 +36,23 @@ def permission_grid(spark) -> DataFrame:
 def effective_permissions(users: DataFrame) -> DataFrame:
     """One allow/deny row per user, page and action.
 
-    The 24 pairs are expanded per user with an inline array (no join); a
-    ``custom`` map is parsed once per user and a malformed, empty or missing
-    map, page, action or non-boolean value denies.
+    The permission text is parsed once per user; each of the 24 fixed
+    (page, action) paths is read from it and counts only when it is the JSON
+    literal ``true``.  Null, empty or malformed text, a missing page or
+    action, or any other value denies.  The pairs are expanded per user with
+    an inline array, so no join is involved.
     """
-    pairs = F.array(*[F.struct(F.lit(p).alias("page"), F.lit(a).alias("action"))
-                      for p in PERMISSION_PAGES for a in PERMISSION_ACTIONS])
-    parsed = F.from_json(F.col("permissions"), "map<string, map<string, string>>")
-    base = users.select(F.col("id").alias("user_id"), "access_level", parsed.alias("perm"),
-                        F.explode(pairs).alias("pa"))
-    custom_value = F.try_element_at(F.try_element_at(F.col("perm"), F.col("pa.page")), F.col("pa.action"))
     level = F.col("access_level")
-    allowed = F.when(level == "full", F.lit(True))
-    for lvl in ("view", "edit"):
-        allowed = allowed.when(level == lvl, F.col("pa.action").isin(*LEVEL_ACTIONS[lvl]))
-    allowed = allowed.when(level == "custom", F.coalesce(custom_value == F.lit("true"), F.lit(False))) \
-        .otherwise(F.lit(False))
-    return base.select("user_id", F.col("pa.page").alias("page"), F.col("pa.action").alias("action"),
-                       allowed.alias("allowed"))
+    pairs = []
+    for page in PERMISSION_PAGES:
+        for action in PERMISSION_ACTIONS:
+            value = F.expr(f"to_json(try_variant_get(try_parse_json(permissions), '$.{page}.{action}'))")
+            custom = F.coalesce(value == F.lit("true"), F.lit(False))
+            allowed = F.when(level == "full", F.lit(True))
+            for lvl in ("view", "edit"):
+                allowed = allowed.when(level == lvl, F.lit(action in LEVEL_ACTIONS[lvl]))
+            allowed = allowed.when(level == "custom", custom).otherwise(F.lit(False))
+            pairs.append(F.struct(F.lit(page).alias("page"), F.lit(action).alias("action"),
+                                  allowed.alias("allowed")))
+    return users.select(F.col("id").alias("user_id"), F.explode(F.array(*pairs)).alias("p")).select(
+        "user_id", "p.page", "p.action", "p.allowed")

@@ -131,3 +131,104 @@ def reseed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return permission_table(Tables(spark, data_dir).users)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+def _id(col: str) -> str:
+    """Positive integer id from form text, else NULL."""
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]+') AND TRY_CAST(trim({col}) AS BIGINT) > 0 "
+            f"THEN TRY_CAST(trim({col}) AS BIGINT) END)")
+
+
+def _num(col: str, typ: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '-?[0-9]+(\\.[0-9]{{1,2}})?') "
+            f"THEN TRY_CAST(trim({col}) AS {typ}) END)")
+
+
+def _enum(col: str, values: tuple[str, ...]) -> str:
+    whens = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
+    return f"(CASE lower(trim({col})) {whens} END)"
+
+
+_DELETE_TEMPLATE = """
+WITH r AS (SELECT seq, {id} AS id FROM {batch} WHERE action = '{action}'),
+k AS (SELECT r.*, id IN (SELECT id FROM {table}) AS known,
+             {blocked} AS blocked FROM r),
+f AS (SELECT id, min(seq) AS first_seq FROM k WHERE id IS NOT NULL AND known AND NOT blocked GROUP BY id)
+SELECT seq, id,
+       CASE WHEN id IS NULL THEN 'invalid' WHEN NOT known THEN 'not_found' WHEN blocked THEN 'blocked'
+            WHEN seq = first_seq THEN 'applied' ELSE 'not_found' END AS status,
+       CASE WHEN id IS NULL THEN ['{field}'] ELSE []::VARCHAR[] END AS errors
+FROM k LEFT JOIN f USING (id)"""
+
+DELETE_SALES_SQL = _DELETE_TEMPLATE.format(
+    id=_id("sale_id"), batch="sale_requests", action="delete", table="sale_records", blocked="FALSE",
+    field="sale_id")
+DELETE_CUSTOMERS_SQL = _DELETE_TEMPLATE.format(
+    id=_id("customer_id"), batch="customer_requests", action="delete", table="customers",
+    blocked="COALESCE(id IN (SELECT customer_id FROM sale_records), FALSE)", field="customer_id")
+DELETE_AGENTS_SQL = _DELETE_TEMPLATE.format(
+    id=_id("agent_id"), batch="agent_requests", action="delete", table="sales_agents",
+    blocked="COALESCE(id IN (SELECT sales_agent_id FROM sale_records), FALSE)", field="agent_id")
+
+DEACTIVATE_PRODUCTS_SQL = f"""
+WITH r AS (SELECT seq, {_id("product_id")} AS id FROM product_requests WHERE action = 'deactivate')
+SELECT seq, id,
+       CASE WHEN id IS NULL THEN 'invalid' WHEN id NOT IN (SELECT id FROM products) THEN 'not_found'
+            ELSE 'applied' END AS status,
+       CASE WHEN id IS NULL THEN ['product_id'] ELSE []::VARCHAR[] END AS errors
+FROM r"""
+
+RESEED_CITIES_SQL = """
+SELECT id, province_id, name, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY province_id, lower(name) ORDER BY id) AS rn FROM cities)
+WHERE rn = 1"""
+
+EFFECTIVE_PERMISSIONS_SQL = """
+WITH pages(page) AS (VALUES ('dashboard'), ('sales'), ('customers'), ('products'), ('reports'), ('agents')),
+actions(action) AS (VALUES ('view'), ('add'), ('edit'), ('delete'))
+SELECT u.id AS user_id, p.page, a.action,
+  CASE u.access_level
+    WHEN 'full' THEN TRUE
+    WHEN 'view' THEN a.action = 'view'
+    WHEN 'edit' THEN a.action IN ('view', 'add', 'edit')
+    WHEN 'custom' THEN COALESCE(CASE WHEN json_valid(u.permissions) THEN
+        CAST(json_extract(u.permissions, '$.' || p.page || '.' || a.action) AS VARCHAR) = 'true' END, FALSE)
+    ELSE FALSE END AS allowed
+FROM users u CROSS JOIN pages p CROSS JOIN actions a"""
+
+_SALE_FORM = f"""
+  SELECT seq,
+         {_id("customer_id")} AS customer_id, {_id("product_id")} AS product_id,
+         {_num("quantity", "DECIMAL(10,2)")} AS quantity, {_num("price_per_unit", "DECIMAL(10,2)")} AS price,
+         {_num("tax_rate", "DECIMAL(5,2)")} AS rate_in, nullif(trim(tax_rate), '') IS NOT NULL AS rate_given,
+         {_enum("payment_type", ("cash", "bank_transfer", "credit", "cheque"))} AS payment_type,
+         {_enum("payment_status", ("paid", "pending", "partial"))} AS payment_status,
+         {_enum("sales_channel", ("referral", "phone", "website", "whatsapp", "in_person", "existing_customer"))}
+           AS sales_channel,
+         {_id("sales_agent_id")} AS sales_agent_id
+  FROM sale_requests WHERE action = 'add'"""
+
+RECORD_SALES_SQL = f"""
+WITH f AS ({_SALE_FORM}),
+e AS (
+  SELECT f.*, list_sort(list_filter([
+      CASE WHEN customer_id IS NULL OR customer_id NOT IN (SELECT id FROM customers) THEN 'customer_id' END,
+      CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT id FROM products) THEN 'product_id' END,
+      CASE WHEN quantity IS NULL OR quantity = 0 THEN 'quantity' END,
+      CASE WHEN price IS NULL OR price = 0 THEN 'price_per_unit' END,
+      CASE WHEN rate_given AND rate_in IS NULL THEN 'tax_rate' END,
+      CASE WHEN payment_type IS NULL THEN 'payment_type' END,
+      CASE WHEN payment_status IS NULL THEN 'payment_status' END,
+      CASE WHEN sales_channel IS NULL THEN 'sales_channel' END,
+      CASE WHEN sales_agent_id IS NULL OR sales_agent_id NOT IN (SELECT id FROM sales_agents)
+           THEN 'sales_agent_id' END], lambda x: x IS NOT NULL)) AS errors,
+      CAST(quantity AS DECIMAL(38,4)) * price AS sub_exact,
+      CAST(quantity AS DECIMAL(38,4)) * price * COALESCE(rate_in, 0) * 0.01 AS tax_exact
+  FROM f)
+SELECT seq, CASE WHEN len(errors) = 0 THEN 'applied' ELSE 'invalid' END AS status, errors,
+       CASE WHEN len(errors) = 0 THEN (SELECT max(id) FROM sale_records) + seq END AS id,
+       CASE WHEN len(errors) = 0 THEN CAST(ROUND(sub_exact, 2) AS DECIMAL(12,2)) END AS subtotal,
+       CASE WHEN len(errors) = 0 THEN CAST(ROUND(tax_exact, 2) AS DECIMAL(12,2)) END AS tax_amount,
+       CASE WHEN len(errors) = 0 THEN CAST(ROUND(sub_exact + tax_exact, 2) AS DECIMAL(12,2)) END AS total_price
+FROM e"""
