@@ -122,53 +122,77 @@ def agent_performance(sales: DataFrame, agents: DataFrame, users: DataFrame) ->
                     F.coalesce("pending", zero()).cast(REVENUE).alias("pending_amount")))
 
 
-def _nested(df: DataFrame, name: str, fields: list[str], sort_key: list) -> DataFrame:
-    arr = F.sort_array(F.collect_list(F.struct(*sort_key, *[F.col(c).alias(f"v_{c}") for c in fields])))
-    return df.agg(F.transform(arr, lambda s: F.struct(*[s[f"v_{c}"].alias(c) for c in fields])).alias(name))
-
-
 def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k: int = 5) -> DataFrame:
-    """The dashboard as one row.
-
-    One small aggregate of sales by channel, payment type and status yields
-    the headline totals, pending figures and the channel and payment
-    breakdowns; customers are read once for their count and the new-customer
-    figure; customer types and the latest sales are their own branches.
+    """The dashboard as one row, from two passes over sales.
+
+    Pass one fans each sale into (kind, key) rows - the grand total, pending,
+    its payment type, its channel and its customer - and sums them in one
+    aggregate.  The per-customer sums meet the customer table once (a full
+    join, so customers without sales count with 0 and sales of unknown
+    customers still count in the totals), which also yields the customer
+    count and the new customers of the month.  Pass two is the top-``k``
+    latest sales.  Every array is bounded by a small domain.
     """
-    cube = (sales.groupBy("sales_channel", "payment_type", "payment_status")
-            .agg(F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders")))
-    pending = F.coalesce(F.col("payment_status") == "pending", F.lit(False))
-    headline = cube.agg(
-        money_sum("revenue").alias("total_revenue"),
-        count0("orders").alias("total_sales"),
-        money_sum(F.when(pending, F.col("revenue"))).alias("pending_amount"),
-        count0(F.when(pending, F.col("orders"))).alias("pending_orders"),
-        F.count_distinct("sales_channel").alias("channels_used"))
-    payments = _nested(
-        cube.where(F.col("payment_type").isNotNull()).groupBy("payment_type")
-        .agg(F.sum("revenue").cast(REVENUE).alias("amount")).withColumnRenamed("payment_type", "type"),
-        "payment_types", ["type", "amount"], [F.col("type")])
-    channels = _nested(
-        cube.groupBy("sales_channel").agg(F.sum("orders").cast("bigint").alias("count"),
-                                          F.sum("revenue").cast(REVENUE).alias("revenue"))
-        .withColumnRenamed("sales_channel", "channel"),
-        "channels", ["channel", "count", "revenue"], [F.col("channel")])
-    ctypes = _nested(customer_type_totals(customers, sales), "customer_types", ["type", "revenue"], [F.col("type")])
     first, last = month_bounds(as_of)
-    people = customers.agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_if(day_range("created_at", first, last)).alias("new_customers"))
-    latest = _latest(sales, customers, k)
-    parts = one_row(headline, payments, ctypes, channels, people, latest)
-    return parts.select("total_revenue", "total_sales", "total_customers", "pending_amount", "pending_orders",
-                        "channels_used", "payment_types", "customer_types", "channels", "new_customers",
-                        "recent_sales")
-
 
-def _latest(sales: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    def fan(kind: str, key_str=None, key_id=None, keep=None):
+        row = F.struct(F.lit(kind).alias("kind"),
+                       (key_str if key_str is not None else F.lit(None).cast("string")).alias("k_str"),
+                       (key_id if key_id is not None else F.lit(None).cast("bigint")).alias("k_id"))
+        return row if keep is None else F.when(keep, row)
+
+    fanned = sales.select("total_price", F.explode(F.array_compact(F.array(
+        fan("total"), fan("pending", keep=is_pending()),
+        fan("payment", F.col("payment_type"), keep=F.col("payment_type").isNotNull()),
+        fan("channel", F.col("sales_channel")), fan("customer", key_id=F.col("customer_id"))))).alias("g"))
+    grouped = fanned.groupBy("g.kind", "g.k_str", "g.k_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue"))
+    people = customers.select(
+        F.col("id").alias("cust_id"), "customer_type",
+        F.coalesce(day_range("created_at", first, last), F.lit(False)).alias("is_new"))
+    # Non-customer rows carry a null key and pass the full join unmatched.
+    joined = grouped.join(people, grouped["k_id"] == people["cust_id"], "full")
+    is_cust = F.col("cust_id").isNotNull()
+    rekeyed = joined.where(is_cust | (F.col("kind") != "customer")).select(
+        F.when(is_cust, F.lit("ctype")).otherwise(F.col("kind")).alias("kind"),
+        F.when(is_cust, F.col("customer_type")).otherwise(F.col("k_str")).alias("k_str"),
+        "orders", "revenue", F.when(is_cust, F.lit(1)).alias("customers"),
+        F.when(is_cust, F.col("is_new").cast("int")).alias("new"))
+    rows = rekeyed.groupBy("kind", "k_str").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue"), zero()).cast(REVENUE).alias("revenue"),
+        F.sum("customers").alias("customers"), F.sum("new").alias("new"))
+    kind = F.col("kind")
+
+    def collected(cond, *fields):
+        return F.sort_array(F.collect_list(F.when(cond, F.struct(*fields))))
+
+    headline = rows.agg(
+        F.coalesce(F.sum(F.when(kind == "total", F.col("revenue"))), zero()).cast(REVENUE).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(kind == "total", F.col("orders"))), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.coalesce(F.sum(F.when(kind == "ctype", F.col("customers"))), F.lit(0)).cast("bigint")
+        .alias("total_customers"),
+        F.coalesce(F.sum(F.when(kind == "pending", F.col("revenue"))), zero()).cast(REVENUE).alias("pending_amount"),
+        F.coalesce(F.sum(F.when(kind == "pending", F.col("orders"))), F.lit(0)).cast("bigint")
+        .alias("pending_orders"),
+        F.count_if(kind == "channel").cast("bigint").alias("channels_used"),
+        collected(kind == "payment", F.col("k_str").alias("type"), F.col("revenue").alias("amount"))
+        .alias("payment_types"),
+        collected(kind == "ctype", F.col("k_str").alias("type"), "revenue").alias("customer_types"),
+        collected(kind == "channel", F.col("k_str").alias("channel"), F.col("orders").alias("count"), "revenue")
+        .alias("channels"),
+        F.coalesce(F.sum(F.when(kind == "ctype", F.col("new"))), F.lit(0)).cast("bigint").alias("new_customers"))
     names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer"))
     top = (sales.select("id", "customer_id", "created_at", "total_price", "payment_status")
            .join(names, "customer_id", "inner")
            .orderBy(F.desc("created_at"), F.desc("id")).limit(k))
-    return _nested(top, "recent_sales", ["id", "customer", "total_price", "payment_status"],
-                   [(-F.unix_micros("created_at")).alias("k1"), (-F.col("id")).alias("k2")])
+    latest = top.agg(F.transform(
+        F.sort_array(F.collect_list(F.struct((-F.unix_micros("created_at")).alias("o1"), (-F.col("id")).alias("o2"),
+                                             "id", "customer", "total_price", "payment_status"))),
+        lambda s: F.struct(s["id"].alias("id"), s["customer"].alias("customer"),
+                           s["total_price"].alias("total_price"), s["payment_status"].alias("payment_status"))
+    ).alias("recent_sales_by_id"))
+    return one_row(headline, latest).select(
+        "total_revenue", "total_sales", "total_customers", "pending_amount", "pending_orders", "channels_used",
+        "payment_types", "customer_types", "channels", "new_customers",
+        F.col("recent_sales_by_id").alias("recent_sales"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions.calendar import month_key, round_half_up_mean
-from millstone.operators.aggregates import REVENUE, UNITS, count0, money_sum, one_row
+from millstone.operators.aggregates import REVENUE, UNITS, count0, money_sum
 from millstone.operators.filters import NO_FILTER, SalesFilter, scoped_customers, scoped_sales
 from millstone.sources.tables import Tables
 
@@ -212,38 +212,61 @@ def top_customers(t: Tables, k: int = 10) -> DataFrame:
 def report_document(t: Tables, f: SalesFilter = NO_FILTER, k: int = 5) -> DataFrame:
     """The whole filtered report as one row with nested breakdowns.
 
-    All parts derive from one :class:`ReportBase`, so Spark reuses its
-    exchanges; every array is bounded by a small domain (months, payment
-    types, customer types, provinces, ``k`` products).
+    One pipeline: the per-customer partial sums of :class:`ReportBase` are
+    fanned out into (kind, key) rows - the grand total, each month, payment
+    type, customer type, province and product - and summed in a single
+    aggregate whose result is tiny.  One final aggregate folds those rows
+    into the record.  Every array is bounded by a fixed-size domain (months
+    in range, payment types, customer types, provinces, catalog products),
+    and the base is scanned once.
     """
     base = ReportBase(t, f, ("month", "payment_type", "product_id"), with_province_name=True)
-    totals = base.lines.agg(F.sum("revenue").alias("rev"), F.sum("orders").alias("n")).select(
-        F.coalesce(F.col("rev"), F.lit(0)).cast(REVENUE).alias("total_revenue"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("total_orders"),
-        round_half_up_mean(F.coalesce(F.col("rev"), F.lit(0)), F.coalesce(F.col("n"), F.lit(0)))
-        .alias("avg_order_value"))
-    active = _active_products(base)
-
-    def nested(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        fields = df.columns
-        packed = F.struct(*[F.col(c) for c in order + [c for c in fields if c not in order]])
-        arr = F.sort_array(F.collect_list(packed))
-        return df.agg(F.transform(arr, lambda s: F.struct(*[s[c].alias(c) for c in fields])).alias(name))
-
-    monthly = nested(_monthly(base), "monthly", ["month"])
-    payments = nested(_payment_methods(base), "payment_methods", ["type"])
-    ctypes = nested(_customer_types(base), "customer_types", ["type"])
-    regions_df = _regions(base).select(
-        (-F.col("revenue")).alias("neg_revenue"), "name", "revenue", "orders")
-    regions = regions_df.agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("neg_revenue", "name", "revenue", "orders"))),
-        lambda s: F.struct(s["name"].alias("name"), s["revenue"].alias("revenue"),
-                           s["orders"].alias("orders"))).alias("regions"))
-    top = _top_products(base, k).select((-F.col("revenue")).alias("neg_revenue"), "product_id", "name",
-                                        "units_sold", "revenue")
-    tops = top.agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("neg_revenue", "product_id", "name", "units_sold", "revenue"))),
-        lambda s: F.struct(s["product_id"].alias("product_id"), s["name"].alias("name"),
-                           s["units_sold"].alias("units_sold"), s["revenue"].alias("revenue"))
-    ).alias("top_products"))
-    return one_row(totals, active, monthly, payments, ctypes, regions, tops)
+
+    def fan(kind: str, key_str=None, key_id=None, keep=None) -> F.Column:
+        row = F.struct(F.lit(kind).alias("kind"),
+                       (key_str if key_str is not None else F.lit(None).cast("string")).alias("k_str"),
+                       (key_id if key_id is not None else F.lit(None).cast("bigint")).alias("k_id"))
+        return row if keep is None else F.when(keep, row)
+
+    fanned = base.lines.select(
+        "revenue", "orders", "units",
+        F.explode(F.array_compact(F.array(
+            fan("total"), fan("month", F.col("month")), fan("payment", F.col("payment_type")),
+            fan("ctype", F.col("customer_type")),
+            fan("province", F.col("province_name"), F.col("province_id"), F.col("province_name").isNotNull()),
+            fan("product", key_id=F.col("product_id"))))).alias("g"))
+    grouped = fanned.groupBy("g.kind", "g.k_str", "g.k_id").agg(
+        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("units").cast(UNITS).alias("units_sold"))
+    catalog = t.products.select(F.col("id").alias("k_id"), F.col("name").alias("product_name"),
+                                F.col("is_active").alias("product_active"), F.lit(True).alias("product_known"))
+    rows = grouped.join(catalog, "k_id", "left")
+    kind = F.col("kind")
+    is_product = (kind == "product") & F.coalesce(F.col("product_known"), F.lit(False))
+
+    def collected(cond, *fields):
+        return F.sort_array(F.collect_list(F.when(cond, F.struct(*fields))))
+
+    total = F.coalesce(F.sum(F.when(kind == "total", F.col("revenue"))), F.lit(0)).cast(REVENUE)
+    count = F.coalesce(F.sum(F.when(kind == "total", F.col("orders"))), F.lit(0)).cast("bigint")
+    doc = rows.agg(
+        total.alias("total_revenue"), count.alias("total_orders"),
+        round_half_up_mean(total, count).alias("avg_order_value"),
+        F.count_if(is_product & F.coalesce(F.col("product_active"), F.lit(False))).cast("bigint")
+        .alias("active_products"),
+        collected(kind == "month", F.col("k_str").alias("month"), "revenue").alias("monthly"),
+        collected(kind == "payment", F.col("k_str").alias("type"), F.col("revenue").alias("amount"))
+        .alias("payment_methods"),
+        collected(kind == "ctype", F.col("k_str").alias("type"), "revenue").alias("customer_types"),
+        collected(kind == "province", (-F.col("revenue")).alias("o"), F.col("k_str").alias("name"), "revenue",
+                  "orders").alias("regions"),
+        collected(is_product, (-F.col("revenue")).alias("o"), F.col("k_id").alias("product_id"),
+                  F.col("product_name").alias("name"), "units_sold", "revenue").alias("top_products"))
+    return doc.select(
+        "total_revenue", "total_orders", "avg_order_value", "active_products", "monthly", "payment_methods",
+        "customer_types",
+        F.transform("regions", lambda s: F.struct(s["name"].alias("name"), s["revenue"].alias("revenue"),
+                                                  s["orders"].alias("orders"))).alias("regions"),
+        F.transform(F.slice("top_products", 1, k), lambda s: F.struct(
+            s["product_id"].alias("product_id"), s["name"].alias("name"), s["units_sold"].alias("units_sold"),
+            s["revenue"].alias("revenue"))).alias("top_products"))
