@@ -13,7 +13,7 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_f
 from millstone.functions.permissions import permission_json
 from millstone.operators.listings import normalized_email
 from millstone.operators.maintenance.common import (
-    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, is_valid, new_ids, outcome, replace_rows, ts,
+    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, is_valid, keep, new_ids, outcome, replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -22,7 +22,7 @@ AGENT_COLUMNS = ["id", "user_id", "agent_type", "commission_rate", "is_active",
 USER_COLUMNS = ["id", "name", "email", "role", "phone", "access_level", "permissions", "created_at", "updated_at"]
 
 
-def assign_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def assign_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Make existing users active agents (commission 0).
 
     ``conflict`` when the user already has an agent row or a lower seq in
@@ -41,7 +41,7 @@ def assign_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
     reqs = reqs.join(first, "user_id", "left")
     wins = is_valid() & (F.col("seq") == F.col("first_seq"))
     status = F.when(~is_valid(), F.lit(INVALID)).when(wins, F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
-    reqs = reqs.withColumn("new_id", F.when(wins, new_ids(t.sales_agents)))
+    reqs = keep(reqs.withColumn("new_id", F.when(wins, new_ids(t.sales_agents))), materialize)
     outcomes = reqs.select(*outcome(status, F.col("errors"), F.col("new_id")))
     created = reqs.where(wins).select(
         F.col("new_id").alias("id"), "user_id", "agent_type", F.lit(0).cast("decimal(5,2)").alias("commission_rate"),
@@ -50,7 +50,7 @@ def assign_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
     return Change({"sales_agents": table}, outcomes, created)
 
 
-def patch_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def patch_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Partial edits: each of type, commission rate and active flag takes the
     value of the highest-seq valid patch supplying it, else keeps its value.
 
@@ -67,7 +67,7 @@ def patch_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
         ("agent_type", F.col("s_type") & F.col("agent_type").isNull()),
         ("commission_rate", F.col("s_rate") & F.col("commission_rate").isNull()),
         ("is_active", F.col("s_active") & F.col("is_active").isNull())]))
-    reqs = exists_in(reqs, "target", t.sales_agents, "known")
+    reqs = keep(exists_in(reqs, "target", t.sales_agents, "known"), materialize)
     status = F.when(~is_valid(), F.lit(INVALID)).when(~F.col("known"), F.lit(NOT_FOUND)).otherwise(F.lit(APPLIED))
     outcomes = reqs.select(*outcome(status, F.col("errors"), F.col("target")))
     good = reqs.where(is_valid() & F.col("known"))
@@ -75,7 +75,7 @@ def patch_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
         F.max_by("agent_type", F.when(F.col("s_type"), F.col("seq"))).alias("p_type"),
         F.max_by("commission_rate", F.when(F.col("s_rate"), F.col("seq"))).alias("p_rate"),
         F.max_by("is_active", F.when(F.col("s_active"), F.col("seq"))).alias("p_active"))
-    joined = t.sales_agents.select(*AGENT_COLUMNS).join(latest, "id", "inner")
+    joined = keep(t.sales_agents.select(*AGENT_COLUMNS).join(latest, "id", "inner"), materialize)
     changed = joined.select(
         "id", "user_id", F.coalesce("p_type", "agent_type").alias("agent_type"),
         F.coalesce("p_rate", "commission_rate").alias("commission_rate"),
@@ -84,15 +84,16 @@ def patch_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
     return Change({"sales_agents": replace_rows(t.sales_agents, changed, AGENT_COLUMNS)}, outcomes, rows)
 
 
-def delete_agents(t: Tables, batch: DataFrame) -> Change:
+def delete_agents(t: Tables, batch: DataFrame, materialize=None) -> Change:
     """Delete agents that no sale names (others are ``blocked``); users stay."""
-    outcomes = _deletions(batch, "delete", "agent_id", t.sales_agents, t.sale_records, "sales_agent_id")
+    outcomes = _deletions(batch, "delete", "agent_id", t.sales_agents, t.sale_records, "sales_agent_id",
+                          materialize)
     gone = outcomes.where(F.col("status") == APPLIED).select("id")
     table = t.sales_agents.join(gone, "id", "left_anti").select(*AGENT_COLUMNS)
     return Change({"sales_agents": table}, outcomes, gone)
 
 
-def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Create a user (role agent) and an active agent for each valid form.
 
     A valid form conflicts when its email, ignoring case and surrounding
@@ -119,6 +120,7 @@ def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
         .withColumn("agent_id", F.when(wins, new_ids(t.sales_agents))) \
         .withColumn("permissions", F.when(F.col("access_level") == "custom",
                                           permission_json(F.coalesce("granted", F.array().cast("array<string>")))))
+    forms = keep(forms, materialize)
     status = F.when(~is_valid(), F.lit(INVALID)).when(wins, F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
     outcomes = forms.select(
         "seq", F.col("agent_id").alias("id"), status.alias("status"), "errors", "user_id", "agent_id",

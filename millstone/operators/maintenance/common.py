@@ -67,5 +67,12 @@ def replace_rows(table: DataFrame, changed: DataFrame, columns: list[str]) -> Da
     return kept.select(*columns).unionByName(changed.select(*columns))
 
 
+def keep(df: DataFrame, materialize=None) -> DataFrame:
+    """Apply ``materialize`` (for example a reliable checkpoint) to a
+    batch-sized frame that several outputs read, so its lineage - parsing,
+    reference joins - runs once.  Identity when not given."""
+    return df if materialize is None else materialize(df)
+
+
 def empty_errors() -> Column:
     return F.array().cast("array<string>")

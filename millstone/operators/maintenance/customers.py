@@ -11,7 +11,7 @@ from millstone import schema
 from millstone.functions.parsing import clean, errors_array, parse_enum, parse_id
 from millstone.operators.listings import CUSTOMER_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, exists_in, is_valid, latest_per, new_ids, outcome, replace_rows, ts,
+    APPLIED, INVALID, NOT_FOUND, Change, exists_in, is_valid, keep, latest_per, new_ids, outcome, replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -64,10 +64,10 @@ def parse_customer_forms(t: Tables, forms: DataFrame) -> DataFrame:
         .otherwise(F.col("business_name_in")))
 
 
-def add_customers(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def add_customers(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Validate and append new customers; no duplicate check."""
     forms = parse_customer_forms(t, batch.where(F.col("action") == "add"))
-    forms = forms.withColumn("new_id", F.when(is_valid(), new_ids(t.customers)))
+    forms = keep(forms.withColumn("new_id", F.when(is_valid(), new_ids(t.customers))), materialize)
     status = F.when(is_valid(), F.lit(APPLIED)).otherwise(F.lit(INVALID))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("new_id")))
     created = forms.where(is_valid()).select(
@@ -76,24 +76,25 @@ def add_customers(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
     return Change({"customers": table}, outcomes, created.select(*CUSTOMER_COLUMNS))
 
 
-def update_customers(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def update_customers(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """The latest valid edit per existing customer replaces all ten editable
     fields; omitted optional fields become null; created_at is kept."""
     forms = parse_customer_forms(t, batch.where(F.col("action") == "update"))
     forms = forms.withColumn("errors", F.array_sort(F.array_compact(F.array_distinct(F.concat(
         "errors", F.array(F.when(F.col("target").isNull(), F.lit("customer_id"))))))))
-    forms = exists_in(forms, "target", t.customers, "known")
+    forms = keep(exists_in(forms, "target", t.customers, "known"), materialize)
     status = F.when(~is_valid(), F.lit(INVALID)).when(~F.col("known"), F.lit(NOT_FOUND)).otherwise(F.lit(APPLIED))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("target")))
     winners = latest_per(forms.where(is_valid() & F.col("known")).withColumnRenamed("target", "id"), "id", EDITABLE)
-    changed = (winners.join(t.customers.select("id", "created_at"), "id", "inner")
-               .withColumn("updated_at", ts(now)).select(*CUSTOMER_COLUMNS))
+    changed = keep(winners.join(t.customers.select("id", "created_at"), "id", "inner")
+                   .withColumn("updated_at", ts(now)).select(*CUSTOMER_COLUMNS), materialize)
     return Change({"customers": replace_rows(t.customers, changed, CUSTOMER_COLUMNS)}, outcomes, changed)
 
 
-def delete_customers(t: Tables, batch: DataFrame) -> Change:
+def delete_customers(t: Tables, batch: DataFrame, materialize=None) -> Change:
     """Delete customers that no sale names; others are ``blocked``."""
-    outcomes = _deletions(batch, "delete", "customer_id", t.customers, t.sale_records, "customer_id")
+    outcomes = _deletions(batch, "delete", "customer_id", t.customers, t.sale_records, "customer_id",
+                          materialize)
     gone = outcomes.where(F.col("status") == APPLIED).select("id")
     table = t.customers.join(gone, "id", "left_anti").select(*CUSTOMER_COLUMNS)
     return Change({"customers": table}, outcomes, gone)

@@ -13,7 +13,7 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_i
 from millstone.functions.pricing import priced
 from millstone.operators.listings import SALE_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, empty_errors, exists_in, is_valid, latest_per, new_ids, outcome,
+    APPLIED, INVALID, NOT_FOUND, Change, empty_errors, exists_in, is_valid, keep, latest_per, new_ids, outcome,
     replace_rows, ts,
 )
 from millstone.sources.tables import Tables
@@ -81,14 +81,14 @@ def validate_sale_requests(t: Tables, batch: DataFrame) -> DataFrame:
     return forms.select("seq", is_valid().alias("valid"), "errors")
 
 
-def record_sales(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def record_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Validate, price and append new sale forms (action ``add``).
 
     Forms posted twice are two sales.  The outcome carries the new id and the
     stored amounts of applied forms.
     """
     forms = parse_sale_forms(t, batch.where(F.col("action") == "add"))
-    forms = forms.withColumn("new_id", F.when(is_valid(), new_ids(t.sale_records)))
+    forms = keep(forms.withColumn("new_id", F.when(is_valid(), new_ids(t.sale_records))), materialize)
     ok = is_valid()
     outcomes = forms.select(
         "seq", F.when(ok, F.lit(APPLIED)).otherwise(F.lit(INVALID)).alias("status"), "errors",
@@ -105,25 +105,26 @@ def _targeted(t: Tables, batch: DataFrame, action: str) -> DataFrame:
     return exists_in(batch.where(F.col("action") == action), "sale_id", t.sales, "sale_known")
 
 
-def amend_sales(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def amend_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Replace the editable fields of existing sales; the valid amendment with
     the highest seq wins, and all three amounts are recomputed and stored."""
     forms = parse_sale_forms(t, batch.where(F.col("action") == "amend"))
     forms = forms.withColumn("errors", F.array_sort(F.array_distinct(F.concat(
         "errors", F.array(F.when(F.col("sale_id").isNull(), F.lit("sale_id"))))))) \
         .withColumn("errors", F.array_compact("errors"))
-    forms = exists_in(forms, "sale_id", t.sales, "sale_known")
+    forms = keep(exists_in(forms, "sale_id", t.sales, "sale_known"), materialize)
     status = (F.when(~is_valid(), F.lit(INVALID)).when(~F.col("sale_known"), F.lit(NOT_FOUND))
               .otherwise(F.lit(APPLIED)))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("sale_id")))
     winners = latest_per(forms.where(is_valid() & F.col("sale_known")).withColumnRenamed("sale_id", "id"), "id",
                          ["seq", *EDITABLE, *AMOUNTS])
     kept = t.sales.select("id", "created_at")
-    changed = winners.join(kept, "id", "inner").withColumn("updated_at", ts(now)).select(*SALE_COLUMNS)
+    changed = keep(winners.join(kept, "id", "inner").withColumn("updated_at", ts(now)).select(*SALE_COLUMNS),
+                   materialize)
     return Change({"sales": replace_rows(t.sales, changed, SALE_COLUMNS)}, outcomes, changed)
 
 
-def set_payment_status(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def set_payment_status(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Change only the payment status of existing sales; any transition is
     allowed and the highest valid seq wins."""
     forms = batch.where(F.col("action") == "status").select(
@@ -131,24 +132,25 @@ def set_payment_status(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
         parse_enum("payment_status", schema.PAYMENT_STATUSES).alias("new_status"))
     forms = forms.withColumn("errors", errors_array([
         ("sale_id", F.col("sale_id").isNull()), ("payment_status", F.col("new_status").isNull())]))
-    forms = exists_in(forms, "sale_id", t.sales, "sale_known")
+    forms = keep(exists_in(forms, "sale_id", t.sales, "sale_known"), materialize)
     status = (F.when(~is_valid(), F.lit(INVALID)).when(~F.col("sale_known"), F.lit(NOT_FOUND))
               .otherwise(F.lit(APPLIED)))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("sale_id")))
     winners = latest_per(forms.where(is_valid() & F.col("sale_known")).withColumnRenamed("sale_id", "id"), "id",
                          ["new_status"])
     current = t.sales.select(*SALE_COLUMNS)
-    changed_full = (current.join(winners, "id", "inner")
-                    .withColumn("previous_status", F.col("payment_status"))
-                    .withColumn("payment_status", F.col("new_status"))
-                    .withColumn("updated_at", ts(now)))
+    changed_full = keep(current.join(winners, "id", "inner")
+                        .withColumn("previous_status", F.col("payment_status"))
+                        .withColumn("payment_status", F.col("new_status"))
+                        .withColumn("updated_at", ts(now)), materialize)
     rows = changed_full.select("id", "previous_status", "payment_status", "updated_at")
     table = replace_rows(t.sales, changed_full.select(*SALE_COLUMNS), SALE_COLUMNS)
     return Change({"sales": table}, outcomes, rows)
 
 
 def _deletions(batch: DataFrame, action: str, id_field: str, table: DataFrame,
-               blockers: DataFrame | None = None, blocker_key: str | None = None) -> DataFrame:
+               blockers: DataFrame | None = None, blocker_key: str | None = None,
+               materialize=None) -> DataFrame:
     """Outcomes of hard deletes in seq order: invalid, not_found (unknown or
     already deleted by a lower seq), blocked (still referenced), applied."""
     reqs = batch.where(F.col("action") == action).select("seq", parse_id(id_field).alias("target"))
@@ -168,18 +170,18 @@ def _deletions(batch: DataFrame, action: str, id_field: str, table: DataFrame,
               .when(F.col("seq") == F.col("first_seq"), F.lit(APPLIED))
               .otherwise(F.lit(NOT_FOUND)))
     errors = F.when(F.col("target").isNull(), F.array(F.lit(id_field))).otherwise(F.array().cast("array<string>"))
-    return reqs.select(*outcome(status, errors, F.col("target")))
+    return keep(reqs.select(*outcome(status, errors, F.col("target"))), materialize)
 
 
-def delete_sales(t: Tables, batch: DataFrame) -> Change:
+def delete_sales(t: Tables, batch: DataFrame, materialize=None) -> Change:
     """Hard-delete sales; deleting twice leaves the table as deleting once."""
-    outcomes = _deletions(batch, "delete", "sale_id", t.sales)
+    outcomes = _deletions(batch, "delete", "sale_id", t.sales, materialize=materialize)
     gone = outcomes.where(F.col("status") == APPLIED).select("id")
     table = t.sales.join(gone, "id", "left_anti").select(*SALE_COLUMNS)
     return Change({"sales": table}, outcomes, gone)
 
 
-def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime) -> Change:
+def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Apply a mixed batch (add, amend, status, delete) in seq order.
 
     Created sales are never targeted later in the batch, and the base is
@@ -210,6 +212,8 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime) -> Change
     applies = (F.col("action") == "add") & is_valid() | (targeted & live)
     status = F.when(~is_valid(), F.lit(INVALID)).when(applies, F.lit(APPLIED)).otherwise(F.lit(NOT_FOUND))
     reqs = reqs.withColumn("new_id", F.when((F.col("action") == "add") & is_valid(), new_ids(t.sale_records)))
+    reqs = keep(reqs.withColumn("applies", applies).withColumn("status", status), materialize)
+    applies, status = F.col("applies"), F.col("status")
     outcomes = reqs.select("seq", "action", F.coalesce("new_id", "sale_id").alias("id"), status.alias("status"),
                            "errors")
 
@@ -237,7 +241,7 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime) -> Change
     created = reqs.where((F.col("action") == "add") & is_valid()).select(
         F.col("new_id").alias("id"), *[c for c in SALE_COLUMNS if c not in ("id", "created_at", "updated_at")],
         ts(now).alias("created_at"), ts(now).alias("updated_at"), F.lit(True).alias("present"))
-    rows = changed.unionByName(created.select(*SALE_COLUMNS, "present"))
+    rows = keep(changed.unionByName(created.select(*SALE_COLUMNS, "present")), materialize)
     survivors = base.join(touched.select("id"), "id", "left_anti")
     table = survivors.unionByName(rows.where("present").select(*SALE_COLUMNS))
     return Change({"sales": table}, outcomes, rows)

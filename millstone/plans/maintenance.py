@@ -14,10 +14,18 @@ from millstone.operators.maintenance import agents, customers, products, sales
 from millstone.operators.maintenance.common import Change
 from millstone.operators.maintenance.reseed import reseed_cities as reseed
 from millstone.plans.defaults import BATCH_TIME
+from millstone.session import checkpoint_root
 from millstone.sources import sinks
 from millstone.sources.tables import Tables
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder; cuts the
+    lineage of a batch-sized frame that several outputs read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def publish(spark: SparkSession, job: str, change: Change, result: str = "rows") -> DataFrame:
     """Write every new table, the outcomes and the changed rows of ``change``
     under one fresh run folder and commit it; a failure before the commit
@@ -34,27 +42,27 @@ def publish(spark: SparkSession, job: str, change: Change, result: str = "rows")
 
 def record_sales(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "record_sales", sales.record_sales(t, t.sale_requests, now), "outcomes")
+    return publish(spark, "record_sales", sales.record_sales(t, t.sale_requests, now, checkpointed), "outcomes")
 
 
 def amend_sales(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "amend_sales", sales.amend_sales(t, t.sale_requests, now))
+    return publish(spark, "amend_sales", sales.amend_sales(t, t.sale_requests, now, checkpointed))
 
 
 def set_payment_status(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "set_payment_status", sales.set_payment_status(t, t.sale_requests, now))
+    return publish(spark, "set_payment_status", sales.set_payment_status(t, t.sale_requests, now, checkpointed))
 
 
 def delete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "delete_sales", sales.delete_sales(t, t.sale_requests), "outcomes")
+    return publish(spark, "delete_sales", sales.delete_sales(t, t.sale_requests, checkpointed), "outcomes")
 
 
 def apply_sale_requests(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "apply_sale_requests", sales.apply_sale_requests(t, t.sale_requests, now))
+    return publish(spark, "apply_sale_requests", sales.apply_sale_requests(t, t.sale_requests, now, checkpointed))
 
 
 def validate_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,59 +72,59 @@ def validate_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "add_customers", customers.add_customers(t, t.customer_requests, now), "outcomes")
+    return publish(spark, "add_customers", customers.add_customers(t, t.customer_requests, now, checkpointed), "outcomes")
 
 
 def update_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "update_customers", customers.update_customers(t, t.customer_requests, now))
+    return publish(spark, "update_customers", customers.update_customers(t, t.customer_requests, now, checkpointed))
 
 
 def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "delete_customers", customers.delete_customers(t, t.customer_requests), "outcomes")
+    return publish(spark, "delete_customers", customers.delete_customers(t, t.customer_requests, checkpointed), "outcomes")
 
 
 def add_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "add_products", products.add_products(t, t.product_requests, now), "outcomes")
+    return publish(spark, "add_products", products.add_products(t, t.product_requests, now, checkpointed), "outcomes")
 
 
 def update_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "update_products", products.update_products(t, t.product_requests, now))
+    return publish(spark, "update_products", products.update_products(t, t.product_requests, now, checkpointed))
 
 
 def reprice_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "reprice_products", products.reprice_products(t, t.product_requests, now))
+    return publish(spark, "reprice_products", products.reprice_products(t, t.product_requests, now, checkpointed))
 
 
 def deactivate_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "deactivate_products", products.deactivate_products(t, t.product_requests, now),
+    return publish(spark, "deactivate_products", products.deactivate_products(t, t.product_requests, now, checkpointed),
                    "outcomes")
 
 
 def assign_agents(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "assign_agents", agents.assign_agents(t, t.agent_requests, now), "outcomes")
+    return publish(spark, "assign_agents", agents.assign_agents(t, t.agent_requests, now, checkpointed), "outcomes")
 
 
 def patch_agents(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "patch_agents", agents.patch_agents(t, t.agent_requests, now))
+    return publish(spark, "patch_agents", agents.patch_agents(t, t.agent_requests, now, checkpointed))
 
 
 def delete_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "delete_agents", agents.delete_agents(t, t.agent_requests), "outcomes")
+    return publish(spark, "delete_agents", agents.delete_agents(t, t.agent_requests, checkpointed), "outcomes")
 
 
 def onboard_agents(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     """Both new tables are written into one run folder, committed together."""
     t = Tables(spark, data_dir)
-    return publish(spark, "onboard_agents", agents.onboard_agents(t, t.agent_requests, now), "outcomes")
+    return publish(spark, "onboard_agents", agents.onboard_agents(t, t.agent_requests, now, checkpointed), "outcomes")
 
 
 def reseed_cities(spark: SparkSession, data_dir: str) -> DataFrame:

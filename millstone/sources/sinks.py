@@ -53,7 +53,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def commit(spark: SparkSession, run: str) -> None:
     """Mark ``run`` complete; written last, after every table of the run."""
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").text(f"{run}/_COMMITTED")
+    marker = spark.range(1).select(F.lit(run).alias("value"))
+    marker.write.mode("errorifexists").text(f"{run}/_COMMITTED")
 
 
 def latest_committed(spark: SparkSession, job: str) -> str | None:
