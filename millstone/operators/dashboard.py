@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.calendar import day_range, month_bounds, week_start
 from millstone.operators.aggregates import REVENUE, count0, is_pending, money_sum, one_row, zero
+from millstone.operators.keys import with_existing_reference
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
@@ -74,12 +75,27 @@ def new_customers(customers: DataFrame, as_of: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
+def _latest_with_customer(sales: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` sales by (created_at, id) descending among those whose customer
+    exists, with the customer's name.
+
+    Sales of unknown customers are removed by an anti join against the
+    (small) set of unknown customer ids, the top ``k`` is taken per task and
+    merged, and only those ``k`` rows meet the customer table for names -
+    the fact table is never shuffled on customer_id.
+    """
+    names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer"))
+    valid = with_existing_reference(
+        sales.select("id", "customer_id", "created_at", "total_price", "payment_status"), "customer_id", customers)
+    top = valid.orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+    # ``k`` rows: a fixed bound, so they are broadcast to the customer scan.
+    return F.broadcast(top).join(names, "customer_id", "inner")
+
+
 def recent_sales(sales: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` latest sales whose customer exists; ties by higher id."""
-    names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer"))
-    return (sales.select("id", "customer_id", "created_at", "total_price", "payment_status")
-            .join(names, "customer_id", "inner")
-            .orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+    return (_latest_with_customer(sales, customers, k)
+            .orderBy(F.desc("created_at"), F.desc("id"))
             .select("id", "customer", "total_price", "payment_status"))
 
 
@@ -182,10 +198,7 @@ def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k
         collected(kind == "channel", F.col("k_str").alias("channel"), F.col("orders").alias("count"), "revenue")
         .alias("channels"),
         F.coalesce(F.sum(F.when(kind == "ctype", F.col("new"))), F.lit(0)).cast("bigint").alias("new_customers"))
-    names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer"))
-    top = (sales.select("id", "customer_id", "created_at", "total_price", "payment_status")
-           .join(names, "customer_id", "inner")
-           .orderBy(F.desc("created_at"), F.desc("id")).limit(k))
+    top = _latest_with_customer(sales, customers, k)
     latest = top.agg(F.transform(
         F.sort_array(F.collect_list(F.struct((-F.unix_micros("created_at")).alias("o1"), (-F.col("id")).alias("o2"),
                                              "id", "customer", "total_price", "payment_status"))),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millstone import schema
 from millstone.functions.pricing import priced
+from millstone.operators.keys import unknown_keys
 from millstone.sources.tables import Tables
 
 # Columns that must hold a value.
@@ -84,10 +85,15 @@ def check_unique(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
+def _orphans(child: DataFrame, table: str, column: str, parent: DataFrame, checked: bool = False) -> DataFrame:
+    """Rows of ``child`` whose non-null ``column`` names no parent row.
+
+    The unknown values are found among the distinct referenced values first,
+    so the child rows only meet that small set (see :mod:`millstone.operators.keys`).
+    """
     refs = child.select("id", F.col(column).alias("value")).where(F.col("value").isNotNull())
-    parent_ids = parent.select(F.col("id").alias("value"))
-    return refs.join(parent_ids, "value", "left_anti").select(
+    missing = unknown_keys(refs, "value", parent, checked=checked)
+    return refs.join(missing, "value", "left_semi").select(
         F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"), "value")
 
 
@@ -100,9 +106,9 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         _orphans(t.customers, "customers", "city_id", t.cities),
         _orphans(t.customers, "customers", "town_id", t.towns),
         _orphans(t.sales_agents, "sales_agents", "user_id", t.users),
-        _orphans(t.sales, "sale_records", "customer_id", t.customers),
-        _orphans(t.sales, "sale_records", "product_id", t.products),
-        _orphans(t.sales, "sale_records", "sales_agent_id", t.sales_agents),
+        _orphans(t.sales, "sale_records", "customer_id", t.customers, checked=True),
+        _orphans(t.sales, "sale_records", "product_id", t.products, checked=True),
+        _orphans(t.sales, "sale_records", "sales_agent_id", t.sales_agents, checked=True),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.functions.calendar import utc_month_start
+from millstone.operators.keys import with_known_reference
 from millstone.schema import REFERENCE_TABLES, REQUEST_TABLES, SALE_RECORDS
 from millstone.sources.tables import Tables, collapse_deliveries, load_table
 
@@ -25,10 +26,9 @@ def curate_sales(t: Tables) -> tuple[DataFrame, DataFrame]:
     sales = collapse_deliveries(t.sale_records)
     refs = [("customer_id", t.customers), ("product_id", t.products), ("sales_agent_id", t.sales_agents)]
     for key, parent in refs:
-        ids = parent.select(F.col("id").alias(key)).distinct().withColumn(f"{key}_ok", F.lit(True))
-        sales = sales.join(ids, key, "left")
+        sales = with_known_reference(sales, key, parent, f"{key}_ok", keys_from=t.sale_records)
     missing = F.array_compact(F.array(*[
-        F.when(F.col(f"{key}_ok").isNull(), F.lit(key)) for key, _ in refs]))
+        F.when(~F.col(f"{key}_ok"), F.lit(key)) for key, _ in refs]))
     checked = sales.withColumn("missing_references", missing)
     curated = (checked.where(F.size("missing_references") == 0)
                .select(*CURATED_COLUMNS, utc_month_start("created_at").alias("sale_month")))
