@@ -62,3 +62,31 @@ def with_existing_reference(fact: DataFrame, key: str, parent: DataFrame,
     """Rows whose ``key`` names a parent row."""
     missing = unknown_keys(keys_from if keys_from is not None else fact, key, parent, checked=True)
     return fact.where(F.col(key).isNotNull()).join(missing, key, "left_anti")
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``fact``.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size
+    bound.  Counting is a partially aggregated pass; the total is a lazy
+    scalar subquery over the same counts.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") > total * F.lit(share)).select(key)
+
+
+def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                            share: float = 0.01) -> DataFrame:
+    """``fact.join(dim, key, how)`` that keeps hot keys out of the shuffle.
+
+    Rows whose key holds more than ``share`` of ``fact`` are joined against a
+    broadcast of just those dimension rows (at most ``1 / share`` of them,
+    since ``dim`` has one row per key); all other rows take the ordinary
+    join, which is then balanced.  ``how`` is ``inner`` or ``left``.
+    """
+    hot = F.broadcast(checked_broadcast(hot_keys(fact, key, share)))
+    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_rows = fact.join(hot, key, "left_semi").join(dim_hot, key, how)
+    cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_rows.unionByName(cold_rows)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstone.operators.aggregates import REVENUE, is_pending, zero
+from millstone.operators.keys import join_splitting_hot_keys
 from millstone.sources.tables import Tables
 
 SALE_COLUMNS = [
@@ -62,7 +63,7 @@ def sales_ledger(t: Tables, sales: DataFrame | None = None) -> DataFrame:
     customers = t.customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer_name"),
                                    "customer_type")
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    out = (sales.join(customers, "customer_id", "inner")
+    out = (join_splitting_hot_keys(sales, customers, "customer_id")
            .join(products, "product_id", "inner")
            .join(agent_names(t), "sales_agent_id", "left")
            .select(*SALE_COLUMNS, "customer_name", "customer_type", "product_name", "agent_name"))
@@ -80,7 +81,7 @@ def sales_ledger_geo(t: Tables) -> DataFrame:
         .join(users, "user_id", "inner").drop("user_id")
     provinces = t.provinces.select(F.col("id").alias("c_province_id"), F.col("name").alias("province_name"))
     cities = t.cities.select(F.col("id").alias("c_city_id"), F.col("name").alias("city_name"))
-    out = (t.sales.join(customers, "customer_id", "inner")
+    out = (join_splitting_hot_keys(t.sales, customers, "customer_id")
            .join(products, "product_id", "inner")
            .join(agents, "sales_agent_id", "inner")
            .join(provinces, "c_province_id", "left")
@@ -206,8 +207,7 @@ def lookup_sales(t: Tables, ids: DataFrame) -> DataFrame:
                                    "customer_type")
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     wanted = ids.select("id").distinct()
-    hits = (t.sales.join(wanted, "id", "left_semi")
-            .join(customers, "customer_id", "inner")
+    hits = (join_splitting_hot_keys(t.sales.join(wanted, "id", "left_semi"), customers, "customer_id")
             .join(products, "product_id", "inner")
             .join(agent_names(t), "sales_agent_id", "left")
             .select("id", F.lit(True).alias("hit"), "customer_name", "customer_type", "product_name",
