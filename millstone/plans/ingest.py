@@ -46,7 +46,7 @@ def export_sales(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF
     run = sinks.new_run(spark, "export_sales")
     sinks.write_csv(rows, f"{run}/export")
     sinks.commit(spark, run)
-    return spark.read.schema(rows.schema).option("header", True).csv(f"{run}/export")
+    return sinks.read_csv(spark, f"{run}/export", rows.schema)
 
 
 def live_daily_sales(spark: SparkSession, data_dir: str, lateness: str = "30 days") -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from millstone.session import checkpoint_root
 
+# CSV text is written and read as stored: no trimming of surrounding blanks.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
@@ -48,7 +50,11 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def commit(spark: SparkSession, run: str) -> None:
