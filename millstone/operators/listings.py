@@ -217,6 +217,24 @@ def lookup_sales(t: Tables, ids: DataFrame) -> DataFrame:
         "agent_name", "total_price", "created_at")
 
 
+def lookup_by_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``rows`` for a table of wanted ``id`` values, plus one row per
+    missing id: all columns of ``rows`` and ``found``.  Ids are taken once."""
+    wanted = ids.select("id").where(F.col("id").isNotNull()).distinct()
+    hits = rows.join(wanted, "id", "left_semi").withColumn("_hit", F.lit(True))
+    return wanted.join(hits, "id", "left").select(
+        "id", F.coalesce("_hit", F.lit(False)).alias("found"), *[c for c in rows.columns if c != "id"])
+
+
+def lookup_products(t: Tables, ids: DataFrame) -> DataFrame:
+    return lookup_by_id(t.products.select(*PRODUCT_COLUMNS), ids)
+
+
+def lookup_customers(t: Tables, ids: DataFrame) -> DataFrame:
+    """Directory records (with location names) for the wanted customer ids."""
+    return lookup_by_id(with_location_names(t, t.customers), ids)
+
+
 def cities_of(t: Tables, province_ids: list[int]) -> DataFrame:
     return by_name(t.cities.where(F.col("province_id").isin(list(province_ids)))
                    .select("id", "province_id", "name"))

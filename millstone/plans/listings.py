@@ -54,6 +54,20 @@ def lookup_sales_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lookup_sales(t, ids)
 
 
+def lookup_products_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every product id named in the product request batch."""
+    t = Tables(spark, data_dir)
+    ids = t.product_requests.select(parse_id("product_id").alias("id"))
+    return ops.lookup_products(t, ids)
+
+
+def lookup_customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every customer id named in the customer request batch."""
+    t = Tables(spark, data_dir)
+    ids = t.customer_requests.select(parse_id("customer_id").alias("id"))
+    return ops.lookup_customers(t, ids)
+
+
 def cities_of(spark: SparkSession, data_dir: str, province_ids: tuple[int, ...] = (1, 3)) -> DataFrame:
     return ops.cities_of(Tables(spark, data_dir), list(province_ids))
 
@@ -159,6 +173,22 @@ SELECT ids.id, hits.id IS NOT NULL AS found, customer_name, customer_type, produ
        total_price, created_at
 FROM ids LEFT JOIN hits ON hits.id = ids.id"""
 
+LOOKUP_PRODUCTS_BY_ID_SQL = """
+WITH ids AS (
+  SELECT DISTINCT CAST(trim(product_id) AS BIGINT) AS id FROM product_requests
+  WHERE regexp_full_match(trim(product_id), '[0-9]+') AND TRY_CAST(trim(product_id) AS BIGINT) > 0)
+SELECT ids.id, p.id IS NOT NULL AS found, p.name, p.category, p.target_customer, p.unit, p.weight_per_unit,
+       p.price_per_unit, p.is_active, p.product_type, p.created_at, p.updated_at
+FROM ids LEFT JOIN products p ON p.id = ids.id"""
+
+LOOKUP_CUSTOMERS_BY_ID_SQL = """
+WITH ids AS (
+  SELECT DISTINCT CAST(trim(customer_id) AS BIGINT) AS id FROM customer_requests
+  WHERE regexp_full_match(trim(customer_id), '[0-9]+') AND TRY_CAST(trim(customer_id) AS BIGINT) > 0),
+d AS (""" + _DIRECTORY + """)
+SELECT ids.id, d.id IS NOT NULL AS found, d.* EXCLUDE (id)
+FROM ids LEFT JOIN d ON d.id = ids.id"""
+
 CITIES_OF_SQL = """SELECT id, province_id, name FROM cities WHERE province_id IN (1, 3)"""
 
 TOWNS_OF_SQL = """SELECT id, city_id, name FROM towns WHERE city_id IN (5, 6, 7)"""

@@ -25,6 +25,8 @@ CASES = [
     (li.user_directory, li.USER_DIRECTORY_SQL, False),
     (li.users_by_email, li.USERS_BY_EMAIL_SQL, False),
     (li.province_list, li.PROVINCE_LIST_SQL, False),
+    (li.lookup_products_by_id, li.LOOKUP_PRODUCTS_BY_ID_SQL, False),
+    (li.lookup_customers_by_id, li.LOOKUP_CUSTOMERS_BY_ID_SQL, False),
 ]
 
 
