@@ -27,12 +27,6 @@ def permission_json(granted: Column) -> Column:
     return F.to_json(F.struct(*pages))
 
 
-def permission_grid(spark) -> DataFrame:
-    """The 24 (page, action) pairs, a fixed-size constant."""
-    rows = [(p, a) for p in PERMISSION_PAGES for a in PERMISSION_ACTIONS]
-    return spark.createDataFrame(rows, "page string, action string")
-
-
 def effective_permissions(users: DataFrame) -> DataFrame:
     """One allow/deny row per user, page and action.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstone.functions.calendar import day_range, month_bounds, week_start
-from millstone.operators.aggregates import REVENUE, count0, is_pending, money_sum, one_row, zero
+from millstone.operators.aggregates import REVENUE, is_pending, money_sum, one_row, zero
 from millstone.operators.keys import with_existing_reference
 
 

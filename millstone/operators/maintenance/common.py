@@ -53,10 +53,6 @@ def latest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"w.{c}").alias(c) for c in columns])
 
 
-def first_seq_per(df: DataFrame, key: str, alias: str = "first_seq") -> DataFrame:
-    return df.groupBy(key).agg(F.min("seq").alias(alias))
-
-
 def outcome(status: Column, errors: Column, id_col: Column) -> list[Column]:
     return [F.col("seq"), id_col.cast("bigint").alias("id"), status.alias("status"), errors.alias("errors")]
 

@@ -101,10 +101,6 @@ def record_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None
     return Change({"sales": table}, outcomes, created.select(*SALE_COLUMNS))
 
 
-def _targeted(t: Tables, batch: DataFrame, action: str) -> DataFrame:
-    return exists_in(batch.where(F.col("action") == action), "sale_id", t.sales, "sale_known")
-
-
 def amend_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Replace the editable fields of existing sales; the valid amendment with
     the highest seq wins, and all three amounts are recomputed and stored."""

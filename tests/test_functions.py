@@ -58,3 +58,20 @@ def test_enum_and_flag_parsing(spark):
     assert enums == ["cash", "bank_transfer", None, None, None]
     flags = [r[0] for r in df.select(parsing.parse_flag("t")).collect()]
     assert flags == [None, None, None, True, False]
+
+
+def test_day_filters_keep_the_last_second_of_the_end_day(spark):
+    from millstone.operators.filters import filter_channel, filter_dates
+
+    utc = dt.timezone.utc
+    df = spark.createDataFrame([
+        (1, dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=utc), "phone"),
+        (2, dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=utc), "phone"),
+        (3, dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=utc), "website"),
+        (4, dt.datetime(2023, 12, 31, 23, 59, 59, 999999, tzinfo=utc), "phone"),
+    ], "id long, created_at timestamp, sales_channel string")
+    kept = filter_dates(df, dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+    assert sorted(r.id for r in kept.collect()) == [1, 3]
+    assert sorted(r.id for r in filter_dates(df, None, dt.date(2024, 6, 30)).collect()) == [1, 3, 4]
+    assert sorted(r.id for r in filter_channel(kept, "phone").collect()) == [1]
+    assert filter_channel(df, "").count() == 4
