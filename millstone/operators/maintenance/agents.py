@@ -124,7 +124,7 @@ def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=No
     status = F.when(~is_valid(), F.lit(INVALID)).when(wins, F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
     outcomes = forms.select(
         "seq", F.col("agent_id").alias("id"), status.alias("status"), "errors", "user_id", "agent_id",
-        F.when(wins, F.col("permissions")).alias("permissions"))
+        "permissions")
     accepted = forms.where(wins)
     new_users = accepted.select(
         F.col("user_id").alias("id"), "name", "email", F.lit("agent").alias("role"), "phone", "access_level",
