@@ -42,9 +42,16 @@ def is_valid() -> Column:
 
 
 def exists_in(df: DataFrame, key: str, table: DataFrame, flag: str, table_key: str = "id") -> DataFrame:
-    """Add boolean ``flag``: whether ``df[key]`` names a row of ``table``."""
-    ids = table.select(F.col(table_key).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return df.join(ids, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    """Add boolean ``flag``: whether ``df[key]`` names a row of ``table``.
+
+    The (large) table is probed with the batch's distinct keys - a semi
+    join Spark broadcasts when the key set is small - and only the matches
+    are deduplicated, so the table's own keys are never aggregated.
+    """
+    wanted = df.select(key).where(F.col(key).isNotNull()).distinct()
+    found = (table.select(F.col(table_key).alias(key)).join(wanted, key, "left_semi")
+             .distinct().withColumn(flag, F.lit(True)))
+    return df.join(found, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def latest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -240,3 +240,122 @@ SELECT seq, CASE WHEN len(errors) = 0 THEN 'applied' ELSE 'invalid' END AS statu
        CASE WHEN len(errors) = 0 THEN CAST(ROUND(tax_exact, 2) AS DECIMAL(12,2)) END AS tax_amount,
        CASE WHEN len(errors) = 0 THEN CAST(ROUND(sub_exact + tax_exact, 2) AS DECIMAL(12,2)) END AS total_price
 FROM e"""
+
+_BATCH_TS = "TIMESTAMPTZ '2025-01-08 00:00:00+00'"
+_FLAG = ("(CASE lower(trim({c})) WHEN 'true' THEN TRUE WHEN '1' THEN TRUE "
+         "WHEN 'false' THEN FALSE WHEN '0' THEN FALSE END)")
+
+
+def _given(col: str) -> str:
+    return f"(nullif(trim({col}), '') IS NOT NULL)"
+
+
+def _errors(*cases: str) -> str:
+    return "list_sort(list_filter([" + ", ".join(cases) + "], lambda x: x IS NOT NULL))"
+
+
+SET_PAYMENT_STATUS_SQL = f"""
+WITH sales AS (SELECT DISTINCT * EXCLUDE (extracted_at) FROM sale_records),
+r AS (SELECT seq, {_id("sale_id")} AS id, {_enum("payment_status", ("paid", "pending", "partial"))} AS st
+      FROM sale_requests WHERE action = 'status'),
+w AS (SELECT id, arg_max(st, seq) AS st FROM r
+      WHERE id IS NOT NULL AND st IS NOT NULL AND id IN (SELECT id FROM sales) GROUP BY id)
+SELECT s.id, s.payment_status AS previous_status, w.st AS payment_status, {_BATCH_TS} AS updated_at
+FROM w JOIN sales s USING (id)"""
+
+REPRICE_PRODUCTS_SQL = f"""
+WITH r AS (SELECT seq, {_id("product_id")} AS id, {_num("price_per_unit", "DECIMAL(10,2)")} AS p
+           FROM product_requests WHERE action = 'reprice'),
+w AS (SELECT id, arg_max(p, seq) AS p FROM r
+      WHERE id IS NOT NULL AND p >= 0.01 AND id IN (SELECT id FROM products) GROUP BY id)
+SELECT w.id, pr.price_per_unit AS old_price, w.p AS new_price, {_BATCH_TS} AS updated_at
+FROM w JOIN products pr USING (id)"""
+
+ASSIGN_AGENTS_SQL = f"""
+WITH r AS (SELECT seq, {_id("user_id")} AS uid, {_enum("agent_type", ("B2B", "B2C", "Both"))} AS agent_type
+           FROM agent_requests WHERE action = 'assign'),
+e AS (SELECT r.*, {_errors("CASE WHEN uid IS NULL OR uid NOT IN (SELECT id FROM users) THEN 'user_id' END",
+                           "CASE WHEN agent_type IS NULL THEN 'agent_type' END")} AS errors FROM r),
+f AS (SELECT uid, min(seq) AS first_seq FROM e
+      WHERE len(errors) = 0 AND uid NOT IN (SELECT user_id FROM sales_agents WHERE user_id IS NOT NULL)
+      GROUP BY uid)
+SELECT seq,
+       CASE WHEN len(errors) = 0 AND seq = first_seq THEN (SELECT max(id) FROM sales_agents) + seq END AS id,
+       CASE WHEN len(errors) > 0 THEN 'invalid' WHEN seq = first_seq THEN 'applied' ELSE 'conflict' END AS status,
+       errors
+FROM e LEFT JOIN f USING (uid)"""
+
+ADD_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT seq, nullif(trim(name), '') AS name, {_enum("unit", ("kg", "bag"))} AS unit,
+         {_num("weight_per_unit", "DECIMAL(8,2)")} AS w, {_num("price_per_unit", "DECIMAL(10,2)")} AS p,
+         {_enum("target_customer", ("B2B", "B2C", "Both"))} AS tc, {_given("target_customer")} AS tc_given,
+         {_FLAG.format(c="is_active")} AS act, {_given("is_active")} AS act_given
+  FROM product_requests WHERE action = 'add'),
+e AS (SELECT seq, {_errors("CASE WHEN name IS NULL THEN 'name' END", "CASE WHEN unit IS NULL THEN 'unit' END",
+                           "CASE WHEN w IS NULL OR w < 0.01 THEN 'weight_per_unit' END",
+                           "CASE WHEN p IS NULL OR p < 0.01 THEN 'price_per_unit' END",
+                           "CASE WHEN tc_given AND tc IS NULL THEN 'target_customer' END",
+                           "CASE WHEN act_given AND act IS NULL THEN 'is_active' END")} AS errors FROM r)
+SELECT seq, CASE WHEN len(errors) = 0 THEN (SELECT max(id) FROM products) + seq END AS id,
+       CASE WHEN len(errors) = 0 THEN 'applied' ELSE 'invalid' END AS status, errors
+FROM e"""
+
+AMEND_SALES_SQL = f"""
+WITH sales AS (SELECT DISTINCT * EXCLUDE (extracted_at) FROM sale_records),
+f AS ({_SALE_FORM.replace("action = 'add'", "action = 'amend'").replace(
+    "SELECT seq,", "SELECT seq, " + _id("sale_id") + " AS sale_id, nullif(trim(notes), '') AS notes,", 1)}),
+e AS (
+  SELECT f.*, COALESCE(rate_in, 0) AS rate, {_errors(
+      "CASE WHEN sale_id IS NULL THEN 'sale_id' END",
+      "CASE WHEN customer_id IS NULL OR customer_id NOT IN (SELECT id FROM customers) THEN 'customer_id' END",
+      "CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT id FROM products) THEN 'product_id' END",
+      "CASE WHEN quantity IS NULL OR quantity = 0 THEN 'quantity' END",
+      "CASE WHEN price IS NULL OR price = 0 THEN 'price_per_unit' END",
+      "CASE WHEN rate_given AND rate_in IS NULL THEN 'tax_rate' END",
+      "CASE WHEN payment_type IS NULL THEN 'payment_type' END",
+      "CASE WHEN payment_status IS NULL THEN 'payment_status' END",
+      "CASE WHEN sales_channel IS NULL THEN 'sales_channel' END",
+      "CASE WHEN sales_agent_id IS NULL OR sales_agent_id NOT IN (SELECT id FROM sales_agents) "
+      "THEN 'sales_agent_id' END")} AS errors
+  FROM f),
+w AS (SELECT sale_id AS id, arg_max(e, seq) AS e FROM e
+      WHERE len(errors) = 0 AND sale_id IN (SELECT id FROM sales) GROUP BY sale_id)
+SELECT w.id, (w.e).customer_id, (w.e).product_id, (w.e).quantity, (w.e).price AS price_per_unit,
+       CAST(ROUND(CAST((w.e).quantity AS DECIMAL(38,4)) * (w.e).price, 2) AS DECIMAL(12,2)) AS subtotal,
+       CAST((w.e).rate AS DECIMAL(5,2)) AS tax_rate,
+       CAST(ROUND(CAST((w.e).quantity AS DECIMAL(38,4)) * (w.e).price * (w.e).rate * 0.01, 2) AS DECIMAL(12,2))
+         AS tax_amount,
+       CAST(ROUND(CAST((w.e).quantity AS DECIMAL(38,4)) * (w.e).price
+                  + CAST((w.e).quantity AS DECIMAL(38,4)) * (w.e).price * (w.e).rate * 0.01, 2) AS DECIMAL(12,2))
+         AS total_price,
+       (w.e).payment_type, (w.e).payment_status, (w.e).sales_channel, (w.e).sales_agent_id, (w.e).notes,
+       s.created_at, {_BATCH_TS} AS updated_at
+FROM w JOIN sales s USING (id)"""
+
+ADD_CUSTOMERS_SQL = f"""
+WITH r AS (
+  SELECT seq, nullif(trim(full_name), '') AS full_name, {_enum("customer_type", ("B2B", "B2C"))} AS ctype,
+         nullif(trim(business_name), '') AS business_name, nullif(trim(contact), '') AS contact,
+         nullif(trim(whatsapp), '') AS whatsapp, nullif(trim(email), '') AS email,
+         {_id("province_id")} AS province_id, {_id("city_id")} AS city_id, {_id("town_id")} AS town_id
+  FROM customer_requests WHERE action = 'add'),
+j AS (SELECT r.*, r.province_id IN (SELECT id FROM provinces) AS province_known,
+             ci.province_id AS city_province, tw.city_id AS town_city
+      FROM r LEFT JOIN cities ci ON ci.id = r.city_id LEFT JOIN towns tw ON tw.id = r.town_id),
+e AS (SELECT seq, {_errors(
+          "CASE WHEN ctype IS NULL THEN 'customer_type' END",
+          "CASE WHEN full_name IS NULL OR length(full_name) > 150 THEN 'full_name' END",
+          "CASE WHEN contact IS NULL OR length(contact) > 20 THEN 'contact' END",
+          "CASE WHEN province_id IS NULL OR NOT COALESCE(province_known, FALSE) THEN 'province_id' END",
+          "CASE WHEN city_id IS NULL OR city_province IS NULL OR COALESCE(city_province <> province_id, FALSE) "
+          "THEN 'city_id' END",
+          "CASE WHEN town_id IS NULL OR town_city IS NULL OR COALESCE(town_city <> city_id, FALSE) "
+          "THEN 'town_id' END",
+          "CASE WHEN (ctype = 'B2B' AND business_name IS NULL) "
+          "OR (COALESCE(ctype <> 'B2C', TRUE) AND length(business_name) > 100) THEN 'business_name' END",
+          "CASE WHEN length(whatsapp) > 20 THEN 'whatsapp' END",
+          "CASE WHEN length(email) > 100 THEN 'email' END")} AS errors FROM j)
+SELECT seq, CASE WHEN len(errors) = 0 THEN (SELECT max(id) FROM customers) + seq END AS id,
+       CASE WHEN len(errors) = 0 THEN 'applied' ELSE 'invalid' END AS status, errors
+FROM e"""
