@@ -40,6 +40,16 @@ def display_date(ts: Column | str) -> Column:
     return F.date_format(utc_date(ts), "M/d/yyyy")
 
 
+def calendar_columns(df, ts: str = "created_at"):
+    """Add the UTC calendar views of ``ts``: day, month number, year,
+    ``yyyy-MM`` month key and ``M/d/yyyy`` display date."""
+    day = utc_date(ts)
+    return df.withColumns({
+        "day": day, "month_number": F.month(day), "year": F.year(day),
+        "month": F.date_format(day, "yyyy-MM"), "display_date": F.date_format(day, "M/d/yyyy"),
+    })
+
+
 def day_range(ts: Column | str, start: dt.date | None, end: dt.date | None) -> Column | None:
     """Instants on UTC days ``start`` through ``end``, both inclusive.
 

@@ -19,6 +19,11 @@ MONEY = "decimal(12,2)"
 _HUNDREDTH = Decimal("0.01")
 
 
+def round_whole(amount: Column) -> Column:
+    """Nearest whole number, halves toward +inf (-2.5 gives -2), as bigint."""
+    return F.floor(amount + F.lit(Decimal("0.5"))).cast("bigint")
+
+
 def exact_amounts(quantity: Column, unit_price: Column, rate: Column) -> tuple[Column, Column, Column]:
     """Unrounded subtotal, tax and total (decimal(21,4), (30,8), (31,8))."""
     subtotal = quantity * unit_price

@@ -123,24 +123,30 @@ def history_lines(t: Tables) -> DataFrame:
             .join(agent_names(t), "sales_agent_id", "left"))
 
 
-def customer_history(t: Tables) -> DataFrame:
-    """Each customer's sales with product and agent names, newest first."""
-    return (history_lines(t)
+def _only(df: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``ids`` (a table with column ``id``)."""
+    return df if ids is None else df.join(ids.select(F.col("id").alias(key)).distinct(), key, "left_semi")
+
+
+def customer_history(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Each customer's sales with product and agent names, newest first
+    (only the customers in ``ids`` when given)."""
+    return (_only(history_lines(t), ids, "customer_id")
             .select("customer_id", "id", "created_at", "quantity", "price_per_unit", "total_price",
                     "payment_type", "payment_status", "product_name", "agent_name")
             .orderBy(F.asc("customer_id"), F.desc("created_at"), F.desc("id")))
 
 
-def customer_summary(t: Tables) -> DataFrame:
+def customer_summary(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Per customer: sales count, total spent, amount pending; zeros without sales.
 
     Sales are aggregated per customer first (map-side partial aggregation
     absorbs a hot customer), then joined to the customer ids.
     """
-    per_customer = t.sales.groupBy("customer_id").agg(
+    per_customer = _only(t.sales, ids, "customer_id").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("spent"),
         F.sum(F.when(is_pending(), F.col("total_price"))).alias("pending"))
-    return (t.customers.select(F.col("id").alias("customer_id"))
+    return (_only(t.customers.select(F.col("id").alias("customer_id")), ids, "customer_id")
             .join(per_customer, "customer_id", "left")
             .select("customer_id",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("total_orders"),
@@ -148,14 +154,14 @@ def customer_summary(t: Tables) -> DataFrame:
                     F.coalesce("pending", zero()).cast(REVENUE).alias("pending_amount")))
 
 
-def customer_profiles(t: Tables) -> DataFrame:
+def customer_profiles(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Per customer: directory record, full sales history newest first, totals.
 
     The history array holds all of a customer's sales with an existing
     product; the flat :func:`customer_history` is the form to use when one
     customer's history is too large for one record.
     """
-    lines = history_lines(t)
+    lines = _only(history_lines(t), ids, "customer_id")
     entry = F.struct(
         (-F.unix_micros("created_at")).alias("k1"), (-F.col("id")).alias("k2"),
         "id", "created_at", "quantity", "total_price", "payment_type", "payment_status", "product_name",
@@ -165,9 +171,9 @@ def customer_profiles(t: Tables) -> DataFrame:
         F.transform("h", lambda s: F.struct(*[s[c].alias(c) for c in (
             "id", "created_at", "quantity", "total_price", "payment_type", "payment_status",
             "product_name", "agent_name")])).alias("history"))
-    summary = customer_summary(t).withColumnRenamed("customer_id", "id")
+    summary = customer_summary(t, ids).withColumnRenamed("customer_id", "id")
     empty = F.array().cast(hist.schema["history"].dataType)
-    return (with_location_names(t, t.customers)
+    return (with_location_names(t, _only(t.customers, ids, "id"))
             .join(hist, "id", "left")
             .join(summary, "id", "left")
             .select(*CUSTOMER_COLUMNS, "province_name", "city_name", "town_name",

@@ -37,6 +37,17 @@ def new_ids(table: DataFrame, seq: Column | str = "seq") -> Column:
     return high_water(table) + (F.col(seq) if isinstance(seq, str) else seq)
 
 
+def append_rows(table: DataFrame, rows: DataFrame, now: dt.datetime, defaults: dict | None = None,
+                seq: str = "seq") -> DataFrame:
+    """``table`` plus ``rows``, each new row given id ``max(id) + seq``, column
+    defaults for nulls, and both timestamps set to ``now``."""
+    filled = rows.withColumn("id", new_ids(table, seq))
+    for column, value in (defaults or {}).items():
+        filled = filled.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+    filled = filled.withColumn("created_at", ts(now)).withColumn("updated_at", ts(now))
+    return table.unionByName(filled.select(*table.columns))
+
+
 def is_valid() -> Column:
     return F.size("errors") == 0
 

@@ -11,7 +11,7 @@ from millstone import schema
 from millstone.functions.parsing import clean, errors_array, parse_enum, parse_id
 from millstone.operators.listings import CUSTOMER_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, exists_in, is_valid, keep, latest_per, new_ids, outcome, replace_rows, ts,
+    APPLIED, INVALID, NOT_FOUND, Change, append_rows, exists_in, is_valid, keep, latest_per, new_ids, outcome, replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -73,9 +73,10 @@ def add_customers(t: Tables, batch: DataFrame, now: dt.datetime, materialize=Non
     forms = keep(forms.withColumn("new_id", F.when(is_valid(), new_ids(t.customers))), materialize)
     status = F.when(is_valid(), F.lit(APPLIED)).otherwise(F.lit(INVALID))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("new_id")))
+    accepted = forms.where(is_valid()).select("seq", *EDITABLE)
+    table = append_rows(t.customers.select(*CUSTOMER_COLUMNS), accepted, now)
     created = forms.where(is_valid()).select(
         F.col("new_id").alias("id"), *EDITABLE, ts(now).alias("created_at"), ts(now).alias("updated_at"))
-    table = t.customers.select(*CUSTOMER_COLUMNS).unionByName(created.select(*CUSTOMER_COLUMNS))
     return Change({"customers": table}, outcomes, created.select(*CUSTOMER_COLUMNS))
 
 

@@ -13,7 +13,7 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_i
 from millstone.functions.pricing import priced
 from millstone.operators.listings import SALE_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, empty_errors, exists_in, is_valid, keep, latest_per, new_ids, outcome,
+    APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, is_valid, keep, latest_per, new_ids, outcome,
     replace_rows, ts,
 )
 from millstone.sources.tables import Tables
@@ -97,7 +97,8 @@ def record_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None
     created = forms.where(ok).select(
         F.col("new_id").alias("id"), *[c for c in SALE_COLUMNS if c not in ("id", "created_at", "updated_at")],
         ts(now).alias("created_at"), ts(now).alias("updated_at"))
-    table = t.sales.select(*SALE_COLUMNS).unionByName(created.select(*SALE_COLUMNS))
+    accepted = forms.where(ok).select("seq", *[c for c in SALE_COLUMNS if c not in ("id", "created_at", "updated_at")])
+    table = append_rows(t.sales.select(*SALE_COLUMNS), accepted, now)
     return Change({"sales": table}, outcomes, created.select(*SALE_COLUMNS))
 
 

@@ -75,3 +75,24 @@ def test_day_filters_keep_the_last_second_of_the_end_day(spark):
     assert sorted(r.id for r in filter_dates(df, None, dt.date(2024, 6, 30)).collect()) == [1, 3, 4]
     assert sorted(r.id for r in filter_channel(kept, "phone").collect()) == [1]
     assert filter_channel(df, "").count() == 4
+
+
+def test_round_whole_and_calendar_columns(spark):
+    df = spark.createDataFrame([(D("2.5"), dt.datetime(2024, 3, 9, 23, 30, tzinfo=dt.timezone.utc)),
+                                (D("-2.5"), dt.datetime(2024, 12, 31, 0, 0, tzinfo=dt.timezone.utc))],
+                               "x decimal(10,2), ts timestamp")
+    assert [r[0] for r in df.select(pricing.round_whole(F.col("x"))).collect()] == [3, -2]
+    cols = calendar.calendar_columns(df, "ts").select("day", "month_number", "year", "month", "display_date")
+    assert [tuple(r) for r in cols.collect()] == [
+        (dt.date(2024, 3, 9), 3, 2024, "2024-03", "3/9/2024"), (dt.date(2024, 12, 31), 12, 2024, "2024-12", "12/31/2024")]
+
+
+def test_append_rows_sets_ids_defaults_and_times(spark):
+    from millstone.operators.maintenance.common import append_rows
+
+    now = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    table = spark.createDataFrame([(5, "a", "x", now, now)], "id long, name string, kind string, "
+                                                             "created_at timestamp, updated_at timestamp")
+    rows = spark.createDataFrame([(2, "b", None), (7, "c", "y")], "seq long, name string, kind string")
+    out = append_rows(table, rows, now, {"kind": "Both"})
+    assert sorted((r.id, r.name, r.kind) for r in out.collect()) == [(5, "a", "x"), (7, "b", "Both"), (12, "c", "y")]
