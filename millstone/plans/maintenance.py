@@ -333,29 +333,115 @@ SELECT w.id, (w.e).customer_id, (w.e).product_id, (w.e).quantity, (w.e).price AS
        s.created_at, {_BATCH_TS} AS updated_at
 FROM w JOIN sales s USING (id)"""
 
-ADD_CUSTOMERS_SQL = f"""
+def _customer_forms(action: str) -> str:
+    """Typed customer form fields with their location lookups (CTEs r and j)."""
+    return f"""
 WITH r AS (
-  SELECT seq, nullif(trim(full_name), '') AS full_name, {_enum("customer_type", ("B2B", "B2C"))} AS ctype,
+  SELECT seq, {_id("customer_id")} AS target, nullif(trim(full_name), '') AS full_name,
+         {_enum("customer_type", ("B2B", "B2C"))} AS ctype,
          nullif(trim(business_name), '') AS business_name, nullif(trim(contact), '') AS contact,
          nullif(trim(whatsapp), '') AS whatsapp, nullif(trim(email), '') AS email,
+         nullif(trim(address), '') AS address,
          {_id("province_id")} AS province_id, {_id("city_id")} AS city_id, {_id("town_id")} AS town_id
-  FROM customer_requests WHERE action = 'add'),
+  FROM customer_requests WHERE action = '{action}'),
 j AS (SELECT r.*, r.province_id IN (SELECT id FROM provinces) AS province_known,
              ci.province_id AS city_province, tw.city_id AS town_city
-      FROM r LEFT JOIN cities ci ON ci.id = r.city_id LEFT JOIN towns tw ON tw.id = r.town_id),
-e AS (SELECT seq, {_errors(
-          "CASE WHEN ctype IS NULL THEN 'customer_type' END",
-          "CASE WHEN full_name IS NULL OR length(full_name) > 150 THEN 'full_name' END",
-          "CASE WHEN contact IS NULL OR length(contact) > 20 THEN 'contact' END",
-          "CASE WHEN province_id IS NULL OR NOT COALESCE(province_known, FALSE) THEN 'province_id' END",
-          "CASE WHEN city_id IS NULL OR city_province IS NULL OR COALESCE(city_province <> province_id, FALSE) "
-          "THEN 'city_id' END",
-          "CASE WHEN town_id IS NULL OR town_city IS NULL OR COALESCE(town_city <> city_id, FALSE) "
-          "THEN 'town_id' END",
-          "CASE WHEN (ctype = 'B2B' AND business_name IS NULL) "
-          "OR (COALESCE(ctype <> 'B2C', TRUE) AND length(business_name) > 100) THEN 'business_name' END",
-          "CASE WHEN length(whatsapp) > 20 THEN 'whatsapp' END",
-          "CASE WHEN length(email) > 100 THEN 'email' END")} AS errors FROM j)
+      FROM r LEFT JOIN cities ci ON ci.id = r.city_id LEFT JOIN towns tw ON tw.id = r.town_id)"""
+
+
+_CUSTOMER_ERRORS = _errors(
+    "CASE WHEN ctype IS NULL THEN 'customer_type' END",
+    "CASE WHEN full_name IS NULL OR length(full_name) > 150 THEN 'full_name' END",
+    "CASE WHEN contact IS NULL OR length(contact) > 20 THEN 'contact' END",
+    "CASE WHEN province_id IS NULL OR NOT COALESCE(province_known, FALSE) THEN 'province_id' END",
+    "CASE WHEN city_id IS NULL OR city_province IS NULL OR COALESCE(city_province <> province_id, FALSE) "
+    "THEN 'city_id' END",
+    "CASE WHEN town_id IS NULL OR town_city IS NULL OR COALESCE(town_city <> city_id, FALSE) "
+    "THEN 'town_id' END",
+    "CASE WHEN (ctype = 'B2B' AND business_name IS NULL) "
+    "OR (COALESCE(ctype <> 'B2C', TRUE) AND length(business_name) > 100) THEN 'business_name' END",
+    "CASE WHEN length(whatsapp) > 20 THEN 'whatsapp' END",
+    "CASE WHEN length(email) > 100 THEN 'email' END")
+
+ADD_CUSTOMERS_SQL = _customer_forms("add") + f""",
+e AS (SELECT seq, {_CUSTOMER_ERRORS} AS errors FROM j)
 SELECT seq, CASE WHEN len(errors) = 0 THEN (SELECT max(id) FROM customers) + seq END AS id,
        CASE WHEN len(errors) = 0 THEN 'applied' ELSE 'invalid' END AS status, errors
 FROM e"""
+
+UPDATE_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT seq, {_id("product_id")} AS id, nullif(trim(name), '') AS name, nullif(trim(category), '') AS category,
+         {_enum("target_customer", ("B2B", "B2C", "Both"))} AS tc, {_given("target_customer")} AS tc_given,
+         {_enum("unit", ("kg", "bag"))} AS unit, {_given("unit")} AS unit_given,
+         {_num("weight_per_unit", "DECIMAL(8,2)")} AS w, {_given("weight_per_unit")} AS w_given,
+         {_num("price_per_unit", "DECIMAL(10,2)")} AS p,
+         {_FLAG.format(c="is_active")} AS act, {_given("is_active")} AS act_given,
+         nullif(trim(product_type), '') AS product_type
+  FROM product_requests WHERE action = 'update'),
+v AS (SELECT * FROM r
+      WHERE id IS NOT NULL AND name IS NOT NULL AND p IS NOT NULL AND NOT (w_given AND w IS NULL)
+        AND NOT (tc_given AND tc IS NULL) AND NOT (unit_given AND unit IS NULL) AND NOT (act_given AND act IS NULL)
+        AND id IN (SELECT id FROM products)),
+w AS (SELECT id, arg_max(v, seq) AS v FROM v GROUP BY id)
+SELECT w.id, (w.v).name, (w.v).category, (w.v).tc AS target_customer, (w.v).unit, (w.v).w AS weight_per_unit,
+       (w.v).p AS price_per_unit, COALESCE((w.v).act, FALSE) AS is_active, (w.v).product_type, pr.created_at,
+       {_BATCH_TS} AS updated_at
+FROM w JOIN products pr USING (id)"""
+
+UPDATE_CUSTOMERS_SQL = _customer_forms("update") + f""",
+e AS (SELECT j.*, list_sort(list_filter(
+        list_concat({_CUSTOMER_ERRORS}, [CASE WHEN target IS NULL THEN 'customer_id' END]),
+        lambda x: x IS NOT NULL)) AS errors FROM j),
+w AS (SELECT target AS id, arg_max(e, seq) AS e FROM e
+      WHERE len(errors) = 0 AND target IN (SELECT id FROM customers) GROUP BY target)
+SELECT w.id, (w.e).full_name, (w.e).ctype AS customer_type,
+       CASE WHEN (w.e).ctype = 'B2C' THEN NULL ELSE (w.e).business_name END AS business_name,
+       (w.e).contact, (w.e).whatsapp, (w.e).email, (w.e).address, (w.e).province_id, (w.e).city_id, (w.e).town_id,
+       c.created_at, {_BATCH_TS} AS updated_at
+FROM w JOIN customers c USING (id)"""
+
+PATCH_AGENTS_SQL = f"""
+WITH r AS (
+  SELECT seq, {_id("agent_id")} AS id, {_enum("agent_type", ("B2B", "B2C", "Both"))} AS atype,
+         {_given("agent_type")} AS atype_given, {_num("commission_rate", "DECIMAL(5,2)")} AS cr,
+         {_given("commission_rate")} AS cr_given, {_FLAG.format(c="is_active")} AS act,
+         {_given("is_active")} AS act_given
+  FROM agent_requests WHERE action = 'patch'),
+v AS (SELECT * FROM r
+      WHERE id IS NOT NULL AND NOT (atype_given AND atype IS NULL) AND NOT (cr_given AND cr IS NULL)
+        AND NOT (act_given AND act IS NULL) AND id IN (SELECT id FROM sales_agents)),
+w AS (SELECT id, arg_max(atype, seq) FILTER (WHERE atype_given) AS atype, arg_max(cr, seq) FILTER (WHERE cr_given) AS cr,
+             arg_max(act, seq) FILTER (WHERE act_given) AS act
+      FROM v GROUP BY id)
+SELECT a.id, a.user_id, COALESCE(w.atype, a.agent_type) AS agent_type,
+       COALESCE(w.cr, a.commission_rate) AS commission_rate, COALESCE(w.act, a.is_active) AS is_active,
+       {_BATCH_TS} AS updated_at
+FROM w JOIN sales_agents a USING (id)"""
+
+_PERMISSION_JSON = "'{' || " + " || ',' || ".join(
+    f"""'"{page}":{{' || """ + " || ',' || ".join(
+        f"""'"{action}":' || CAST(COALESCE(list_contains(granted, '{page}_{action}'), FALSE) AS VARCHAR)"""
+        for action in ("view", "add", "edit", "delete")) + " || '}'"
+    for page in ("dashboard", "sales", "customers", "products", "reports", "agents")) + " || '}'"
+
+ONBOARD_AGENTS_SQL = f"""
+WITH r AS (
+  SELECT seq, nullif(trim(name), '') AS name, nullif(trim(email), '') AS email, nullif(trim(phone), '') AS phone,
+         {_enum("access_level", ("full", "view", "edit", "custom"))} AS lvl,
+         {_enum("agent_type", ("B2B", "B2C", "Both"))} AS atype, lower(trim(email)) AS ekey, granted
+  FROM agent_requests WHERE action = 'onboard'),
+e AS (SELECT r.*, {_errors("CASE WHEN name IS NULL THEN 'name' END", "CASE WHEN email IS NULL THEN 'email' END",
+                           "CASE WHEN phone IS NULL THEN 'phone' END",
+                           "CASE WHEN lvl IS NULL THEN 'access_level' END",
+                           "CASE WHEN atype IS NULL THEN 'agent_type' END")} AS errors FROM r),
+f AS (SELECT ekey, min(seq) AS first_seq FROM e
+      WHERE len(errors) = 0 AND ekey NOT IN (SELECT lower(trim(email)) FROM users WHERE email IS NOT NULL)
+      GROUP BY ekey),
+o AS (SELECT e.*, len(errors) = 0 AND seq IS NOT DISTINCT FROM first_seq AS wins FROM e LEFT JOIN f USING (ekey))
+SELECT seq, CASE WHEN wins THEN (SELECT max(id) FROM sales_agents) + seq END AS id,
+       CASE WHEN len(errors) > 0 THEN 'invalid' WHEN wins THEN 'applied' ELSE 'conflict' END AS status, errors,
+       CASE WHEN wins THEN (SELECT max(id) FROM users) + seq END AS user_id,
+       CASE WHEN wins THEN (SELECT max(id) FROM sales_agents) + seq END AS agent_id,
+       CASE WHEN lvl = 'custom' THEN {_PERMISSION_JSON} END AS permissions
+FROM o"""

@@ -17,6 +17,8 @@ CASES = [
     (m.deactivate_products, m.DEACTIVATE_PRODUCTS_SQL), (m.assign_agents, m.ASSIGN_AGENTS_SQL),
     (m.delete_agents, m.DELETE_AGENTS_SQL), (m.reseed_cities, m.RESEED_CITIES_SQL),
     (m.effective_permissions, m.EFFECTIVE_PERMISSIONS_SQL),
+    (m.update_products, m.UPDATE_PRODUCTS_SQL), (m.update_customers, m.UPDATE_CUSTOMERS_SQL),
+    (m.patch_agents, m.PATCH_AGENTS_SQL), (m.onboard_agents, m.ONBOARD_AGENTS_SQL),
 ]
 
 
