@@ -19,16 +19,22 @@ from millstone.session import checkpoint_root
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
+def materialize_counted(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, bool]:
+    """Checkpoint ``keys`` reliably (to ``spark.checkpoint.dir``) and count
+    it; returns the stored frame and whether it is small enough to broadcast."""
+    checkpoint_root(keys.sparkSession)
+    stored = keys.checkpoint(eager=True)
+    return stored, stored.count() <= limit
+
+
 def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """``keys`` marked for broadcast when it holds at most ``limit`` rows.
 
-    The set is checkpointed reliably (to ``spark.checkpoint.dir``) and
-    counted, so its size is known rather than estimated; above the limit it
-    is returned unmarked and Spark shuffles instead.
+    Its size is counted rather than estimated (:func:`materialize_counted`);
+    above the limit it is returned unmarked and Spark shuffles instead.
     """
-    checkpoint_root(keys.sparkSession)
-    stored = keys.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    stored, small = materialize_counted(keys, limit)
+    return F.broadcast(stored) if small else stored
 
 
 def unknown_keys(referencing: DataFrame, key: str, parent: DataFrame, parent_key: str = "id",
@@ -90,3 +96,39 @@ def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str
     hot_rows = fact.join(hot, key, "left_semi").join(dim_hot, key, how)
     cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)
     return hot_rows.unionByName(cold_rows)
+
+
+def unknown_references(referencing: DataFrame, parents: dict[str, DataFrame],
+                       parent_key: str = "id") -> tuple[DataFrame, bool]:
+    """(column, value) for every distinct non-null value of each referencing
+    column that names no row of its parent table, from one pass.
+
+    Each row is fanned out into (column, value) pairs, the pairs are made
+    distinct once (combined map-side), and each column's values are compared
+    with its parent.  The result is materialised and counted; the flag says
+    whether it is small enough to broadcast.
+    """
+    pairs = referencing.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value")) for c in parents])).alias("p"))
+    used = pairs.select("p.column", "p.value").where(F.col("value").isNotNull()).distinct()
+    known = None
+    for column, parent in parents.items():
+        ids = parent.select(F.lit(column).alias("column"), F.col(parent_key).cast("bigint").alias("value"))
+        known = ids if known is None else known.unionByName(ids)
+    return materialize_counted(used.join(known, ["column", "value"], "left_anti"))
+
+
+def with_reference_flags(fact: DataFrame, parents: dict[str, DataFrame], keys_from: DataFrame | None = None,
+                         suffix: str = "_ok") -> DataFrame:
+    """Add ``<column><suffix>`` per referencing column: true when the value
+    names a parent row (null references are false).  The fact table only
+    meets the small set of unknown values, never the parent tables."""
+    unknown, small = unknown_references(keys_from if keys_from is not None else fact, parents)
+    out = fact
+    for column in parents:
+        bad = unknown.where(F.col("column") == column).select(
+            F.col("value").alias(column), F.lit(True).alias("_unknown"))
+        out = (out.join(F.broadcast(bad) if small else bad, column, "left")
+               .withColumn(column + suffix, F.col(column).isNotNull() & F.col("_unknown").isNull())
+               .drop("_unknown"))
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millstone import schema
 from millstone.functions.pricing import priced
-from millstone.operators.keys import unknown_keys
+from millstone.operators.keys import unknown_keys, unknown_references
 from millstone.sources.tables import Tables
 
 # Columns that must hold a value.
@@ -85,14 +85,14 @@ def check_unique(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, table: str, column: str, parent: DataFrame, checked: bool = False) -> DataFrame:
+def _orphans(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` names no parent row.
 
     The unknown values are found among the distinct referenced values first,
     so the child rows only meet that small set (see :mod:`millstone.operators.keys`).
     """
     refs = child.select("id", F.col(column).alias("value")).where(F.col("value").isNotNull())
-    missing = unknown_keys(refs, "value", parent, checked=checked)
+    missing = unknown_keys(refs, "value", parent)
     return refs.join(missing, "value", "left_semi").select(
         F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"), "value")
 
@@ -106,11 +106,20 @@ def check_foreign_keys(t: Tables) -> DataFrame:
         _orphans(t.customers, "customers", "city_id", t.cities),
         _orphans(t.customers, "customers", "town_id", t.towns),
         _orphans(t.sales_agents, "sales_agents", "user_id", t.users),
-        _orphans(t.sales, "sale_records", "customer_id", t.customers, checked=True),
-        _orphans(t.sales, "sale_records", "product_id", t.products, checked=True),
-        _orphans(t.sales, "sale_records", "sales_agent_id", t.sales_agents, checked=True),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts + [_sale_orphans(t)])
+
+
+def _sale_orphans(t: Tables) -> DataFrame:
+    """The three sale references, checked in one pass over the extract."""
+    parents = {"customer_id": t.customers, "product_id": t.products, "sales_agent_id": t.sales_agents}
+    unknown, small = unknown_references(t.sale_records, parents)
+    refs = t.sales.select("id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in parents])).alias("r")) \
+        .select("id", "r.column_name", "r.value")
+    bad = unknown.select(F.col("column").alias("column_name"), "value")
+    return refs.join(F.broadcast(bad) if small else bad, ["column_name", "value"], "left_semi").select(
+        F.lit("sale_records").alias("table_name"), "id", "column_name", "value")
 
 
 def location_mismatches(customers: DataFrame, cities: DataFrame, towns: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from millstone.operators.export import sales_export_rows
 from millstone.operators.filters import SalesFilter
 from millstone.plans.defaults import FIRST_HALF_2024
 from millstone.sources import sinks
-from millstone.sources.ingest import curate_sales, reference_and_batch_tables, table_counts
+from millstone.sources.ingest import (
+    check_sale_references, reference_and_batch_tables, split_checked_sales, table_counts,
+)
 from millstone.sources.tables import Tables
 from millstone.streaming import daily_sales
 
@@ -19,11 +22,18 @@ def ingest_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the sales extract: write quarantined lines with their missing
     references and the curated sales partitioned by sale_month, commit the
     run, and return the curated sales as read back."""
-    curated, quarantined = curate_sales(Tables(spark, data_dir))
-    run = sinks.new_run(spark, "ingest_sales_extract")
-    sinks.write_parquet(quarantined, f"{run}/quarantine")
-    sinks.write_parquet(curated, f"{run}/sales", partition_by=["sale_month"])
-    sinks.commit(spark, run)
+    checked = check_sale_references(Tables(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curated, quarantined = split_checked_sales(checked)
+        run = sinks.new_run(spark, "ingest_sales_extract")
+        sinks.write_parquet(quarantined, f"{run}/quarantine")
+        # Rebalance by month: adaptive execution splits large months and merges
+        # small ones, so each task writes a few well-sized files instead of one
+        # small file per month.
+        sinks.write_parquet(curated.hint("rebalance", "sale_month"), f"{run}/sales", partition_by=["sale_month"])
+        sinks.commit(spark, run)
+    finally:
+        checked.unpersist()
     return spark.read.schema(curated.schema).parquet(f"{run}/sales")
 
 
