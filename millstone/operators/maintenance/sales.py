@@ -109,7 +109,7 @@ def amend_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None)
     forms = forms.withColumn("errors", F.array_sort(F.array_distinct(F.concat(
         "errors", F.array(F.when(F.col("sale_id").isNull(), F.lit("sale_id"))))))) \
         .withColumn("errors", F.array_compact("errors"))
-    forms = keep(exists_in(forms, "sale_id", t.sales, "sale_known"), materialize)
+    forms = keep(exists_in(forms, "sale_id", t.sale_records, "sale_known"), materialize)
     status = (F.when(~is_valid(), F.lit(INVALID)).when(~F.col("sale_known"), F.lit(NOT_FOUND))
               .otherwise(F.lit(APPLIED)))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("sale_id")))
@@ -129,7 +129,7 @@ def set_payment_status(t: Tables, batch: DataFrame, now: dt.datetime, materializ
         parse_enum("payment_status", schema.PAYMENT_STATUSES).alias("new_status"))
     forms = forms.withColumn("errors", errors_array([
         ("sale_id", F.col("sale_id").isNull()), ("payment_status", F.col("new_status").isNull())]))
-    forms = keep(exists_in(forms, "sale_id", t.sales, "sale_known"), materialize)
+    forms = keep(exists_in(forms, "sale_id", t.sale_records, "sale_known"), materialize)
     status = (F.when(~is_valid(), F.lit(INVALID)).when(~F.col("sale_known"), F.lit(NOT_FOUND))
               .otherwise(F.lit(APPLIED)))
     outcomes = forms.select(*outcome(status, F.col("errors"), F.col("sale_id")))
@@ -172,7 +172,7 @@ def _deletions(batch: DataFrame, action: str, id_field: str, table: DataFrame,
 
 def delete_sales(t: Tables, batch: DataFrame, materialize=None) -> Change:
     """Hard-delete sales; deleting twice leaves the table as deleting once."""
-    outcomes = _deletions(batch, "delete", "sale_id", t.sales, materialize=materialize)
+    outcomes = _deletions(batch, "delete", "sale_id", t.sale_records, materialize=materialize)
     gone = outcomes.where(F.col("status") == APPLIED).select("id")
     table = t.sales.join(gone, "id", "left_anti").select(*SALE_COLUMNS)
     return Change({"sales": table}, outcomes, gone)
@@ -200,7 +200,9 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
                            .when(F.col("action") == "status", status_errors)
                            .when(F.col("action") == "delete", delete_errors)
                            .otherwise(F.array(F.lit("action"))))
-    reqs = exists_in(reqs, "sale_id", t.sales, "sale_known")
+    # Parsed once: the first-delete aggregate below is derived from this
+    # frame and joined back to it.
+    reqs = keep(exists_in(reqs, "sale_id", t.sale_records, "sale_known"), materialize)
     targeted = F.col("action").isin("amend", "status", "delete") & is_valid() & F.col("sale_known")
     first_delete = (reqs.where(targeted & (F.col("action") == "delete"))
                     .groupBy("sale_id").agg(F.min("seq").alias("delete_seq")))
