@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millstone.functions.parsing import clean
 from millstone.operators.aggregates import REVENUE, is_pending, zero
 from millstone.operators.keys import join_splitting_hot_keys
 from millstone.sources.tables import Tables
@@ -260,8 +261,7 @@ def province_list(t: Tables) -> DataFrame:
 
 
 def normalized_email(col: Column | str) -> Column:
-    from millstone.functions.parsing import clean
-
+    """Email compared ignoring letter case and surrounding blanks."""
     return F.lower(clean(col))
 
 

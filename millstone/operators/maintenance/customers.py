@@ -11,7 +11,8 @@ from millstone import schema
 from millstone.functions.parsing import clean, errors_array, parse_enum, parse_id
 from millstone.operators.listings import CUSTOMER_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, append_rows, exists_in, is_valid, keep, latest_per, new_ids, outcome, replace_rows, ts,
+    APPLIED, INVALID, NOT_FOUND, Change, append_rows, exists_in, is_valid, keep, latest_per, new_ids, outcome,
+    replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables

@@ -13,8 +13,8 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_i
 from millstone.functions.pricing import priced
 from millstone.operators.listings import SALE_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, is_valid, keep, latest_per, new_ids, outcome,
-    replace_rows, ts,
+    APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, is_valid, keep, latest_per,
+    new_ids, outcome, replace_rows, ts,
 )
 from millstone.sources.tables import Tables
 

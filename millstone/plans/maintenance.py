@@ -72,7 +72,8 @@ def validate_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "add_customers", customers.add_customers(t, t.customer_requests, now, checkpointed), "outcomes")
+    change = customers.add_customers(t, t.customer_requests, now, checkpointed)
+    return publish(spark, "add_customers", change, "outcomes")
 
 
 def update_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
@@ -82,7 +83,8 @@ def update_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATC
 
 def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return publish(spark, "delete_customers", customers.delete_customers(t, t.customer_requests, checkpointed), "outcomes")
+    change = customers.delete_customers(t, t.customer_requests, checkpointed)
+    return publish(spark, "delete_customers", change, "outcomes")
 
 
 def add_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
@@ -411,7 +413,8 @@ WITH r AS (
 v AS (SELECT * FROM r
       WHERE id IS NOT NULL AND NOT (atype_given AND atype IS NULL) AND NOT (cr_given AND cr IS NULL)
         AND NOT (act_given AND act IS NULL) AND id IN (SELECT id FROM sales_agents)),
-w AS (SELECT id, arg_max(atype, seq) FILTER (WHERE atype_given) AS atype, arg_max(cr, seq) FILTER (WHERE cr_given) AS cr,
+w AS (SELECT id, arg_max(atype, seq) FILTER (WHERE atype_given) AS atype,
+             arg_max(cr, seq) FILTER (WHERE cr_given) AS cr,
              arg_max(act, seq) FILTER (WHERE act_given) AS act
       FROM v GROUP BY id)
 SELECT a.id, a.user_id, COALESCE(w.atype, a.agent_type) AS agent_type,

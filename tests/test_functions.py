@@ -84,7 +84,9 @@ def test_round_whole_and_calendar_columns(spark):
     assert [r[0] for r in df.select(pricing.round_whole(F.col("x"))).collect()] == [3, -2]
     cols = calendar.calendar_columns(df, "ts").select("day", "month_number", "year", "month", "display_date")
     assert [tuple(r) for r in cols.collect()] == [
-        (dt.date(2024, 3, 9), 3, 2024, "2024-03", "3/9/2024"), (dt.date(2024, 12, 31), 12, 2024, "2024-12", "12/31/2024")]
+        (dt.date(2024, 3, 9), 3, 2024, "2024-03", "3/9/2024"),
+        (dt.date(2024, 12, 31), 12, 2024, "2024-12", "12/31/2024"),
+    ]
 
 
 def test_append_rows_sets_ids_defaults_and_times(spark):
