@@ -19,15 +19,16 @@ from millstone.session import checkpoint_root
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def materialize_counted(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, bool]:
+def materialize_counted(keys: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
     """Checkpoint ``keys`` reliably (to ``spark.checkpoint.dir``) and count
-    it; returns the stored frame and whether it is small enough to broadcast."""
+    it; returns the stored frame and whether it holds at most ``limit`` rows
+    (default :data:`BROADCAST_KEY_LIMIT`), i.e. is small enough to broadcast."""
     checkpoint_root(keys.sparkSession)
     stored = keys.checkpoint(eager=True)
-    return stored, stored.count() <= limit
+    return stored, stored.count() <= (BROADCAST_KEY_LIMIT if limit is None else limit)
 
 
-def checked_broadcast(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def checked_broadcast(keys: DataFrame, limit: int | None = None) -> DataFrame:
     """``keys`` marked for broadcast when it holds at most ``limit`` rows.
 
     Its size is counted rather than estimated (:func:`materialize_counted`);

@@ -62,3 +62,17 @@ def test_report_document_scans_sales_once(spark, small_dir):
     text = plan_text(report_document(Tables(spark, small_dir)))
     scans = [line for line in text.splitlines() if line.startswith("Location:") and "sale_records" in line]
     assert len(scans) == 1
+
+
+def test_unknown_key_sets_give_the_same_answer_without_broadcast(spark, small_dir, monkeypatch):
+    from millstone.operators import keys
+    from millstone.operators.dashboard import recent_sales
+    from millstone.operators.quality import check_foreign_keys
+    from millstone.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    latest = [tuple(r) for r in recent_sales(t.sales, t.customers).collect()]
+    orphans = sorted(map(tuple, check_foreign_keys(t).collect()))
+    monkeypatch.setattr(keys, "BROADCAST_KEY_LIMIT", -1)   # every key set counts as too big
+    assert [tuple(r) for r in recent_sales(t.sales, t.customers).collect()] == latest
+    assert sorted(map(tuple, check_foreign_keys(t).collect())) == orphans

@@ -39,13 +39,19 @@ def test_stream_equals_batch_across_restart(spark, data_root):
 
     def run_stream():
         stream = daily_sales.read_extract_stream(spark, flat, "sale_records_*.parquet", max_files_per_trigger=1)
-        daily_sales.start_daily_totals(stream, updates, checkpoint).awaitTermination()
+        query = daily_sales.start_daily_totals(stream, updates, checkpoint)
+        query.awaitTermination()
+        return query
 
     deliver(range(5))
     run_stream()          # first run stops after the files present so far
     deliver(range(5, 8))
-    run_stream()          # the restart resumes from the checkpoint
+    query = run_stream()  # the restart resumes from the checkpoint
     got = daily_sales.latest_totals(spark, updates)
     assert spark.read.parquet(updates).select("batch_id").distinct().count() >= 8
     assert _rows(got) == _rows(daily_sales.batch_daily_totals(t.sales))
     assert spark.read.schema(SALE_RECORDS).parquet(flat).count() == t.sale_records.count()
+    # State for days beyond the lateness allowance is dropped: far fewer keys
+    # are held at the end than sales (or days) were seen.
+    held = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
+    assert held and max(held) < t.sales.count() // 4
