@@ -79,7 +79,7 @@ def dashboard_document(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return sinks.read_json(spark, f"{run}/dashboard", doc.schema)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 # Copies of a sale row are identical, so SELECT DISTINCT collapses them.
 SALES_CTE = "WITH sales AS (SELECT DISTINCT * EXCLUDE (extracted_at) FROM sale_records)"
 

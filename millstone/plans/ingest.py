@@ -74,7 +74,7 @@ def live_daily_sales(spark: SparkSession, data_dir: str, lateness: str = "30 day
     return daily_sales.latest_totals(spark, f"{base}/updates")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 INGEST_SALES_EXTRACT_SQL = """
 SELECT s.*, CAST(date_trunc('month', timezone('UTC', s.created_at)) AS DATE) AS sale_month
 FROM (SELECT DISTINCT * FROM sale_records) s

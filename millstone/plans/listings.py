@@ -100,7 +100,7 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_json(spark, f"{run}/profiles", profiles.schema)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 _SALES = "WITH sales AS (SELECT DISTINCT * EXCLUDE (extracted_at) FROM sale_records)"
 _SALE_COLS = ("s.id, s.customer_id, s.product_id, s.quantity, s.price_per_unit, s.subtotal, s.tax_rate, "
               "s.tax_amount, s.total_price, s.payment_type, s.payment_status, s.sales_channel, "

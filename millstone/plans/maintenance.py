@@ -143,7 +143,7 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return permission_table(Tables(spark, data_dir).users)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 def _id(col: str) -> str:
     """Positive integer id from form text, else NULL."""
     return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]+') AND TRY_CAST(trim({col}) AS BIGINT) > 0 "

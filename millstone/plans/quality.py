@@ -28,7 +28,7 @@ def sale_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sale_amount_audit(Tables(spark, data_dir).sales)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 CHECK_COLUMNS_SQL = """
 WITH v(table_name, id, column_name, rule) AS (
   SELECT 'customers', id, 'full_name', 'required' FROM customers WHERE full_name IS NULL

@@ -74,7 +74,7 @@ def report_document(spark: SparkSession, data_dir: str,
     return sinks.read_json(spark, f"{run}/report", doc.schema)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.
 _BASE = """WITH sales AS (SELECT DISTINCT * EXCLUDE (extracted_at) FROM sale_records),
 base AS (
   SELECT s.*, c.customer_type, c.province_id AS customer_province_id, c.city_id AS customer_city_id

@@ -1,4 +1,4 @@
-"""Result comparison between Spark and the DuckDB reference SQL."""
+"""Result comparison between Spark and equivalent DuckDB SQL."""
 
 from __future__ import annotations
 

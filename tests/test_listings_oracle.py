@@ -1,4 +1,4 @@
-"""Listing jobs against the reference SQL at sf0.01."""
+"""Listing jobs against equivalent DuckDB SQL at sf0.01."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Maintenance jobs against reference SQL written from their rules."""
+"""Maintenance jobs against DuckDB SQL written independently from their rules."""
 
 from __future__ import annotations
 

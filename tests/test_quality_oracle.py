@@ -1,4 +1,4 @@
-"""Data-quality jobs against the reference SQL at sf0.01 and on the odd tables."""
+"""Data-quality jobs against equivalent DuckDB SQL at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 

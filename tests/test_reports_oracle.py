@@ -1,4 +1,4 @@
-"""Report and dashboard jobs against the reference SQL at sf0.01."""
+"""Report and dashboard jobs against equivalent DuckDB SQL at sf0.01."""
 
 from __future__ import annotations
 
