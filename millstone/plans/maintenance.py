@@ -32,7 +32,9 @@ def publish(spark: SparkSession, job: str, change: Change, result: str = "rows")
     leaves no adopted output.  Returns the ``result`` dataset read back."""
     run = sinks.new_run(spark, job)
     for name, df in change.tables.items():
-        sinks.write_parquet(df, f"{run}/{name}")
+        # Rebalanced so adaptive execution writes well-sized files whatever
+        # partitioning the last join or union left behind.
+        sinks.write_parquet(df.hint("rebalance"), f"{run}/{name}")
     sinks.write_parquet(change.outcomes, f"{run}/outcomes")
     if result == "rows" and change.rows is not change.outcomes:
         sinks.write_parquet(change.rows, f"{run}/rows")
