@@ -75,10 +75,48 @@ def parse_sale_forms(t: Tables, forms: DataFrame) -> DataFrame:
     return typed.withColumn("errors", errors_array(checks))
 
 
-def validate_sale_requests(t: Tables, batch: DataFrame) -> DataFrame:
-    """Every failed rule of each new-sale form, applying nothing."""
-    forms = parse_sale_forms(t, batch.where(F.col("action") == "add"))
-    return forms.select("seq", is_valid().alias("valid"), "errors")
+def sale_form_problems(t: Tables, batch: DataFrame) -> DataFrame:
+    """Every failed field of each new-sale form (action ``add``), applying nothing.
+
+    One row per form and failed field: ``seq``, ``field`` and ``problem`` -
+    ``missing`` (null or blank), ``unparseable``, ``zero`` (quantity or price
+    equal to 0), ``domain`` (enum outside its values) or ``unknown`` (a parsed
+    customer, product or agent id with no row).  The tax rate is optional
+    but must parse when given.  Valid forms give no row.
+    """
+    forms = batch.where(F.col("action") == "add")
+    typed = forms.select(
+        "seq",
+        *[c for f in ("customer_id", "product_id", "sales_agent_id")
+          for c in (supplied(f).alias(f"{f}_given"), parse_id(f).alias(f))],
+        *[c for f, typ in (("quantity", "decimal(10,2)"), ("price_per_unit", "decimal(10,2)"),
+                           ("tax_rate", "decimal(5,2)"))
+          for c in (supplied(f).alias(f"{f}_given"), parse_number(f, typ).alias(f))],
+        *[c for f, dom in (("payment_type", schema.PAYMENT_TYPES), ("payment_status", schema.PAYMENT_STATUSES),
+                           ("sales_channel", schema.SALES_CHANNELS))
+          for c in (supplied(f).alias(f"{f}_given"), parse_enum(f, dom).alias(f))])
+    typed = exists_in(typed, "customer_id", t.customers, "customer_id_known")
+    typed = exists_in(typed, "product_id", t.products, "product_id_known")
+    typed = exists_in(typed, "sales_agent_id", t.sales_agents, "sales_agent_id_known")
+
+    def problem(field: str, parsed_problem: str, last: tuple[str, Column] | None = None) -> Column:
+        rule = (F.when(~F.col(f"{field}_given"), F.lit("missing"))
+                .when(F.col(field).isNull(), F.lit(parsed_problem)))
+        if last is not None:
+            rule = rule.when(last[1], F.lit(last[0]))
+        return F.struct(F.lit(field).alias("field"), rule.alias("problem"))
+
+    checks = [
+        *[problem(f, "unparseable", ("unknown", ~F.col(f"{f}_known")))
+          for f in ("customer_id", "product_id", "sales_agent_id")],
+        *[problem(f, "unparseable", ("zero", F.col(f) == 0)) for f in ("quantity", "price_per_unit")],
+        *[problem(f, "domain") for f in ("payment_type", "payment_status", "sales_channel")],
+        F.struct(F.lit("tax_rate").alias("field"),
+                 F.when(F.col("tax_rate_given") & F.col("tax_rate").isNull(), F.lit("unparseable")).alias("problem")),
+    ]
+    return (typed.select("seq", F.explode(F.array(*checks)).alias("c"))
+            .where(F.col("c.problem").isNotNull())
+            .select("seq", "c.field", "c.problem"))
 
 
 def record_sales(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:

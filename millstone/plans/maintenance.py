@@ -68,8 +68,9 @@ def apply_sale_requests(spark: SparkSession, data_dir: str, now: dt.datetime = B
 
 
 def validate_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed field of each new-sale form in the batch; nothing is applied."""
     t = Tables(spark, data_dir)
-    return sales.validate_sale_requests(t, t.sale_requests)
+    return sales.sale_form_problems(t, t.sale_requests)
 
 
 def add_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
@@ -450,3 +451,27 @@ SELECT seq, CASE WHEN wins THEN (SELECT max(id) FROM sales_agents) + seq END AS
        CASE WHEN wins THEN (SELECT max(id) FROM sales_agents) + seq END AS agent_id,
        CASE WHEN lvl = 'custom' THEN {_PERMISSION_JSON} END AS permissions
 FROM o"""
+
+_PROBLEM_ID = """CASE WHEN nullif(trim({c}), '') IS NULL THEN 'missing' WHEN {parsed} IS NULL THEN 'unparseable'
+         WHEN {parsed} NOT IN (SELECT id FROM {table}) THEN 'unknown' END"""
+_PROBLEM_NUM = """CASE WHEN nullif(trim({c}), '') IS NULL THEN 'missing' WHEN {parsed} IS NULL THEN 'unparseable'
+         WHEN {parsed} = 0 THEN 'zero' END"""
+_PROBLEM_ENUM = """CASE WHEN nullif(trim({c}), '') IS NULL THEN 'missing' WHEN {parsed} IS NULL THEN 'domain' END"""
+
+VALIDATE_SALE_REQUESTS_SQL = """
+WITH r AS (SELECT * FROM sale_requests WHERE action = 'add'),
+p AS (
+  SELECT seq, unnest([""" + ", ".join(
+    [f"{{'field': '{c}', 'problem': " + _PROBLEM_ID.format(c=c, parsed=_id(c), table=tb) + "}"
+     for c, tb in (("customer_id", "customers"), ("product_id", "products"), ("sales_agent_id", "sales_agents"))]
+    + [f"{{'field': '{c}', 'problem': " + _PROBLEM_NUM.format(c=c, parsed=_num(c, "DECIMAL(10,2)")) + "}"
+       for c in ("quantity", "price_per_unit")]
+    + [f"{{'field': '{c}', 'problem': " + _PROBLEM_ENUM.format(c=c, parsed=_enum(c, dom)) + "}"
+       for c, dom in (("payment_type", ("cash", "bank_transfer", "credit", "cheque")),
+                      ("payment_status", ("paid", "pending", "partial")),
+                      ("sales_channel", ("referral", "phone", "website", "whatsapp", "in_person",
+                                         "existing_customer")))]
+    + ["{'field': 'tax_rate', 'problem': CASE WHEN nullif(trim(tax_rate), '') IS NOT NULL AND "
+       + _num("tax_rate", "DECIMAL(5,2)") + " IS NULL THEN 'unparseable' END}"]) + """]) AS c
+  FROM r)
+SELECT seq, c.field AS field, c.problem AS problem FROM p WHERE c.problem IS NOT NULL"""

@@ -171,3 +171,23 @@ def test_reseed_is_idempotent(spark, data_root):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     keys = once.select("province_id", F.lower("name")).distinct().count()
     assert keys == once.count()
+
+
+def test_sale_form_problems_name_each_failure(spark, tiny):
+    ok = dict(action="add", customer_id="1", product_id="2", quantity="3", price_per_unit="2500", tax_rate="17",
+              payment_type="cash", payment_status="paid", sales_channel="phone", sales_agent_id="1",
+              submitted_at=NOW)
+    # Made-up forms, one per kind of problem.
+    batch = _batch(spark, "sale_requests", [
+        dict(ok, seq=1),
+        dict(ok, seq=2, customer_id="  ", quantity="0", payment_type="deposit"),
+        dict(ok, seq=3, product_id="99", price_per_unit="12kg", tax_rate="x"),
+        dict(ok, seq=4, sales_agent_id="-1", quantity="-2", sales_channel=None, tax_rate=" "),
+        dict(ok, seq=5, action="amend", customer_id=None),
+    ])
+    got = {(r.seq, r.field): r.problem for r in sales.sale_form_problems(tiny, batch).collect()}
+    assert got == {
+        (2, "customer_id"): "missing", (2, "quantity"): "zero", (2, "payment_type"): "domain",
+        (3, "product_id"): "unknown", (3, "price_per_unit"): "unparseable", (3, "tax_rate"): "unparseable",
+        (4, "sales_agent_id"): "unparseable", (4, "sales_channel"): "missing",
+    }

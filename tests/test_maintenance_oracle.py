@@ -19,6 +19,7 @@ CASES = [
     (m.effective_permissions, m.EFFECTIVE_PERMISSIONS_SQL),
     (m.update_products, m.UPDATE_PRODUCTS_SQL), (m.update_customers, m.UPDATE_CUSTOMERS_SQL),
     (m.patch_agents, m.PATCH_AGENTS_SQL), (m.onboard_agents, m.ONBOARD_AGENTS_SQL),
+    (m.validate_sale_requests, m.VALIDATE_SALE_REQUESTS_SQL),
 ]
 
 
