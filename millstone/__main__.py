@@ -18,6 +18,7 @@ from millstone.session import build_session
 
 
 def find_job(name: str):
+    """The job function called ``name`` in any module of millstone.plans."""
     for info in pkgutil.iter_modules(millstone.plans.__path__):
         module = importlib.import_module(f"millstone.plans.{info.name}")
         job = getattr(module, name, None)
@@ -27,6 +28,7 @@ def find_job(name: str):
 
 
 def main() -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="millstone", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

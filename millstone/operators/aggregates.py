@@ -13,6 +13,7 @@ UNITS = "decimal(20,2)"
 
 
 def zero(type_name: str = REVENUE) -> Column:
+    """A decimal zero of the given type."""
     return F.lit(Decimal(0)).cast(type_name)
 
 

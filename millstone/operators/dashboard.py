@@ -22,10 +22,12 @@ def total_revenue(sales: DataFrame) -> DataFrame:
 
 
 def total_sales(sales: DataFrame) -> DataFrame:
+    """Number of sales, each sale id counted once."""
     return sales.agg(F.count(F.lit(1)).alias("sales"))
 
 
 def total_customers(customers: DataFrame) -> DataFrame:
+    """Number of customers, with or without sales."""
     return customers.agg(F.count(F.lit(1)).alias("customers"))
 
 
@@ -43,12 +45,14 @@ def channels_count(sales: DataFrame) -> DataFrame:
 
 
 def payment_type_totals(sales: DataFrame) -> DataFrame:
+    """Revenue per payment type."""
     return (sales.where(F.col("payment_type").isNotNull()).groupBy("payment_type")
             .agg(F.sum("total_price").cast(REVENUE).alias("amount"))
             .select(F.col("payment_type").alias("type"), "amount"))
 
 
 def channel_performance(sales: DataFrame) -> DataFrame:
+    """Number of sales and revenue per sales channel."""
     return (sales.groupBy("sales_channel")
             .agg(F.count(F.lit(1)).alias("count"), F.sum("total_price").cast(REVENUE).alias("revenue"))
             .select(F.col("sales_channel").alias("channel"), "count", "revenue"))

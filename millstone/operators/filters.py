@@ -56,10 +56,12 @@ def filter_dates(df: DataFrame, start: dt.date | None, end: dt.date | None, colu
 
 
 def filter_channel(df: DataFrame, channel: str | None) -> DataFrame:
+    """Sales of one channel; an empty value applies no filter."""
     return df.where(F.col("sales_channel") == F.lit(channel)) if _given(channel) else df
 
 
 def filter_customer_type(df: DataFrame, customer_type: str | None) -> DataFrame:
+    """Rows of one customer type; an empty value applies no filter."""
     return df.where(F.col("customer_type") == F.lit(customer_type)) if _given(customer_type) else df
 
 

@@ -105,6 +105,7 @@ def with_location_names(t: Tables, customers: DataFrame) -> DataFrame:
 
 
 def customer_directory(t: Tables) -> DataFrame:
+    """All customers with location names, newest first."""
     return newest_first(with_location_names(t, t.customers))
 
 
@@ -234,6 +235,7 @@ def lookup_by_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def lookup_products(t: Tables, ids: DataFrame) -> DataFrame:
+    """Catalog rows for a table of wanted ``id`` values, with a found flag."""
     return lookup_by_id(t.products.select(*PRODUCT_COLUMNS), ids)
 
 
@@ -243,11 +245,13 @@ def lookup_customers(t: Tables, ids: DataFrame) -> DataFrame:
 
 
 def cities_of(t: Tables, province_ids: list[int]) -> DataFrame:
+    """Cities of the given provinces, by name."""
     return by_name(t.cities.where(F.col("province_id").isin(list(province_ids)))
                    .select("id", "province_id", "name"))
 
 
 def towns_of(t: Tables, city_ids: list[int]) -> DataFrame:
+    """Towns of the given cities, by name."""
     return by_name(t.towns.where(F.col("city_id").isin(list(city_ids))).select("id", "city_id", "name"))
 
 
@@ -257,6 +261,7 @@ def user_directory(t: Tables) -> DataFrame:
 
 
 def province_list(t: Tables) -> DataFrame:
+    """Provinces by name."""
     return by_name(t.provinces.select("id", "name"))
 
 

@@ -23,6 +23,7 @@ class Change:
 
 
 def ts(now: dt.datetime) -> Column:
+    """A timestamp literal for ``now``."""
     return F.lit(now).cast("timestamp")
 
 
@@ -49,6 +50,7 @@ def append_rows(table: DataFrame, rows: DataFrame, now: dt.datetime, defaults: d
 
 
 def is_valid() -> Column:
+    """True when the row's ``errors`` array is empty."""
     return F.size("errors") == 0
 
 
@@ -72,6 +74,7 @@ def latest_per(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def outcome(status: Column, errors: Column, id_col: Column) -> list[Column]:
+    """The outcome columns: seq, id, status and errors."""
     return [F.col("seq"), id_col.cast("bigint").alias("id"), status.alias("status"), errors.alias("errors")]
 
 
@@ -89,4 +92,5 @@ def keep(df: DataFrame, materialize=None) -> DataFrame:
 
 
 def empty_errors() -> Column:
+    """An empty ``array<string>``."""
     return F.array().cast("array<string>")

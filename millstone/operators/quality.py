@@ -138,6 +138,7 @@ def location_mismatches(customers: DataFrame, cities: DataFrame, towns: DataFram
 
 
 def check_location_hierarchy(t: Tables) -> DataFrame:
+    """Customers whose city or town lies outside their province or city."""
     return location_mismatches(t.customers, t.cities, t.towns)
 
 

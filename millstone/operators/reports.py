@@ -79,14 +79,17 @@ def report_totals(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
 
 
 def report_revenue(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Revenue of the sales matching ``f``."""
     return ReportBase(t, f).totals().select("total_revenue")
 
 
 def report_orders(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Number of sales matching ``f``."""
     return ReportBase(t, f).totals().select("total_orders")
 
 
 def avg_order_value(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Mean sale total under ``f``, rounded to a whole number (halves up)."""
     return report_totals(t, f).select("avg_order_value")
 
 
@@ -115,6 +118,7 @@ def _payment_methods(base: ReportBase) -> DataFrame:
 
 
 def payment_methods(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Revenue per payment type under ``f``."""
     return _payment_methods(ReportBase(t, f, ("payment_type",)))
 
 

@@ -14,57 +14,70 @@ from millstone.sources.tables import Tables
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue over all sales (tax, returns and unpaid sales included)."""
     return ops.total_revenue(Tables(spark, data_dir).sales)
 
 
 def total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sales, each sale id counted once."""
     return ops.total_sales(Tables(spark, data_dir).sales)
 
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customers, with or without sales."""
     return ops.total_customers(Tables(spark, data_dir).customers)
 
 
 def pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and number of sales awaiting payment."""
     return ops.pending_payments(Tables(spark, data_dir).sales)
 
 
 def channels_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct sales channels in use."""
     return ops.channels_count(Tables(spark, data_dir).sales)
 
 
 def payment_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per payment type."""
     return ops.payment_type_totals(Tables(spark, data_dir).sales)
 
 
 def customer_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer type, 0 for a type whose customers bought nothing."""
     t = Tables(spark, data_dir)
     return ops.customer_type_totals(t.customers, t.sales)
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sales and revenue per sales channel."""
     return ops.channel_performance(Tables(spark, data_dir).sales)
 
 
 def new_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Customers created in the UTC calendar month of ``as_of``."""
     return ops.new_customers(Tables(spark, data_dir).customers, as_of)
 
 
 def recent_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` latest sales of existing customers, newest first."""
     t = Tables(spark, data_dir)
     return ops.recent_sales(t.sales, t.customers, k)
 
 
 def period_kpis(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Orders and revenue for the day, Monday-based week and month through ``as_of``."""
     return ops.period_kpis(Tables(spark, data_dir).sales, as_of)
 
 
 def agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and pending amount per agent, zeros for agents without sales."""
     t = Tables(spark, data_dir)
     return ops.agent_performance(t.sales, t.sales_agents, t.users)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest revenue."""
     return reports.top_customers(Tables(spark, data_dir), k)
 
 

@@ -12,38 +12,47 @@ from millstone.sources.tables import Tables
 
 
 def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with customer, product and agent names, newest first."""
     return ops.sales_ledger(Tables(spark, data_dir))
 
 
 def sales_ledger_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with names, agent type and the customer's province and city."""
     return ops.sales_ledger_geo(Tables(spark, data_dir))
 
 
 def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers with location names, newest first."""
     return ops.customer_directory(Tables(spark, data_dir))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's sales with product and agent names, newest first."""
     return ops.customer_history(Tables(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: sales, total spent and amount pending."""
     return ops.customer_summary(Tables(spark, data_dir))
 
 
 def agent_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All agents with their user's name and email, by name."""
     return ops.agent_roster(Tables(spark, data_dir))
 
 
 def customers_by_type(spark: SparkSession, data_dir: str, customer_type: str = "B2C") -> DataFrame:
+    """The customer directory restricted to exactly B2B or B2C."""
     return ops.customers_by_type(Tables(spark, data_dir), customer_type)
 
 
 def products_for_segment(spark: SparkSession, data_dir: str, customer_type: str = "B2B") -> DataFrame:
+    """Products aimed at a customer type or at both, by name."""
     return ops.products_for_segment(Tables(spark, data_dir), customer_type)
 
 
 def products_by_target(spark: SparkSession, data_dir: str, target: str = "B2C") -> DataFrame:
+    """Products whose target customer equals ``target`` exactly."""
     return ops.products_by_target(Tables(spark, data_dir), target)
 
 
@@ -69,14 +78,17 @@ def lookup_customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cities_of(spark: SparkSession, data_dir: str, province_ids: tuple[int, ...] = (1, 3)) -> DataFrame:
+    """Cities of the given provinces, by name."""
     return ops.cities_of(Tables(spark, data_dir), list(province_ids))
 
 
 def towns_of(spark: SparkSession, data_dir: str, city_ids: tuple[int, ...] = (5, 6, 7)) -> DataFrame:
+    """Towns of the given cities, by name."""
     return ops.towns_of(Tables(spark, data_dir), list(city_ids))
 
 
 def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with id, name, email and role only, by name."""
     return ops.user_directory(Tables(spark, data_dir))
 
 
@@ -87,6 +99,7 @@ def users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces by name."""
     return ops.province_list(Tables(spark, data_dir))
 
 

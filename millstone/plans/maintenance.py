@@ -43,26 +43,31 @@ def publish(spark: SparkSession, job: str, change: Change, result: str = "rows")
 
 
 def record_sales(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Validate, price and append the batch's new-sale forms; returns one outcome per form."""
     t = Tables(spark, data_dir)
     return publish(spark, "record_sales", sales.record_sales(t, t.sale_requests, now, checkpointed), "outcomes")
 
 
 def amend_sales(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's sale amendments; returns the amended sales."""
     t = Tables(spark, data_dir)
     return publish(spark, "amend_sales", sales.amend_sales(t, t.sale_requests, now, checkpointed))
 
 
 def set_payment_status(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's payment-status changes; returns the changed sales."""
     t = Tables(spark, data_dir)
     return publish(spark, "set_payment_status", sales.set_payment_status(t, t.sale_requests, now, checkpointed))
 
 
 def delete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard-delete the sales named in the batch; returns one outcome per request."""
     t = Tables(spark, data_dir)
     return publish(spark, "delete_sales", sales.delete_sales(t, t.sale_requests, checkpointed), "outcomes")
 
 
 def apply_sale_requests(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the whole mixed sale batch in seq order; returns every touched sale."""
     t = Tables(spark, data_dir)
     return publish(spark, "apply_sale_requests", sales.apply_sale_requests(t, t.sale_requests, now, checkpointed))
 
@@ -74,54 +79,64 @@ def validate_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Validate and append the batch's new customers; returns one outcome per form."""
     t = Tables(spark, data_dir)
     change = customers.add_customers(t, t.customer_requests, now, checkpointed)
     return publish(spark, "add_customers", change, "outcomes")
 
 
 def update_customers(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's full customer edits; returns the edited customers."""
     t = Tables(spark, data_dir)
     return publish(spark, "update_customers", customers.update_customers(t, t.customer_requests, now, checkpointed))
 
 
 def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete customers without sales named in the batch; returns one outcome per request."""
     t = Tables(spark, data_dir)
     change = customers.delete_customers(t, t.customer_requests, checkpointed)
     return publish(spark, "delete_customers", change, "outcomes")
 
 
 def add_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Validate, default and append the batch's new products; returns one outcome per form."""
     t = Tables(spark, data_dir)
     return publish(spark, "add_products", products.add_products(t, t.product_requests, now, checkpointed), "outcomes")
 
 
 def update_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's full product replacements; returns the replaced products."""
     t = Tables(spark, data_dir)
     return publish(spark, "update_products", products.update_products(t, t.product_requests, now, checkpointed))
 
 
 def reprice_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's catalog price changes; returns old and new prices."""
     t = Tables(spark, data_dir)
     return publish(spark, "reprice_products", products.reprice_products(t, t.product_requests, now, checkpointed))
 
 
 def deactivate_products(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Clear the active flag of products named in the batch; returns one outcome per request."""
     t = Tables(spark, data_dir)
     return publish(spark, "deactivate_products", products.deactivate_products(t, t.product_requests, now, checkpointed),
                    "outcomes")
 
 
 def assign_agents(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Make the batch's users agents; returns one outcome per request."""
     t = Tables(spark, data_dir)
     return publish(spark, "assign_agents", agents.assign_agents(t, t.agent_requests, now, checkpointed), "outcomes")
 
 
 def patch_agents(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Apply the batch's partial agent edits; returns the patched agents."""
     t = Tables(spark, data_dir)
     return publish(spark, "patch_agents", agents.patch_agents(t, t.agent_requests, now, checkpointed))
 
 
 def delete_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete agents without sales named in the batch; returns one outcome per request."""
     t = Tables(spark, data_dir)
     return publish(spark, "delete_agents", agents.delete_agents(t, t.agent_requests, checkpointed), "outcomes")
 
@@ -143,6 +158,7 @@ def reseed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One allow or deny row per user, page and action."""
     return permission_table(Tables(spark, data_dir).users)
 
 

@@ -9,22 +9,27 @@ from millstone.sources.tables import Tables
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required values, enum domains and text lengths; one row per violation."""
     return ops.check_columns(Tables(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of unique keys occurring more than once."""
     return ops.check_unique(Tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose non-null reference names no parent row."""
     return ops.check_foreign_keys(Tables(spark, data_dir))
 
 
 def check_location_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose city or town lies outside their province or city."""
     return ops.check_location_hierarchy(Tables(spark, data_dir))
 
 
 def sale_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose stored amounts differ from the pricing rule."""
     return ops.sale_amount_audit(Tables(spark, data_dir).sales)
 
 

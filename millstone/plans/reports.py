@@ -14,38 +14,47 @@ from millstone.sources.tables import Tables
 
 
 def report_revenue(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Revenue of the sales matching ``f``."""
     return ops.report_revenue(Tables(spark, data_dir), f)
 
 
 def report_orders(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Number of sales matching ``f``."""
     return ops.report_orders(Tables(spark, data_dir), f)
 
 
 def avg_order_value(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Mean sale total under ``f``, rounded to a whole number (halves up)."""
     return ops.avg_order_value(Tables(spark, data_dir), f)
 
 
 def active_products_sold(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Distinct products sold under ``f`` that are active in the catalog."""
     return ops.active_products_sold(Tables(spark, data_dir), f)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, f: SalesFilter = B2B_PHONE) -> DataFrame:
+    """Revenue per UTC month under ``f``, ascending."""
     return ops.monthly_trend(Tables(spark, data_dir), f)
 
 
 def payment_methods(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Revenue per payment type under ``f``."""
     return ops.payment_methods(Tables(spark, data_dir), f)
 
 
 def customer_type_revenue(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """Revenue per customer type with sales under ``f``."""
     return ops.customer_type_revenue(Tables(spark, data_dir), f)
 
 
 def regional_performance(spark: SparkSession, data_dir: str, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Revenue and orders per province, highest revenue first."""
     return ops.regional_performance(Tables(spark, data_dir), f)
 
 
 def top_products(spark: SparkSession, data_dir: str, f: SalesFilter = FIRST_HALF_2024) -> DataFrame:
+    """The five products with the highest revenue under ``f``."""
     return ops.top_products(Tables(spark, data_dir), f)
 
 
@@ -56,10 +65,12 @@ def regional_report(spark: SparkSession, data_dir: str,
 
 
 def payment_summary(spark: SparkSession, data_dir: str, f: SalesFilter = SECOND_HALF_2024) -> DataFrame:
+    """Sales count, revenue, upfront and credit amounts under ``f``."""
     return ops.payment_summary(Tables(spark, data_dir), f)
 
 
 def city_performance(spark: SparkSession, data_dir: str, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Revenue and orders per customer city with its province."""
     return ops.city_performance(Tables(spark, data_dir), f)
 
 

@@ -24,6 +24,7 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNul
 
 
 def job_root(spark: SparkSession, job: str) -> str:
+    """The folder under which ``job`` keeps its run folders."""
     return f"{checkpoint_root(spark).rstrip('/')}/millstone/{job}"
 
 
@@ -34,6 +35,7 @@ def new_run(spark: SparkSession, job: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet into a path that must not exist yet."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,14 +48,17 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON records written by :func:`write_json` with their schema."""
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header, text kept as stored, into a new path."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV written by :func:`write_csv` with its schema."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
