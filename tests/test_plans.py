@@ -76,3 +76,17 @@ def test_unknown_key_sets_give_the_same_answer_without_broadcast(spark, small_di
     monkeypatch.setattr(keys, "BROADCAST_KEY_LIMIT", -1)   # every key set counts as too big
     assert [tuple(r) for r in recent_sales(t.sales, t.customers).collect()] == latest
     assert sorted(map(tuple, check_foreign_keys(t).collect())) == orphans
+
+
+@pytest.mark.parametrize("share", [0.01, 0.001])
+def test_hot_key_set_is_bounded_and_finds_the_wholesale_buyer(spark, small_dir, share):
+    from millstone.operators.keys import hot_keys
+    from millstone.sources.tables import Tables
+
+    sales = Tables(spark, small_dir).sales
+    hot = {r[0] for r in hot_keys(sales, "customer_id", share).collect()}
+    assert len(hot) <= 1 / share
+    assert 17 in hot
+    total = sales.count()
+    counts = {r[0]: r[1] for r in sales.groupBy("customer_id").count().collect()}
+    assert hot == {k for k, n in counts.items() if k is not None and n > total * share}
