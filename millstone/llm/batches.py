@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_BATCH = 256
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table of ``data_dir``; Python workers get its rows in small batches."""
+def bound_batches(spark: SparkSession) -> None:
+    """Python workers of this session get their rows in small batches from now on."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table of ``data_dir``, for use in bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

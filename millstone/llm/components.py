@@ -1,0 +1,39 @@
+"""Connected components of a graph that only Spark holds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millstone.session import checkpoint_root
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared checkpoint folder, so that lost executors cost nothing."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id that it reaches) of all linked nodes.
+
+    ``edges`` has the columns ``a`` and ``b``.  Union-find in turns: every node hands
+    its larger neighbours to its smallest one, then its smaller ones, until each
+    component is a star.  The number of turns grows with the logarithm of its size.
+    Nodes without an edge to another node are left out.
+    """
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("low"))
+        lower = links.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = settled(lower.unionByName(least.select("a", F.col("low").alias("b"))).distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first()
+        if state == before or not state[0]:
+            break
+        before = state
+    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return roots.unionByName(links.select(F.col("a").alias("id"), F.col("b").alias("component")))
