@@ -22,14 +22,16 @@ def components(edges: DataFrame) -> DataFrame:
     component is a star.  The number of turns grows with the logarithm of its size.
     Nodes without an edge to another node are left out.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        higher = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # Written between the turns, so that no plan holds more than one of them.
+        links = settled(higher.distinct())
         least = links.groupBy("a").agg(F.min("b").alias("low"))
-        lower = links.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lower = links.join(least, "a").select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b"))
         links = settled(lower.unionByName(least.select("a", F.col("low").alias("b"))).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first()
         if state == before or not state[0]:

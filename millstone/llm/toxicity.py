@@ -30,7 +30,7 @@ TOKEN = re.compile(r"\w+|[.!?\n]")
 ENDS = frozenset(".!?\n")
 CHAIN = 64  # words; longer sentences are cut
 SAMPLE = 4_000  # labelled documents that the model is fitted on at most
-SAMPLE_CHARS = 5_000_000  # and their characters together
+SAMPLE_CHARS = 4_000_000  # and their characters together
 TABLE_SIZE = 300_000  # word emissions remembered by one Python worker
 LIKELY = 0.5  # marginal from which a word is reported
 THRESHOLD = 0.3  # score from which a document counts as toxic
@@ -97,7 +97,7 @@ class Tagger:
         """For each text's tokens, the probability of each one to be toxic; 0 for sentence ends."""
         emission = self.emissions([t for text in tokens for t in text])
         is_word = ~np.isnan(emission)
-        forward, backward = passes(emission[is_word], chain_starts(tokens, is_word), self.trans)
+        forward, backward = passes(emission[is_word], chain_starts([len(text) for text in tokens], is_word), self.trans)
         forward *= backward
         found = np.zeros(len(emission))
         found[is_word] = forward / (1 + forward)
@@ -109,53 +109,58 @@ class Tagger:
         return float(1 / (1 + np.exp(-x)))
 
 
-def chain_starts(tokens: list[list[str]], is_word: np.ndarray) -> np.ndarray:
+def chain_starts(lengths: Iterable[int], is_word: np.ndarray) -> np.ndarray:
     """Marks the words that begin a chain: after a sentence end, a text's start or CHAIN words."""
     fresh = np.zeros(len(is_word) + 1, bool)
-    fresh[np.cumsum([0, *map(len, tokens)])] = True
+    fresh[np.cumsum([0, *lengths])] = True
     fresh[1:] |= ~is_word
     begin = np.maximum.accumulate(np.where(fresh[:-1], np.arange(len(is_word)), 0))
     return ((np.arange(len(is_word)) - begin) % CHAIN == 0)[is_word]
 
 
-def label_words(texts: list[tuple[list[str], int]]) -> set[str]:
-    """Features that stand mostly in toxic documents.
+def label_words(texts: list[np.ndarray], labels: np.ndarray, words: list[str]) -> np.ndarray:
+    """Marks the words that stand mostly in toxic documents, or share a beginning or ending with such.
 
     In toxic documents a word counts once for each word before it, so that copies
     of one toxic document don't make all its words look toxic.
     """
     toxic, clean, met = Counter(), Counter(), set()
-    n_toxic = max(1, sum(label for _, label in texts))
-    n_clean = max(1, len(texts) - n_toxic)
-    for tokens, label in texts:
-        words = [t.lower() for t in tokens]
+    n_toxic = max(1, int(labels.sum()))
+    n_clean = max(1, len(labels) - n_toxic)
+    for text, label in zip(texts, labels, strict=True):
+        found = text
         if label:
-            fresh = set(zip(["", *words], words, strict=False)) - met
-            met |= fresh
-            words = [word for _, word in fresh]
-        (toxic if label else clean).update({f for w in set(words) - ENDS for f in features(w)})
-    return {
+            pairs = np.unique(np.append(-1, text[:-1]).astype(np.int64)[: len(text)] * len(words) + text)
+            fresh = [pair for pair in pairs.tolist() if pair not in met]
+            met.update(fresh)
+            found = np.array(fresh, np.int64) % len(words)
+        (toxic if label else clean).update({f for i in np.unique(found).tolist() if words[i] not in ENDS for f in features(words[i])})
+    marked = {
         f
         for f, n in toxic.items()
-        if n >= max(4, 0.015 * n_toxic) and n / n_toxic >= 25 * (clean[f] + 0.5) / n_clean
+        if n >= max(4, 0.02 * n_toxic) and n / n_toxic >= 25 * (clean[f] + 0.5) / n_clean
     }
+    return np.fromiter((not marked.isdisjoint(features(w)) for w in words), bool, len(words))
 
 
 def fit(rows: Iterable[tuple[str | None, int]], epochs: int = 25, rate: float = 0.6) -> Tagger:
     """A tagger from (text, toxic 0 or 1) rows, by gradient ascent on the chains' likelihood."""
-    texts = [(TOKEN.findall(text or ""), int(label == 1)) for text, label in rows]
-    marked = label_words(texts)
-    if not marked:
+    numbers: dict[str, int] = {}
+    texts, labels = [], []
+    for text, label in rows:
+        found = TOKEN.findall((text or "").lower())
+        texts.append(np.fromiter((numbers.setdefault(t, len(numbers)) for t in found), np.int32, len(found)))
+        labels.append(label == 1)
+    vocabulary, labels = list(numbers), np.array(labels, bool)
+    suspect = label_words(texts, labels, vocabulary)
+    if not suspect.any():
         return Tagger()
-    tokens = [t for t, _ in texts]
-    flat = [(w.lower(), label) for text, label in texts for w in text]
-    is_word = np.fromiter((w not in ENDS for w, _ in flat), bool, len(flat))
-    first = chain_starts(tokens, is_word)
-    vocabulary: dict[str, int] = {}
-    word_of = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w, _ in flat if w not in ENDS), np.int64, int(is_word.sum()))
-    suspect = np.fromiter((not marked.isdisjoint(features(w)) for w in vocabulary), bool, len(vocabulary))
-    truth = suspect[word_of] & np.fromiter((y == 1 for w, y in flat if w not in ENDS), bool, len(word_of))
-    del flat
+    lengths = np.array([len(t) for t in texts])
+    flat, text_of = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
+    is_word = ~np.isin(flat, [numbers[end] for end in ENDS if end in numbers])
+    first = chain_starts(lengths, is_word)
+    word_of, text_of = flat[is_word], text_of[is_word]
+    truth = suspect[word_of] & labels[text_of]
     # Weights are kept for what occurs in some toxic document; the rest shares the bias.
     seen_toxic = np.bincount(word_of[truth], minlength=len(vocabulary)) > 0
     names: dict[str, int] = {}
@@ -165,7 +170,6 @@ def fit(rows: Iterable[tuple[str | None, int]], epochs: int = 25, rate: float =
     weights, bias, trans = np.zeros(max(1, len(names))), -4.0, np.zeros((2, 2))
     squares, bias_square, trans_square = np.full(len(weights), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     linked = np.flatnonzero(~first)
-    n = len(word_of)
     for _ in range(epochs):
         emission = (bias + np.bincount(rows_, weights[cols], len(vocabulary)))[word_of]
         factors = np.exp(trans)
@@ -189,11 +193,10 @@ def fit(rows: Iterable[tuple[str | None, int]], epochs: int = 25, rate: float =
     tagger = Tagger({f: float(weights[i]) for f, i in names.items() if abs(weights[i]) > 1e-3}, float(bias), np.exp(trans))
     odds = forward * backward
     marginal = odds / (1 + odds)
-    text_of = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])[is_word]
-    most = np.zeros(len(tokens))
+    most = np.zeros(len(texts))
     np.maximum.at(most, text_of, marginal)
-    total = np.log1p(np.bincount(text_of, marginal, len(tokens)))
-    tagger.scale = logistic(np.stack([np.ones(len(tokens)), most, total]), np.array([y for _, y in texts], float))
+    total = np.log1p(np.bincount(text_of, marginal, len(texts)))
+    tagger.scale = logistic(np.stack([np.ones(len(texts)), most, total]), labels.astype(float))
     return tagger
 
 
