@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from millstone.session import checkpoint_root
 
 
+EDGES_PER_TASK = 200_000
+
+
 def settled(frame: DataFrame) -> DataFrame:
     """``frame`` written to the shared checkpoint folder, so that lost executors cost nothing."""
     checkpoint_root(frame.sparkSession)
@@ -23,16 +26,18 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes without an edge to another node are left out.
     """
     links = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
+    # Few edges go into few files, however many partitions the session shuffles into.
+    slices = links.count() // EDGES_PER_TASK + 1
+    links, before = links.coalesce(slices), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         higher = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # Written between the turns, so that no plan holds more than one of them.
-        links = settled(higher.distinct())
+        links = settled(higher.distinct().coalesce(slices))
         least = links.groupBy("a").agg(F.min("b").alias("low"))
         lower = links.join(least, "a").select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b"))
-        links = settled(lower.unionByName(least.select("a", F.col("low").alias("b"))).distinct())
+        links = settled(lower.unionByName(least.select("a", F.col("low").alias("b"))).distinct().coalesce(slices))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**20)).first()
         if state == before or not state[0]:
             break
