@@ -55,11 +55,9 @@ def parse_customer_forms(t: Tables, forms: DataFrame) -> DataFrame:
          | F.coalesce(F.col("city_province") != F.col("province_id"), F.lit(False))),
         ("town_id", F.col("town_id").isNull() | F.col("town_city").isNull()
          | F.coalesce(F.col("town_city") != F.col("city_id"), F.lit(False))),
-        # A B2C form's business name is discarded, so only its absence for B2B
-        # or its length otherwise can fail.
+        # A B2C form's business name is discarded, but it is checked like any other.
         ("business_name", (F.coalesce(F.col("customer_type") == "B2B", F.lit(False))
-                           & F.col("business_name_in").isNull())
-         | (F.coalesce(F.col("customer_type") != "B2C", F.lit(True)) & too_long["business_name"])),
+                           & F.col("business_name_in").isNull()) | too_long["business_name"]),
         ("whatsapp", too_long["whatsapp"]),
         ("email", too_long["email"]),
     ]

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millstone.operators.export import sales_export_rows
 from millstone.operators.filters import SalesFilter
@@ -14,7 +15,7 @@ from millstone.sources import sinks
 from millstone.sources.ingest import (
     check_sale_references, reference_and_batch_tables, split_checked_sales, table_counts,
 )
-from millstone.sources.tables import Tables
+from millstone.sources.tables import Tables, table_path
 from millstone.streaming import daily_sales
 
 
@@ -64,11 +65,17 @@ def live_daily_sales(spark: SparkSession, data_dir: str, lateness: str = "30 day
     has consumed every available file, then return the current totals.
 
     Progress and state live under a checkpoint kept per source folder, so
-    running again resumes where the last run stopped.
+    running again resumes where the last run stopped.  When a file already
+    consumed has been replaced, the totals are built anew.
     """
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    base = f"{sinks.job_root(spark, 'live_daily_sales')}/source-{key}"
-    stream = daily_sales.read_extract_stream(spark, data_dir, "sale_records.parquet")
+    table = table_path(data_dir, "sale_records")
+    files = daily_sales.source_files(spark, table)
+    base = daily_sales.generation_for(spark, files, f"{sinks.job_root(spark, 'live_daily_sales')}/source-{key}")
+    # A folder of part files is streamed itself, a single file through its parent folder.
+    in_parts = not files.where(F.col("path").endswith("/sale_records.parquet")).limit(1).count()
+    stream = (daily_sales.read_extract_stream(spark, table, "*.parquet") if in_parts
+              else daily_sales.read_extract_stream(spark, data_dir, "sale_records.parquet"))
     query = daily_sales.start_daily_totals(stream, f"{base}/updates", f"{base}/checkpoint", lateness)
     query.awaitTermination()
     return daily_sales.latest_totals(spark, f"{base}/updates")

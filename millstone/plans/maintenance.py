@@ -380,7 +380,7 @@ _CUSTOMER_ERRORS = _errors(
     "CASE WHEN town_id IS NULL OR town_city IS NULL OR COALESCE(town_city <> city_id, FALSE) "
     "THEN 'town_id' END",
     "CASE WHEN (ctype = 'B2B' AND business_name IS NULL) "
-    "OR (COALESCE(ctype <> 'B2C', TRUE) AND length(business_name) > 100) THEN 'business_name' END",
+    "OR length(business_name) > 100 THEN 'business_name' END",
     "CASE WHEN length(whatsapp) > 20 THEN 'whatsapp' END",
     "CASE WHEN length(email) > 100 THEN 'email' END")
 

@@ -40,12 +40,20 @@ def build_session(master: str | None = None, app_name: str = "millstone", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing and Spark runs in local mode, a fresh private
-    folder is created and registered; on a cluster a missing setting is an
-    error, since a machine-local folder would not be visible to executors.
+    Outputs and stream progress stand under the setting's own value, where the
+    next application finds them.  (Spark's lineage cuts go into a folder of their
+    own for each application.)  When the setting is missing and Spark runs in local
+    mode, a fresh private folder is created and registered; on a cluster a missing
+    setting is an error, since a machine-local folder would not be visible to
+    executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
     if current:
         return current
     if not sc.master.startswith("local"):

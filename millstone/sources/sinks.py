@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.session import checkpoint_root
 
-# CSV text is written and read as stored: no trimming of surrounding blanks.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV text is written and read as stored: surrounding blanks and line breaks stay.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
@@ -68,11 +70,17 @@ def commit(spark: SparkSession, run: str) -> None:
     marker.write.mode("errorifexists").text(f"{run}/_COMMITTED")
 
 
-def latest_committed(spark: SparkSession, job: str) -> str | None:
-    """The newest committed run folder of ``job``, or None."""
-    root = job_root(spark, job)
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist.  Other errors go on."""
     try:
-        runs = spark.read.text(f"{root}/run-*/_COMMITTED").agg(F.max("value")).first()[0]
-    except Exception:  # no run committed yet
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return runs
+
+
+def latest_committed(spark: SparkSession, job: str) -> str | None:
+    """The newest committed run folder of ``job``, or None."""
+    runs = if_written(lambda: spark.read.text(f"{job_root(spark, job)}/run-*/_COMMITTED"))
+    return runs.agg(F.max("value")).first()[0] if runs is not None else None

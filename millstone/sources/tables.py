@@ -23,7 +23,7 @@ def load_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        reader = reader.options(header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return reader.load(path)
 
 

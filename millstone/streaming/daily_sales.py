@@ -9,6 +9,8 @@ beyond the allowance and is then dropped with the day's totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millstone.functions.calendar import utc_date
 from millstone.operators.aggregates import REVENUE
 from millstone.schema import SALE_RECORDS
+from millstone.sources.sinks import if_written
 
 
 def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "sale_records*.parquet",
@@ -27,6 +30,32 @@ def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "sale
     return reader.parquet(folder)
 
 
+def source_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, change time and length of the files of a table, without reading them."""
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+
+
+def generation_for(spark: SparkSession, files: DataFrame, root: str) -> str:
+    """The folder under ``root`` that keeps the stream's progress over ``files``.
+
+    It is the newest one whose files are all still there unchanged.  If a consumed
+    file was replaced or removed, its rows can't be taken out of the state any
+    more, so a new folder begins.  The files are noted before the stream starts.
+    """
+    notes = f"{root}/files"
+    schema = "generation string, path string, modificationTime timestamp, length bigint"
+    known = if_written(lambda: spark.read.schema(schema).parquet(notes))
+    current, new = None, files
+    if known is not None:
+        same = ["path", "modificationTime", "length"]
+        changed = known.join(files, same, "left_anti").select("generation").distinct()
+        current = known.join(changed, "generation", "left_anti").agg(F.max("generation")).first()[0]
+        new = files.join(known.where(F.col("generation") == current), same, "left_anti")
+    generation = current or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    new.select(F.lit(generation).alias("generation"), *files.columns).coalesce(1).write.mode("append").parquet(notes)
+    return f"{root}/{generation}"
+
+
 def daily_totals(records: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Running orders and revenue per UTC day and channel (update mode).
 
@@ -60,9 +89,8 @@ def start_daily_totals(records: DataFrame, updates_path: str, checkpoint: str, l
 def latest_totals(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current totals: the most recent update per day and channel."""
     schema = "day date, sales_channel string, orders bigint, revenue decimal(22,2), batch_id bigint"
-    try:
-        updates = spark.read.schema(schema).parquet(updates_path)
-    except Exception:  # the stream has not emitted anything yet
+    updates = if_written(lambda: spark.read.schema(schema).parquet(updates_path))
+    if updates is None:  # the stream has not emitted anything yet
         updates = spark.createDataFrame([], schema)
     latest = updates.groupBy("day", "sales_channel").agg(
         F.max_by(F.struct("orders", "revenue"), "batch_id").alias("v"))

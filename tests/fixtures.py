@@ -1,8 +1,7 @@
-"""A small hand-built copy of the sales model (names and contacts are made up
-for the tests).
+"""A small sales model made up for the tests.
 
-Eight sales to four customers over five products, all by one agent, dated at
-noon UTC on March 1-8 2024, plus a few odd rows added by individual tests.
+Seven sales by one agent, sale n at noon UTC on November n, 2023: a return, a missing
+tax rate, a half-cent amount, and customers without a province or without sales.
 """
 
 from __future__ import annotations
@@ -13,59 +12,58 @@ from decimal import Decimal as D
 
 from millstone.schema import SCHEMAS
 
-T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+T0 = dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
 
 
 def _ts(day: int, hour: int = 0) -> dt.datetime:
-    return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+    return dt.datetime(2023, 11, day, hour, tzinfo=dt.timezone.utc)
 
 
-PROVINCES = [(i, n, T0) for i, n in [(1, "Northvale"), (2, "Sundara"), (3, "Kestrel Plains"), (4, "Marwen")]]
-CITY_PARENTS = [1, 1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 4]
-CITIES = [(i + 1, p, f"City {i + 1}", T0) for i, p in enumerate(CITY_PARENTS)]
-TOWN_PARENTS = [1, 1, 1, 1, 2, 2, 3, 3, 6, 6, 7, 9, 9, 9]
-TOWNS = [(i + 1, c, f"Town {i + 1}", T0) for i, c in enumerate(TOWN_PARENTS)]
+PROVINCES = [(1, "Altmark", T0), (2, "Corva", T0), (3, "Isle of Fenn", T0)]
+CITIES = [(i, i // 10, f"City {i}", T0) for i in (11, 12, 21, 22, 31)]
+TOWNS = [(i, i // 10, f"Town {i}", T0) for i in (111, 121, 122, 211, 221, 311)]
 # The agent's user id differs from the agent id on purpose.
 USERS = [
-    (1, "Admin One", "admin@example.test", "admin", None, "full", None, T0, T0),
-    (2, "Agent Two", "Agent.Two@Example.test", "agent", "0300", "custom",
+    (5, "Office", "office@example.test", "admin", None, "full", None, T0, T0),
+    (9, "Field Agent", "Field.Agent@Example.test", "agent", "0700", "custom",
      '{"sales": {"view": true, "add": "true"}, "reports": {"view": false}}', T0, T0),
 ]
-AGENTS = [(1, 2, "Both", D("2.50"), True, T0, T0)]
+AGENTS = [(3, 9, "Both", D("1.75"), True, T0, T0)]
 PRODUCTS = [
-    (1, "Flour 50", "Bags", "Both", "bag", D("50"), D("5000"), True, None, T0, T0),
-    (2, "Flour 25", "Bags", "Both", "bag", D("25"), D("2500"), True, None, T0, T0),
-    (3, "Flour 100", "Bags", "B2B", "bag", D("100"), D("10000"), True, None, T0, T0),
-    (4, "Flour 20", "Bags", "B2C", "bag", D("20"), D("3500"), True, None, T0, T0),
-    (5, "Loose flour", "Loose", "B2B", "kg", D("1"), D("85"), True, None, T0, T0),
+    (1, "Rye meal", "Packs", "Both", "bag", D("10"), D("12.40"), True, None, T0, T0),
+    (2, "Spelt flour", "Packs", "B2C", "bag", D("5"), D("9.95"), True, None, T0, T0),
+    (3, "Semolina", "Bulk", "B2B", "kg", D("1"), D("1.85"), True, None, T0, T0),
+    (4, "Bran", "Bulk", "Both", "kg", D("1"), D("0.65"), True, None, T0, T0),
+    (6, "Wheat pallet", "Pallets", "B2B", "bag", D("640"), D("410.00"), True, None, T0, T0),
+    (7, "Oat flakes", "Packs", "B2C", "kg", D("1"), D("3.35"), True, None, T0, T0),
 ]
 CUSTOMERS = [
-    (1, "Customer One", "B2B", "One Bakery", "0301", None, None, None, 1, 1, 1, T0, T0),
-    (2, "Customer Two", "B2B", "Two Traders", "0302", None, None, None, 2, 6, 9, T0, T0),
-    (3, "Customer Three", "B2C", None, "0303", None, None, None, 1, 2, 5, T0, T0),
-    (4, "Customer Four", "B2B", "Four Foods", "0304", None, None, None, 1, 3, 7, T0, T0),
+    (1, "Bakery Buyer", "B2B", "Corner Bakery", "0711", None, None, None, 2, 21, 211, T0, T0),
+    (2, "Home Baker", "B2C", None, "0712", None, None, None, 1, 12, 122, T0, T0),
+    (3, "Farm Buyer", "B2B", "Hill Farm", "0713", None, None, None, None, None, None, T0, T0),
+    (5, "Island Cook", "B2C", None, "0715", None, None, None, 3, 31, 311, T0, T0),
+    (8, "Quiet Trader", "B2B", "Quiet Trade", "0718", None, None, None, 1, 11, 111, T0, T0),
 ]
 # (sale, customer, product, quantity, price, subtotal, rate, tax, total, payment, status, channel)
-GOLDEN_SALES = [
-    (1, 1, 1, "10", "5000", "50000", "17", "8500", "58500", "bank_transfer", "paid", "existing_customer"),
-    (2, 2, 3, "5", "10000", "50000", "17", "8500", "58500", "bank_transfer", "paid", "phone"),
-    (3, 3, 2, "2", "2500", "5000", "17", "850", "5850", "cash", "paid", "whatsapp"),
-    (4, 4, 5, "500", "85", "42500", "17", "7225", "49725", "credit", "pending", "referral"),
-    (5, 1, 4, "3", "3500", "10500", "17", "1785", "12285", "cash", "paid", "in_person"),
-    (6, 3, 5, "50", "85", "4250", "17", "722.50", "4972.50", "cash", "paid", "website"),
-    (7, 2, 1, "20", "5000", "100000", "17", "17000", "117000", "cheque", "partial", "phone"),
-    (8, 4, 2, "8", "2500", "20000", "17", "3400", "23400", "bank_transfer", "paid", "existing_customer"),
+SALES = [
+    (1, 2, 2, "3", "9.95", "29.85", "7.5", "2.24", "32.09", "cash", "paid", "website"),
+    (2, 1, 6, "12", "398", "4776", "5", "238.80", "5014.80", "credit", "pending", "referral"),
+    (3, 5, 7, "2.5", "3.35", "8.38", "0", "0", "8.38", "cash", "paid", "phone"),
+    (4, 1, 6, "-2", "398", "-796", "5", "-39.80", "-835.80", "credit", "paid", "referral"),
+    (5, 3, 3, "140", "1.80", "252", None, None, "252", "bank_transfer", "partial", "whatsapp"),
+    (6, 2, 1, "1", "12.40", "12.40", "7.5", "0.93", "13.33", "cash", "pending", "in_person"),
+    (7, 3, 4, "60", "0.65", "39", "5", "1.95", "40.95", "cheque", "paid", "phone"),
 ]
 
 
 def sale_rows(extra: list[tuple] | None = None, copies: tuple[int, ...] = ()) -> list[tuple]:
     """Sale-record rows; ``copies`` lists sale ids delivered a second time."""
     rows = []
-    for s in GOLDEN_SALES + (extra or []):
+    for s in SALES + (extra or []):
         sid, cust, prod, q, p, sub, rate, tax, total, pay, status, channel = s
         created = _ts(sid, 12) if sid <= 31 else _ts(1, 12)
         rows.append((sid, cust, prod, D(q), D(p), D(sub), D(rate) if rate is not None else None,
-                     D(tax) if tax is not None else None, D(total), pay, status, channel, 1, None,
+                     D(tax) if tax is not None else None, D(total), pay, status, channel, 3, None,
                      created, created, created + dt.timedelta(hours=2)))
     for sid in copies:
         rows.append(next(r for r in rows if r[0] == sid))

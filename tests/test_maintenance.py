@@ -84,48 +84,51 @@ def tiny(spark):
 
 
 def test_amend_recomputes_all_amounts(spark, tiny):
-    # Golden sale 3 amended to quantity 4 at rate 17; a later invalid amendment is ignored.
-    base = dict(action="amend", sale_id="3", customer_id="3", product_id="2", price_per_unit="2500",
-                tax_rate="17", payment_type="cash", payment_status="paid", sales_channel="whatsapp",
-                sales_agent_id="1", submitted_at=NOW)
+    # Sale 3 amended to quantity 4 at rate 10; a later invalid amendment is ignored.
+    base = dict(action="amend", sale_id="3", customer_id="5", product_id="7", price_per_unit="3.30",
+                tax_rate="10", payment_type="cash", payment_status="paid", sales_channel="whatsapp",
+                sales_agent_id="3", submitted_at=NOW)
     batch = _batch(spark, "sale_requests", [dict(base, seq=1, quantity="4"), dict(base, seq=2, quantity="0"),
                                             dict(base, seq=3, sale_id="404", quantity="1")])
     change = sales.amend_sales(tiny, batch, NOW)
     row = change.rows.collect()[0]
-    assert (row.id, row.subtotal, row.tax_amount, row.total_price) == (3, D("10000.00"), D("1700.00"), D("11700.00"))
+    assert (row.id, row.subtotal, row.tax_amount, row.total_price) == (3, D("13.20"), D("1.32"), D("14.52"))
     assert {r.seq: r.status for r in change.outcomes.collect()} == {1: "applied", 2: "invalid", 3: "not_found"}
 
 
 def test_customer_rules_and_blocked_delete(spark, tiny):
     ok = dict(action="add", full_name=" New Person ", customer_type="b2b", business_name="Shop", contact="0311",
-              province_id="1", city_id="2", town_id="5", submitted_at=NOW)
+              province_id="1", city_id="12", town_id="122", submitted_at=NOW)
     batch = _batch(spark, "customer_requests", [
         dict(ok, seq=1),
         dict(ok, seq=2, business_name="  "),                  # B2B needs a business name
-        dict(ok, seq=3, city_id="6", town_id="9"),            # city 6 lies in province 2
+        dict(ok, seq=3, city_id="21", town_id="211"),        # city 21 lies in province 2
         dict(ok, seq=4, customer_type="B2C", business_name="ignored"),
+        dict(ok, seq=7, customer_type="B2C", business_name="x" * 101),
+        dict(ok, seq=8, customer_type="B2C", business_name="x" * 100),
         dict(action="delete", seq=5, customer_id="1", submitted_at=NOW),   # has sales
         dict(action="delete", seq=6, customer_id="x", submitted_at=NOW),
     ])
     added = customers.add_customers(tiny, batch, NOW)
     got = {r.seq: (r.status, r.errors, r.id) for r in added.outcomes.collect()}
-    assert got[1] == ("applied", [], 5)
+    assert got[1] == ("applied", [], 9)
     assert got[2][:2] == ("invalid", ["business_name"])
     assert got[3][:2] == ("invalid", ["city_id"])
-    assert got[4] == ("applied", [], 8)
+    assert got[4] == ("applied", [], 12)
+    assert got[7][:2] == ("invalid", ["business_name"]) and got[8][0] == "applied"
     stored = {r.id: r for r in added.rows.collect()}
-    assert stored[5].full_name == "New Person" and stored[5].customer_type == "B2B"
-    assert stored[8].business_name is None
+    assert stored[9].full_name == "New Person" and stored[9].customer_type == "B2B"
+    assert stored[12].business_name is None
     deleted = {r.seq: r.status for r in customers.delete_customers(tiny, batch).outcomes.collect()}
     assert deleted == {5: "blocked", 6: "invalid"}
 
 
 def test_product_replace_without_defaults(spark, tiny):
     batch = _batch(spark, "product_requests", [
-        dict(seq=1, action="update", product_id="2", name="Renamed", price_per_unit="2600", submitted_at=NOW),
+        dict(seq=1, action="update", product_id="2", name="Renamed", price_per_unit="10.25", submitted_at=NOW),
         dict(seq=2, action="update", product_id="999", name="Ghost", price_per_unit="1", submitted_at=NOW),
         dict(seq=3, action="reprice", product_id="3", price_per_unit="0.001", submitted_at=NOW),
-        dict(seq=4, action="reprice", product_id="3", price_per_unit="10500", submitted_at=NOW),
+        dict(seq=4, action="reprice", product_id="3", price_per_unit="1.95", submitted_at=NOW),
         dict(seq=5, action="deactivate", product_id="4", submitted_at=NOW),
     ])
     up = products.update_products(tiny, batch, NOW)
@@ -133,26 +136,26 @@ def test_product_replace_without_defaults(spark, tiny):
     assert (row.id, row.name, row.is_active, row.unit, row.target_customer) == (2, "Renamed", False, None, None)
     assert {r.seq: r.status for r in up.outcomes.collect()} == {1: "applied", 2: "not_found"}
     rep = products.reprice_products(tiny, batch, NOW)
-    assert [(r.id, r.old_price, r.new_price) for r in rep.rows.collect()] == [(3, D("10000.00"), D("10500.00"))]
+    assert [(r.id, r.old_price, r.new_price) for r in rep.rows.collect()] == [(3, D("1.85"), D("1.95"))]
     deact = products.deactivate_products(tiny, batch, NOW).tables["products"]
     assert {r.id: r.is_active for r in deact.collect()}[4] is False
 
 
 def test_agent_patch_onboard_and_assign(spark, tiny):
     batch = _batch(spark, "agent_requests", [
-        dict(seq=1, action="patch", agent_id="1", commission_rate="0", submitted_at=NOW),
-        dict(seq=2, action="patch", agent_id="1", is_active="false", submitted_at=NOW),
-        dict(seq=3, action="patch", agent_id="1", agent_type="nope", submitted_at=NOW),
+        dict(seq=1, action="patch", agent_id="3", commission_rate="0", submitted_at=NOW),
+        dict(seq=2, action="patch", agent_id="3", is_active="false", submitted_at=NOW),
+        dict(seq=3, action="patch", agent_id="3", agent_type="nope", submitted_at=NOW),
         # Made-up onboarding forms: one address twice in different case, one already taken.
         dict(seq=4, action="onboard", name="New Agent", email="New.Agent@Example.test ", phone="0312",
              access_level="Custom", agent_type="b2c", granted=["sales_view", "reports_add"], submitted_at=NOW),
         dict(seq=5, action="onboard", name="Same Agent", email="new.agent@example.test", phone="0313",
              access_level="full", agent_type="B2C", submitted_at=NOW),
-        dict(seq=6, action="onboard", name="Taken", email="agent.two@example.test", phone="0314",
+        dict(seq=6, action="onboard", name="Taken", email="field.agent@example.test", phone="0314",
              access_level="view", agent_type="B2B", submitted_at=NOW),
-        dict(seq=7, action="assign", user_id="1", agent_type="B2B", submitted_at=NOW),
-        dict(seq=8, action="assign", user_id="1", agent_type="B2C", submitted_at=NOW),
-        dict(seq=9, action="assign", user_id="2", agent_type="B2B", submitted_at=NOW),
+        dict(seq=7, action="assign", user_id="5", agent_type="B2B", submitted_at=NOW),
+        dict(seq=8, action="assign", user_id="5", agent_type="B2C", submitted_at=NOW),
+        dict(seq=9, action="assign", user_id="9", agent_type="B2B", submitted_at=NOW),
     ])
     patched = agents.patch_agents(tiny, batch, NOW).rows.collect()[0]
     assert (patched.agent_type, patched.commission_rate, patched.is_active) == ("Both", D("0.00"), False)
@@ -174,8 +177,8 @@ def test_reseed_is_idempotent(spark, data_root):
 
 
 def test_sale_form_problems_name_each_failure(spark, tiny):
-    ok = dict(action="add", customer_id="1", product_id="2", quantity="3", price_per_unit="2500", tax_rate="17",
-              payment_type="cash", payment_status="paid", sales_channel="phone", sales_agent_id="1",
+    ok = dict(action="add", customer_id="1", product_id="2", quantity="3", price_per_unit="9.90", tax_rate="7.5",
+              payment_type="cash", payment_status="paid", sales_channel="phone", sales_agent_id="3",
               submitted_at=NOW)
     # Made-up forms, one per kind of problem.
     batch = _batch(spark, "sale_requests", [

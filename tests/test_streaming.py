@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from millstone.plans import ingest
 from millstone.schema import SALE_RECORDS
 from millstone.sources.tables import Tables
 from millstone.streaming import daily_sales
@@ -55,3 +56,25 @@ def test_stream_equals_batch_across_restart(spark, data_root):
     # are held at the end than sales (or days) were seen.
     held = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
     assert held and max(held) < t.sales.count() // 4
+
+
+def test_job_takes_files_folders_and_replaced_extracts(spark, tiny_dir):
+    sales = Tables(spark, tiny_dir).sale_records
+    for form in ("file", "folder"):
+        data_dir = tempfile.mkdtemp(prefix="live-")
+        target = os.path.join(data_dir, "sale_records.parquet")
+
+        def deliver(rows, form=form, target=target):
+            staged = tempfile.mkdtemp(prefix="staged-")
+            rows.repartition(1 if form == "file" else 3).write.mode("overwrite").parquet(staged)
+            parts = [f for f in os.listdir(staged) if f.endswith(".parquet")]
+            if form == "folder":
+                os.makedirs(target, exist_ok=True)
+            for i, part in enumerate(parts):
+                os.replace(os.path.join(staged, part), target if form == "file" else os.path.join(target, f"part-{i}.parquet"))
+
+        for rows in (sales.where("id % 2 = 0"), sales):
+            deliver(rows)
+            expected = _rows(daily_sales.batch_daily_totals(rows.dropDuplicates(["id"])))
+            assert _rows(ingest.live_daily_sales(spark, data_dir)) == expected
+            assert _rows(ingest.live_daily_sales(spark, data_dir)) == expected  # nothing is counted again
