@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millstone.llm.batches import read_table
 
 STEPS, SAMPLED, REPEATS = 28, 18, 3
-ANCHORS = 5  # at least so many in each item, where it has as many words
+ANCHORS = 12  # at least so many in each item, where it has as many words
 EARLY, LATE = range(10), range(10, STEPS)
 KINDS = 251
 NEAR = 40  # bytes behind an anchor that may hold twice the share of edits
