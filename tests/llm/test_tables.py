@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 
-from millstone.llm import hamming_search, near_duplicates, repeated_text, url_filter
-from millstone.llm.components import components
+import pytest
+
+from millstone.llm import components, hamming_search, near_duplicates, repeated_text, url_filter
 
 DOCS = "doc_id bigint, text string, component string"
 
 
-def test_components_of_a_chain(spark):
+@pytest.mark.parametrize("edges_per_task", [200_000, 9])
+def test_components_of_a_chain(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
-    found = {r.id: r.component for r in components(edges).collect()}
+    found = {r.id: r.component for r in components.components(edges).collect()}
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
