@@ -40,7 +40,10 @@ def pending_payments(sales: DataFrame) -> DataFrame:
 
 
 def channels_count(sales: DataFrame) -> DataFrame:
-    """Exact number of distinct sales channels used, case as stored."""
+    """Exact number of distinct sales channels used, case as stored.
+
+    Repeated deliveries don't change it, so the raw extract serves as well.
+    """
     return sales.agg(F.count_distinct("sales_channel").alias("channels"))
 
 
@@ -79,7 +82,8 @@ def new_customers(customers: DataFrame, as_of: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
-def _latest_with_customer(sales: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+def _latest_with_customer(sales: DataFrame, customers: DataFrame, k: int,
+                          keys_from: DataFrame | None = None) -> DataFrame:
     """Top ``k`` sales by (created_at, id) descending among those whose customer
     exists, with the customer's name.
 
@@ -90,15 +94,21 @@ def _latest_with_customer(sales: DataFrame, customers: DataFrame, k: int) -> Dat
     """
     names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer"))
     valid = with_existing_reference(
-        sales.select("id", "customer_id", "created_at", "total_price", "payment_status"), "customer_id", customers)
+        sales.select("id", "customer_id", "created_at", "total_price", "payment_status"), "customer_id", customers,
+        keys_from)
     top = valid.orderBy(F.desc("created_at"), F.desc("id")).limit(k)
     # ``k`` rows: a fixed bound, so they are broadcast to the customer scan.
     return F.broadcast(top).join(names, "customer_id", "inner")
 
 
-def recent_sales(sales: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` latest sales whose customer exists; ties by higher id."""
-    return (_latest_with_customer(sales, customers, k)
+def recent_sales(sales: DataFrame, customers: DataFrame, k: int = 5,
+                 keys_from: DataFrame | None = None) -> DataFrame:
+    """The ``k`` latest sales whose customer exists; ties by higher id.
+
+    The customer ids in use may come from ``keys_from``, such as the raw extract
+    of collapsed ``sales``.
+    """
+    return (_latest_with_customer(sales, customers, k, keys_from)
             .orderBy(F.desc("created_at"), F.desc("id"))
             .select("id", "customer", "total_price", "payment_status"))
 
@@ -142,7 +152,8 @@ def agent_performance(sales: DataFrame, agents: DataFrame, users: DataFrame) ->
                     F.coalesce("pending", zero()).cast(REVENUE).alias("pending_amount")))
 
 
-def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k: int = 5) -> DataFrame:
+def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k: int = 5,
+                       keys_from: DataFrame | None = None) -> DataFrame:
     """The dashboard as one row, from two passes over sales.
 
     Pass one fans each sale into (kind, key) rows - the grand total, pending,
@@ -151,7 +162,8 @@ def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k
     join, so customers without sales count with 0 and sales of unknown
     customers still count in the totals), which also yields the customer
     count and the new customers of the month.  Pass two is the top-``k``
-    latest sales.  Every array is bounded by a small domain.
+    latest sales, whose customer ids are checked on ``keys_from`` where given
+    (:func:`recent_sales`).  Every array is bounded by a small domain.
     """
     first, last = month_bounds(as_of)
 
@@ -202,7 +214,7 @@ def dashboard_document(sales: DataFrame, customers: DataFrame, as_of: dt.date, k
         collected(kind == "channel", F.col("k_str").alias("channel"), F.col("orders").alias("count"), "revenue")
         .alias("channels"),
         F.coalesce(F.sum(F.when(kind == "ctype", F.col("new"))), F.lit(0)).cast("bigint").alias("new_customers"))
-    top = _latest_with_customer(sales, customers, k)
+    top = _latest_with_customer(sales, customers, k, keys_from)
     latest = top.agg(F.transform(
         F.sort_array(F.collect_list(F.struct((-F.unix_micros("created_at")).alias("o1"), (-F.col("id")).alias("o2"),
                                              "id", "customer", "total_price", "payment_status"))),

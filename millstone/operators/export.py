@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from millstone.functions.calendar import display_date
 from millstone.operators.keys import join_splitting_hot_keys
-from millstone.operators.filters import NO_FILTER, SalesFilter, filter_customer_type, filter_region, scoped_sales
+from millstone.operators.filters import (
+    NO_FILTER,
+    SalesFilter,
+    filter_customer_type,
+    filter_region,
+    scoped_records,
+    scoped_sales,
+)
 from millstone.sources.tables import Tables
 
 # Column headers of the sales export, in order.
@@ -26,7 +33,7 @@ def sales_export_rows(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
     cities = t.cities.select(F.col("id").alias("c_city_id"), F.col("name").alias("city_name"))
     users = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("agent_name"))
     agents = t.sales_agents.select(F.col("id").alias("sales_agent_id"), "user_id").join(users, "user_id", "left")
-    rows = (join_splitting_hot_keys(scoped_sales(t, f), customers, "customer_id")
+    rows = (join_splitting_hot_keys(scoped_sales(t, f), customers, "customer_id", keys_from=scoped_records(t, f))
             .join(products, "product_id", "inner")
             .join(provinces, "c_province_id", "left")
             .join(cities, "c_city_id", "left")

@@ -72,15 +72,19 @@ def filter_region(customers_with_province: DataFrame, region: str | None, column
     return customers_with_province.where(F.lower(F.col(column)) == F.lower(F.lit(region)))
 
 
+def scoped_records(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
+    """Rows of the raw extract matching the sale-level part of ``f``, copies included."""
+    cond = f.sale_predicate()
+    return t.sale_records if cond is None else t.sale_records.where(cond)
+
+
 def scoped_sales(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
     """Sales matching the sale-level part of ``f``, one row per sale id.
 
     Copies of a row are identical, so filtering before collapsing them gives
     the same rows while letting the date range prune Parquet row groups.
     """
-    cond = f.sale_predicate()
-    records = t.sale_records if cond is None else t.sale_records.where(cond)
-    return collapse_deliveries(records).drop("extracted_at")
+    return collapse_deliveries(scoped_records(t, f)).drop("extracted_at")
 
 
 def scoped_customers(t: Tables, f: SalesFilter = NO_FILTER, with_province_name: bool = False) -> DataFrame:

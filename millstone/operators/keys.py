@@ -50,23 +50,13 @@ def unknown_keys(referencing: DataFrame, key: str, parent: DataFrame, parent_key
     return checked_broadcast(missing) if checked else missing
 
 
-def with_known_reference(fact: DataFrame, key: str, parent: DataFrame, flag: str,
-                         keys_from: DataFrame | None = None) -> DataFrame:
-    """Add boolean ``flag``: the row's non-null ``key`` names a parent row.
+def with_existing_reference(fact: DataFrame, key: str, parent: DataFrame,
+                            keys_from: DataFrame | None = None) -> DataFrame:
+    """Rows whose ``key`` names a parent row.
 
     ``keys_from`` may supply the referenced keys more cheaply (for example the
     raw extract instead of its collapsed form: copies share their keys).
     """
-    missing = unknown_keys(keys_from if keys_from is not None else fact, key, parent, checked=True) \
-        .withColumn("_unknown", F.lit(True))
-    return (fact.join(missing, key, "left")
-            .withColumn(flag, F.col(key).isNotNull() & F.col("_unknown").isNull())
-            .drop("_unknown"))
-
-
-def with_existing_reference(fact: DataFrame, key: str, parent: DataFrame,
-                            keys_from: DataFrame | None = None) -> DataFrame:
-    """Rows whose ``key`` names a parent row."""
     missing = unknown_keys(keys_from if keys_from is not None else fact, key, parent, checked=True)
     return fact.where(F.col(key).isNotNull()).join(missing, key, "left_anti")
 
@@ -84,15 +74,17 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> DataFrame:
 
 
 def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                            share: float = 0.01) -> DataFrame:
+                            share: float = 0.01, keys_from: DataFrame | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` that keeps hot keys out of the shuffle.
 
     Rows whose key holds more than ``share`` of ``fact`` are joined against a
     broadcast of just those dimension rows (at most ``1 / share`` of them,
     since ``dim`` has one row per key); all other rows take the ordinary
     join, which is then balanced.  ``how`` is ``inner`` or ``left``.
+    The shares may be counted on ``keys_from`` instead, such as the raw extract
+    of a collapsed ``fact``: the result is the same and ``fact`` runs only once.
     """
-    hot = F.broadcast(checked_broadcast(hot_keys(fact, key, share)))
+    hot = F.broadcast(checked_broadcast(hot_keys(fact if keys_from is None else keys_from, key, share)))
     dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
     hot_rows = fact.join(hot, key, "left_semi").join(dim_hot, key, how)
     cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millstone.functions.parsing import clean
 from millstone.operators.aggregates import REVENUE, is_pending, zero
 from millstone.operators.keys import join_splitting_hot_keys
-from millstone.sources.tables import Tables
+from millstone.sources.tables import Tables, collapse_deliveries
 
 SALE_COLUMNS = [
     "id", "customer_id", "product_id", "quantity", "price_per_unit", "subtotal", "tax_rate", "tax_amount",
@@ -60,11 +60,12 @@ def agent_names(t: Tables) -> DataFrame:
 def sales_ledger(t: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Every sale with an existing customer and product, with customer name and
     type, product name and (optional) agent name, newest first."""
+    records = t.sale_records if sales is None else sales
     sales = t.sales if sales is None else sales
     customers = t.customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer_name"),
                                    "customer_type")
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    out = (join_splitting_hot_keys(sales, customers, "customer_id")
+    out = (join_splitting_hot_keys(sales, customers, "customer_id", keys_from=records)
            .join(products, "product_id", "inner")
            .join(agent_names(t), "sales_agent_id", "left")
            .select(*SALE_COLUMNS, "customer_name", "customer_type", "product_name", "agent_name"))
@@ -82,7 +83,7 @@ def sales_ledger_geo(t: Tables) -> DataFrame:
         .join(users, "user_id", "inner").drop("user_id")
     provinces = t.provinces.select(F.col("id").alias("c_province_id"), F.col("name").alias("province_name"))
     cities = t.cities.select(F.col("id").alias("c_city_id"), F.col("name").alias("city_name"))
-    out = (join_splitting_hot_keys(t.sales, customers, "customer_id")
+    out = (join_splitting_hot_keys(t.sales, customers, "customer_id", keys_from=t.sale_records)
            .join(products, "product_id", "inner")
            .join(agents, "sales_agent_id", "inner")
            .join(provinces, "c_province_id", "left")
@@ -215,7 +216,9 @@ def lookup_sales(t: Tables, ids: DataFrame) -> DataFrame:
                                    "customer_type")
     products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     wanted = ids.select("id").distinct()
-    hits = (join_splitting_hot_keys(t.sales.join(wanted, "id", "left_semi"), customers, "customer_id")
+    # Only the wanted rows of the extract are collapsed.
+    records = t.sale_records.join(wanted, "id", "left_semi")
+    hits = (join_splitting_hot_keys(collapse_deliveries(records), customers, "customer_id", keys_from=records)
             .join(products, "product_id", "inner")
             .join(agent_names(t), "sales_agent_id", "left")
             .select("id", F.lit(True).alias("hit"), "customer_name", "customer_type", "product_name",

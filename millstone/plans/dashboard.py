@@ -35,7 +35,7 @@ def pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channels_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct sales channels in use."""
-    return ops.channels_count(Tables(spark, data_dir).sales)
+    return ops.channels_count(Tables(spark, data_dir).sale_records)
 
 
 def payment_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def new_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 def recent_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` latest sales of existing customers, newest first."""
     t = Tables(spark, data_dir)
-    return ops.recent_sales(t.sales, t.customers, k)
+    return ops.recent_sales(t.sales, t.customers, k, t.sale_records)
 
 
 def period_kpis(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -85,7 +85,7 @@ def dashboard_document(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     """Build the dashboard record, write it as one JSON record and return it
     as read back from the written file."""
     t = Tables(spark, data_dir)
-    doc = ops.dashboard_document(t.sales, t.customers, as_of)
+    doc = ops.dashboard_document(t.sales, t.customers, as_of, keys_from=t.sale_records)
     run = sinks.new_run(spark, "dashboard_document")
     sinks.write_json(doc.coalesce(1), f"{run}/dashboard")
     sinks.commit(spark, run)
