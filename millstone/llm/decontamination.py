@@ -1,21 +1,20 @@
 """Finds benchmark items in documents, also with small edits.
 
-The CGK embedding walks over a text with shared random steps: it writes the
-character under it and then moves on or stays, as the step says for that character.
-Texts at a small edit distance soon walk in step again, so edit distance becomes
-Hamming distance, and a sample of the written characters is a locality-sensitive hash.
-
-Any item-sized window of a document holds several anchor words, picked by their first
-letters.  Hashing a walk from each anchor, REPEATS times with other steps and samples,
-serves all windows around it at once.  A hit names an item and the anchor's offset in
-it.  The window there is then checked by exact edit distance.
+Random edits leave some stretches of an item as they were.  How long a stretch can be
+counted on follows from the item's length, EDITS and RECALL, so each item has its own
+seed length.  Seeds begin at every byte of items and documents alike, whatever the
+script.  Where a seed agrees, the 64 bytes of the item around it are compared with the
+document by edit distance, for many places at once.  What is near there is checked as a
+whole by exact edit distance.  Short items are searched as they are, without edits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +23,22 @@ from pyspark.sql import functions as F
 
 from millstone.llm.batches import read_table
 
-STEPS, SAMPLED, REPEATS = 28, 18, 3
-ANCHORS = 12  # at least so many in each item, where it has as many words
-EARLY, LATE = range(10), range(10, STEPS)
-KINDS = 251
-NEAR = 40  # bytes behind an anchor that may hold twice the share of edits
-SHORTEST = 40  # bytes; shorter items are no evidence and are not searched
 EDITS = 0.2  # share of an item's bytes that may be edited
-ITEM_BYTES = 16_000_000  # of items searched in one pass over the documents
+RECALL = 0.95  # chance at least to find an item with so many edits at random places
+SHORTEST = 40  # bytes; shorter items are searched without edits
+STARTS = (16, 8, 4, 2, 1)  # bytes of a short item that are looked up; the most that it has
+LONGEST = 24  # bytes of a seed
+PART = 64  # bytes of an item compared around a seed
+PART_EDITS = 0.35  # share of them that may be edited, as edits can lie closer there
+SLACK = 12  # bytes compared before and behind the place where the part should stand
+PLACES = 1 << 16  # document bytes, and agreeing seeds, handled at once
+ITEM_BYTES = 4_000_000  # of items in one matcher
 U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
 # A-Z become lower case and white space becomes a space before anything is compared.
 FOLD = bytes(32 if c in b"\t\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+# Letters of scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def edit_match(item: bytes, text: bytes, most: int) -> tuple[int, int] | None:
@@ -60,84 +63,149 @@ def edit_match(item: bytes, text: bytes, most: int) -> tuple[int, int] | None:
     return best
 
 
-def word_kinds(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A number under KINDS from the first three letters of each word."""
-    return (data[starts] * np.int64(31) + data[starts + 1] * np.int64(17) + data[starts + 2] * np.int64(7)) % KINDS
+@cache
+def seed_length(length: int) -> int:
+    """The longest stretch, in steps of two, that an item of so many bytes keeps with a chance of RECALL."""
+    for size in range(LONGEST, 1, -2):
+        whole = (1 - EDITS) ** size
+        none = [1.0] * size + [1 - whole]  # chance that so many bytes hold no such stretch
+        for n in range(size + 1, length + 1):
+            none.append(none[n - 1] - EDITS * whole * none[n - size - 1])
+        if length >= size and none[length] <= 1 - RECALL:
+            return size
+    return 1
+
+
+def within_word(before: bytes, after: bytes) -> bool:
+    """True if a word goes on from the end of ``before`` to the start of ``after``."""
+    pair = before[-4:].decode(errors="ignore")[-1:], after[:4].decode(errors="ignore")[:1]
+    return all(c.isalnum() and not UNSPACED.match(c) for c in pair)
+
+
+def seeds(data: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, in order, the hashes of so many bytes from each place in ``data`` on."""
+    wide, found = data.astype(U64), np.zeros(len(data), U64)
+    done = 0
+    for size in sorted(sizes):
+        for k in range(done, size):
+            found = found[: max(0, len(data) - k)]
+            found += wide[k:]
+            found *= BASE
+        done = size
+        yield size, found
+
+
+@dataclass
+class Seeds:
+    """Hashes of one length, in order, with the item and the offset that each stands for."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    shift: np.uint64 = field(init=False)
+    known: np.ndarray = field(init=False)  # marks the leading bits of the hashes
+
+    def __post_init__(self) -> None:
+        bits = max(20, (4 * len(self.keys)).bit_length())
+        self.shift, self.known = U64(64 - bits), np.zeros(1 << bits, bool)
+        self.known[(self.keys >> self.shift).view(np.int64)] = True
+
+    def hits(self, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(places, items, offsets) where ``found`` agrees with a key, about PLACES at a time."""
+        at = np.flatnonzero(self.known.take((found >> self.shift).view(np.int64)))
+        low = np.searchsorted(self.keys, found[at], side="left")
+        counts = np.searchsorted(self.keys, found[at], side="right") - low
+        at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
+        group = np.cumsum(counts) // PLACES
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(group)) + 1):
+            n = counts[part]
+            own = np.arange(n.sum()) + np.repeat(low[part] - np.cumsum(n) + n, n)
+            yield np.repeat(at[part], n), self.items[own], self.offsets[own]
 
 
 @dataclass
 class Matcher:
-    """Benchmark items with the hashes of their anchors."""
+    """Benchmark items with their seeds."""
 
     items: list[tuple[int, bytes]]
-    seed: int = 7
-    chosen: np.ndarray = field(init=False)  # kinds of words that serve as anchors
-    keys: np.ndarray = field(init=False)
-    places: np.ndarray = field(init=False)  # item and offset of each key
-    begun: np.ndarray = field(init=False)  # hashes of the walks' early steps
+    seeds: dict[int, Seeds] = field(init=False)
+    data: np.ndarray = field(init=False)  # all items' bytes
+    begins: np.ndarray = field(init=False)
+    lengths: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        rng = np.random.default_rng(self.seed)
-        self.moves = rng.integers(0, 2, (REPEATS, STEPS, 256), dtype=np.int64)
-        self.sampled = [set(rng.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(REPEATS)]
-        padded = [np.frombuffer(text + bytes(STEPS), np.uint8) for _, text in self.items]
-        self.chosen = np.ones(KINDS, bool)
-        self.chosen = self.cover([self.inner_anchors(data) for data in padded], padded)
-        anchors = [self.inner_anchors(data) for data in padded]
-        self.begun, keys, places = np.zeros(1 << 20, bool), [np.empty(0, U64)], [np.empty((0, 2), np.int64)]
-        for repeat in range(REPEATS):
-            for n, (data, starts) in enumerate(zip(padded, anchors, strict=True)):
-                at, found = self.walk(data, starts, np.full(len(starts), U64(repeat + 1)), repeat, EARLY)
-                self.begun[found * BASE >> U64(44)] = True
-                keys.append(self.walk(data, at, found, repeat, LATE)[1])
-                places.append(np.stack([np.full(len(starts), n), starts], 1))
-        order = np.argsort(np.concatenate(keys), kind="stable")
-        self.keys, self.places = np.concatenate(keys)[order], np.concatenate(places)[order]
-
-    def cover(self, words: list[np.ndarray], padded: list[np.ndarray]) -> np.ndarray:
-        """Few kinds of words that together give each item ANCHORS anchors, as far as it has them."""
-        counts = np.stack([np.bincount(word_kinds(d, w), minlength=KINDS) for d, w in zip(padded, words, strict=True)] or [np.zeros(KINDS)])
-        chosen, missing = np.zeros(KINDS, bool), np.minimum(ANCHORS, counts.sum(1))
-        while missing.any():
-            gain = np.minimum(counts, missing[:, None]).sum(0) / (1 + counts.sum(0))
-            best = np.where(chosen, -1, gain).argmax()
-            chosen[best] = True
-            missing = np.maximum(0, missing - counts[:, best])
-        return chosen
-
-    def inner_anchors(self, data: np.ndarray) -> np.ndarray:
-        """Anchors of a padded item whose walks stay within it."""
-        found = self.anchors(data)
-        return found[found < len(data) - 2 * STEPS]
-
-    def anchors(self, data: np.ndarray) -> np.ndarray:
-        """Starts of the words that serve as anchors."""
-        starts = np.flatnonzero((data[1:-STEPS] != 32) & (data[: -STEPS - 1] == 32)) + 1
-        if len(data) > STEPS and data[0] != 32:
-            starts = np.concatenate([[0], starts])
-        return starts[self.chosen[word_kinds(data, starts)]]
-
-    def walk(self, data: np.ndarray, at: np.ndarray, found: np.ndarray, repeat: int, steps: range) -> tuple[np.ndarray, np.ndarray]:
-        """Takes walks on by some steps: their places, and hashes of the sampled characters written."""
-        at, found = at.copy(), found.copy()
-        for step in steps:
-            under = data[at]
-            if step in self.sampled[repeat]:
-                found *= BASE
-                found += under
-            at += self.moves[repeat, step][under]
-        return at, found
-
-    def hits(self, data: np.ndarray, starts: np.ndarray, repeat: int) -> Iterator[tuple[int, int, int]]:
-        """(place, item number, offset in it) of the anchors whose hashes agree with an item's."""
-        at, found = self.walk(data, starts, np.full(len(starts), U64(repeat + 1)), repeat, EARLY)
-        alive = self.begun[found * BASE >> U64(44)]  # most walks agree with no item this far
-        starts = starts[alive]
-        _, found = self.walk(data, at[alive], found[alive], repeat, LATE)
-        low, high = (np.searchsorted(self.keys, found, side=side) for side in ("left", "right"))
-        for i in np.flatnonzero(low < high):
-            for n, offset in self.places[low[i] : high[i]].tolist():
-                yield int(starts[i]), n, offset
+        self.items = [(i, text if len(text) >= SHORTEST else text.strip()) for i, text in self.items]
+        self.items = [(i, text) for i, text in self.items if text.strip()]
+        self.lengths = np.array([len(text) for _, text in self.items], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(text for _, text in self.items) + bytes(PART), np.uint8)
+        short = self.lengths < SHORTEST
+        sizes = np.array([next(k for k in STARTS if k <= n) if n < SHORTEST else seed_length(n) for n in self.lengths.tolist()], np.int64)
+        places = np.where(short, 1, self.lengths - sizes + 1)  # of seeds in each item
+        self.seeds = {}
+        for size, found in seeds(self.data, set(sizes.tolist())):
+            own = np.flatnonzero(sizes == size)
+            items = np.repeat(own, places[own])
+            offsets = np.arange(len(items)) - np.repeat(np.cumsum(places[own]) - places[own], places[own])
+            keys = found[self.begins[items] + offsets]
+            order = np.argsort(keys, kind="stable")
+            self.seeds[size] = Seeds(keys[order], items[order].astype(np.int32), offsets[order].astype(np.int32))
+
+    def hits(self, data: np.ndarray, begin: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(places, items, offsets) of all agreeing seeds between two places, some PLACES at a time."""
+        held, count = [], 0
+        for start in range(begin, end, PLACES):
+            for size, hashes in seeds(data[start : start + PLACES + max(self.seeds, default=0) - 1], self.seeds):
+                for places, items, offsets in self.seeds[size].hits(hashes[:PLACES]):
+                    held.append((places + start, items, offsets))
+                    count += len(places)
+                    if count >= PLACES:
+                        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                        held, count = [], 0
+        if count:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+    def near(self, data: np.ndarray, places: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Numbers of the hits around which part of the item is near the text, one for each part and place.
+
+        Myers' bit-vector search, on all hits together.
+        """
+        lengths = self.lengths[items]
+        begin = np.minimum(offsets // (PART // 2) * (PART // 2), np.maximum(0, lengths - PART))
+        parts = self.begins[items] + begin
+        starts = places - offsets + begin - SLACK
+        _, first = np.unique(parts * len(data) + starts, return_index=True)
+        kept, rows = np.unique(parts[first], return_inverse=True)
+        size = np.zeros(len(kept), np.int64)
+        size[rows] = np.minimum(PART, lengths[first])
+        masks = np.zeros((len(kept), 256), U64)
+        for k in range(PART):
+            own = np.flatnonzero(size > k)
+            masks[own, self.data[kept[own] + k]] |= U64(1 << k)
+        masks, rows, at, size = masks.ravel(), rows * 256, starts[first], size[rows]
+        last = (size - 1).astype(U64)
+        up, down = np.full(len(at), ~U64(0)), np.zeros(len(at), U64)
+        score, one = size.astype(U64), U64(1)
+        best = score.copy()
+        for k in range(PART + 2 * SLACK):
+            same = masks.take(rows + data.take(at + k))
+            across = same & up
+            across += up
+            across ^= up
+            across |= same
+            across |= down
+            more, less = ~(across | up), across & up
+            more |= down
+            score += more >> last & one
+            score -= less >> last & one
+            np.minimum(best, score, out=best)
+            more <<= one
+            less <<= one
+            down = more & across
+            more |= across
+            up = ~more
+            up |= less
+        return first[best <= PART_EDITS * size]
 
     def matches(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """For each text (item, start, end, edits) of its items; offsets count UTF-8 bytes.
@@ -145,19 +213,32 @@ class Matcher:
         An item that occurs several times is reported for each place.
         """
         folded = [(text or "").encode().translate(FOLD) for text in texts]
-        begins = np.cumsum([0, *(len(text) + STEPS + 1 for text in folded)])
-        # A space before and zeros behind each text keep words and walks within it.
-        data = np.frombuffer(b"".join(b" " + text + bytes(STEPS) for text in folded), np.uint8)
-        starts = self.anchors(data) if texts else np.empty(0, np.int64)
+        # Zeros around the texts leave room for comparisons at their ends.
+        room = bytes(2 * PART)
+        begins = len(room) + np.cumsum([0, *(len(text) + 1 for text in folded)])
+        data = np.frombuffer(room + b"\0".join(folded) + room, np.uint8)
         hits: list[set[tuple[int, int]]] = [set() for _ in texts]
-        for repeat in range(REPEATS):
-            for place, n, offset in self.hits(data, starts, repeat):
-                k = int(np.searchsorted(begins, place, side="right")) - 1
-                at = place - int(begins[k]) - 1
-                near = self.items[n][1][offset : offset + NEAR]
-                if (n, at - offset) not in hits[k] and edit_match(near, folded[k][at : at + NEAR], int(2 * EDITS * len(near))):
-                    hits[k].add((n, at - offset))
-        return [self.checked(text, sorted(own)) for text, own in zip(folded, hits, strict=True)]
+        found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        for places, items, offsets in self.hits(data, len(room), int(begins[-1])):
+            short = self.lengths[items] < SHORTEST
+            edited = np.flatnonzero(~short)
+            edited = edited[self.near(data, places[edited], items[edited], offsets[edited])]
+            for i in np.concatenate([np.flatnonzero(short), edited]).tolist():
+                k = int(np.searchsorted(begins, places[i], side="right")) - 1
+                n, start = int(items[i]), int(places[i] - offsets[i] - begins[k])
+                if not short[i]:
+                    hits[k].add((n, start))
+                elif self.stands(folded[k], n, start):
+                    found[k].append((self.items[n][0], start, start + len(self.items[n][1]), 0))
+        return [own + self.checked(text, sorted(near)) for text, own, near in zip(folded, found, hits, strict=True)]
+
+    def stands(self, folded: bytes, n: int, start: int) -> bool:
+        """True if an item stands at ``start`` as it is, and not within longer words."""
+        item = self.items[n][1]
+        end = start + len(item)
+        return folded.startswith(item, start) and not (
+            within_word(folded[max(0, start - 4) : start], item) or within_word(item, folded[end : end + 4])
+        )
 
     def checked(self, folded: bytes, hits: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         """What exact edit distances leave of (item number, start) hits."""
@@ -181,8 +262,9 @@ class Matcher:
 def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """``docs`` with ``leaks``, an array of (item, start, end, edits); empty if there are none.
 
-    Items go to the executors in blocks of at most ITEM_BYTES, one pass for each.  Null,
-    empty and very short items are not searched; null and empty texts hold none.
+    Items go to the executors in matchers of about ITEM_BYTES.  Items under SHORTEST bytes
+    count where they stand unedited and as whole words.  Null and blank items are not
+    searched; null and empty texts hold none.
     """
     known = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(item).alias("item")).where(
         F.col("id").isNotNull() & (F.octet_length("item") >= SHORTEST)

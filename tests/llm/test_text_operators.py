@@ -63,6 +63,24 @@ def test_edited_items_are_found_and_others_not():
     assert decontamination.Matcher([]).matches(["some text"]) == [[]]
 
 
+def test_items_are_found_with_as_many_edits_as_allowed():
+    # Items and edits are made up for the test.
+    rng = random.Random(14)
+    letters = "etaoinshrdlu"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(400)]
+    items = [(i, " ".join(rng.sample(words, 40))[: rng.randint(80, 100)].encode()) for i in range(200)]
+    matcher = decontamination.Matcher(items)
+    texts = []
+    for _, item in items:
+        edited = list(item.decode())
+        for _ in range(int(decontamination.EDITS * len(item))):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randint(0, 1)] = rng.choice(["", rng.choice(letters)])
+        texts.append("Before it. " + "".join(edited) + " after")
+    found = [any(m[0] == i for m in own) for (i, _), own in zip(items, matcher.matches(texts), strict=True)]
+    assert np.mean(found) >= decontamination.RECALL
+
+
 def test_main_text_leaves_clutter_out():
     page = (
         "<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>menu</a></nav><article><h1>Head</h1>"
