@@ -267,7 +267,7 @@ def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     searched; null and empty texts hold none.
     """
     known = items.select(F.col(item_id).cast("bigint").alias("id"), F.col(item).alias("item")).where(
-        F.col("id").isNotNull() & (F.octet_length("item") >= SHORTEST)
+        F.col("id").isNotNull() & F.col("item").isNotNull()
     )
     blocks = max(1, math.ceil((known.agg(F.sum(F.octet_length("item"))).first()[0] or 0) / ITEM_BYTES))
     leaks = []

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from millstone.llm import components, hamming_search, near_duplicates, repeated_text, url_filter
+from millstone.llm import components, decontamination, hamming_search, near_duplicates, repeated_text, url_filter
 
 DOCS = "doc_id bigint, text string, component string"
 
@@ -30,6 +30,14 @@ def test_copies_share_a_component(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_items_count_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who won"), (3, " "), (4, None), (5, "法国首都")], "item_id bigint, text string")
+    texts = ["Quiz: what is the\nCapital of France? Paris", "who wondered", "So who won?", "请问法国首都在哪里", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(leak) for leak in r.leaks] for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {0: [(1, 6, 36, 0)], 1: [], 2: [(2, 3, 10, 0)], 3: [(5, 6, 18, 0)], 4: [], 5: []}
+
+
 def test_repeated_passages_are_cut(spark):
     rng = random.Random(8)
     passage, one, two = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (450, 300, 500))
