@@ -81,6 +81,13 @@ def test_items_are_found_with_as_many_edits_as_allowed():
     assert np.mean(found) >= decontamination.RECALL
 
 
+def test_items_without_spaces_are_found_within_a_line():
+    item = "水在标准大气压下的沸点是多少摄氏度请选择正确的答案"
+    matcher = decontamination.Matcher([(1, item.encode())])
+    begin, size = len("他问道".encode()), len(item.encode())
+    assert matcher.matches(["他问道" + item + "然后离开了"]) == [[(1, begin, begin + size, 0)]]
+
+
 def test_main_text_leaves_clutter_out():
     page = (
         "<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>menu</a></nav><article><h1>Head</h1>"
