@@ -239,27 +239,30 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, chars: int = SAMPLE_CHARS) -> Tagger:
     """A tagger fitted on at most ``sample`` labelled documents outside the held-out quarter.
 
-    The sample is the same for the same rows: ids in the order of their hash.  Half
-    of it goes to toxic documents, if there are as many.
+    The sample is the same for the same rows: ids in the order of their hash.  Toxic
+    documents get up to a quarter of it and of the ``chars`` characters that it may have
+    together, the others what is left.  A document too long for what is left is passed over.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out())
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    by_hash = (F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.where("toxic = 1").orderBy(*by_hash).limit(sample // 4)
-        .unionByName(known.where("toxic = 0").orderBy(*by_hash).limit(sample - sample // 4))
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    rows, chars = [], 0
-    for row in texts.select("text", "toxic").toLocalIterator():
-        chars += len(row.text or "")
-        if chars > SAMPLE_CHARS:
-            break
-        rows.append((row.text, row.toxic))
-    return fit(rows)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    size = F.coalesce(F.char_length("text"), F.lit(0)).alias("size")
+    sized = texts.select("doc_id", F.struct("digest", size).alias("own")).join(known, "doc_id")
+    chosen, left = [], chars
+    for toxic, count, budget in ((1, sample // 4, chars // 4), (0, sample - sample // 4, chars)):
+        budget = min(budget, left)
+        own = sized.where(F.col("toxic") == toxic).groupBy("doc_id").agg(F.min("own").alias("own")).where(F.col("own.size") <= budget)
+        for row in own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count).collect():
+            if row.own.size <= budget:
+                budget, left = budget - row.own.size, left - row.own.size
+                chosen.append((row.doc_id, row.own.digest, toxic))
+    schema = texts.select("doc_id", "digest", F.lit(0).alias("toxic")).schema
+    picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
+    rows = texts.join(picked, ["doc_id", "digest"]).dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").collect()
+    return fit((row.text, row.toxic) for row in sorted(rows, key=lambda row: row.doc_id))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from millstone.llm import components, decontamination, hamming_search, near_duplicates, repeated_text, url_filter
+from millstone.llm import components, decontamination, hamming_search, near_duplicates, repeated_text, toxicity, url_filter
 
 DOCS = "doc_id bigint, text string, component string"
 
@@ -38,6 +38,15 @@ def test_short_items_count_as_whole_words(spark):
     assert found == {0: [(1, 6, 36, 0)], 1: [], 2: [(2, 3, 10, 0)], 3: [(5, 6, 18, 0)], 4: [], 5: []}
 
 
+def test_long_documents_leave_room_for_other_labelled_ones(spark, monkeypatch):
+    texts = {i: f"text {i}" for i in range(60)} | {i: "long " * 900_000 for i in (7, 20)}
+    docs = spark.createDataFrame([*texts.items(), (1, "text 1")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, toxic int")
+    kept = labels.where(~toxicity.held_out() & ~labels.doc_id.isin(7, 20)).collect()
+    monkeypatch.setattr(toxicity, "fit", list)
+    assert sorted(toxicity.fit_on_labels(docs, labels)) == sorted((texts[r.doc_id], r.toxic) for r in kept)
+
+
 def test_repeated_passages_are_cut(spark):
     rng = random.Random(8)
     passage, one, two = ("".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (450, 300, 500))
