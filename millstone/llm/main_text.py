@@ -3,8 +3,10 @@
 Each block of text passes points for its length and its commas to the elements
 around it.  An element's points are discounted by the share of its text that
 stands in links.  The best container is kept, widened to the article element
-around it, and so are its siblings that read like text.  Menus, forms, notices,
-adverts and reader comments are cut out wherever they stand.
+around it, and so are its siblings that aren't mostly links.  Menus, forms, notices,
+adverts and reader comments are cut out wherever they stand.  Where only names in a
+class, id or role speak for clutter, an element stays if it holds the article or most
+of the text.
 """
 
 from __future__ import annotations
@@ -43,22 +45,28 @@ CLUTTER = frozenset(
     "consent gdpr popup modal overlay newsletter subscribe signup login share sharing social related recommended widget "
     "toolbar pagination pager search skip complementary contentinfo alert".split()
 )
+# Words that say nothing about what such an element holds.
+PLAIN = frozenset(
+    "area bar block body bottom box button buttons container content entry form header inner item items js left link links list "
+    "main outer page panel post posts right row section site slot text thread title top unit wrap wrapper".split()
+)
 CLOSED_BY = {  # an opening tag ends these elements if they are still open
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
 SCOPES = frozenset("ul ol dl table article section div body blockquote main".split())
 ARTICLES = frozenset(("article", "main"))
+WHOLE = frozenset(("html", "body", "article", "main"))  # never clutter themselves
 LISTS = frozenset(("ul", "ol", "dl", "table", "div", "section"))
 LINKED = 0.5  # share of linked text from which a list is a menu
-SIBLING = 0.2  # share of the best container's points that keeps a sibling
+PROSE = 80  # characters of a block that reads like text
 
 
 class Element:
-    __slots__ = ("chars", "cut", "linked", "parent", "points", "tag")
+    __slots__ = ("chars", "cut", "linked", "named", "parent", "points", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, cut: bool):
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: Element | None, cut: bool, named: str = ""):
+        self.tag, self.parent, self.cut, self.named = tag, parent, cut, named
         self.points, self.chars, self.linked = 0.0, 0, 0
 
     def link_share(self) -> float:
@@ -71,25 +79,30 @@ class Element:
             node = node.parent
 
 
-def is_clutter(tag: str, attributes: str, in_article: bool) -> bool:
+def is_clutter(tag: str, attributes: list[tuple[str, str]], in_article: bool) -> bool:
     """True if an element of this kind is never part of an article's text."""
     if tag in SKIPPED or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id", "role") and not CLUTTER.isdisjoint(WORD.findall(value)):
-            return True
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-    return False
+    return tag not in WHOLE and any(
+        name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", ""))
+        for name, value in attributes
+    )
+
 
+def clutter_name(tag: str, attributes: list[tuple[str, str]]) -> str:
+    """"sure" if a class, id or role names clutter and nothing else, "maybe" if it has other words too."""
+    found = ""
+    for name, value in attributes if tag not in WHOLE else ():
+        for words in map(WORD.findall, value.split() if name in ("class", "id", "role") else ()):
+            if not CLUTTER.isdisjoint(words):
+                if all(word in CLUTTER or word in PLAIN for word in words):
+                    return "sure"
+                found = "maybe"
+    return found
 
-def blocks_of(page: str) -> list[tuple[str, Element]]:
-    """The page's blocks of text outside clutter, each with its element."""
+
+def blocks_of(page: str) -> list[tuple[str, Element, int]]:
+    """The page's blocks of text, each with its element and the characters that stand in links."""
     root = Element("html", None, False)
     here, blocks, parts, linked = root, [], [], 0
 
@@ -101,10 +114,7 @@ def blocks_of(page: str) -> list[tuple[str, Element]]:
             own = here
             while own.tag in INLINE and own.parent:
                 own = own.parent
-            blocks.append((text, own))
-            for node in own.above():
-                node.chars += len(text)
-                node.linked += min(linked, len(text))
+            blocks.append((text, own, min(linked, len(text))))
         linked = 0
 
     def take(text: str) -> None:
@@ -145,15 +155,55 @@ def blocks_of(page: str) -> list[tuple[str, Element]]:
                 elif node.tag in SCOPES:
                     break
             in_article = any(node.tag in ARTICLES for node in here.above())
-            here = Element(tag, here, here.cut or is_clutter(tag, token[4] or "", in_article))
+            attributes = [(name.lower(), "".join(values).lower()) for name, *values in ATTRIBUTE.findall(token[4] or "")]
+            here = Element(tag, here, here.cut or is_clutter(tag, attributes, in_article), clutter_name(tag, attributes))
     take(page[at:])
     end_block()
     return blocks
 
 
+def count(blocks: list[tuple[str, Element, int]]) -> dict[int, Element]:
+    """All elements around the blocks, with their characters counted anew."""
+    nodes = {id(node): node for _, own, _ in blocks for node in own.above()}
+    for node in nodes.values():
+        node.chars = node.linked = 0
+    for text, own, linked in blocks:
+        for node in own.above():
+            node.chars += len(text)
+            node.linked += linked
+    return nodes
+
+
+def without_clutter(blocks: list[tuple[str, Element, int]]) -> list[tuple[str, Element, int]]:
+    """The blocks outside elements whose names speak for clutter and whose text doesn't speak against it."""
+    nodes = count(blocks)
+    if not any(node.named for node in nodes.values()):
+        return blocks
+
+    def unlinked(node: Element) -> int:
+        return node.chars - node.linked
+
+    # The article is the longest one; without any, all of the page stands for it.
+    whole = [node for node in nodes.values() if node.parent is None]
+    article = max([n for n in nodes.values() if n.tag == "article"] or [n for n in nodes.values() if n.tag == "main"] or whole, key=unlinked)
+    around = {id(node) for node in article.above()}
+    prose = {id(node) for text, own, linked in blocks if len(text) >= PROSE and linked < LINKED * len(text) for node in own.above()}
+
+    def stays(node: Element) -> bool:
+        if not node.named or id(node) in around:
+            return True
+        within = any(above is article for above in node.above())
+        return within and (2 * unlinked(node) > unlinked(article) or (node.named == "maybe" and id(node) in prose))
+
+    left = {key for key, node in nodes.items() if not stays(node)}
+    return [block for block in blocks if not any(id(node) in left for node in block[1].above())]
+
+
 def extract(page: str | None) -> str:
     """The main text, one line for each block; empty if the page has none."""
-    blocks = [(text, own) for text, own in blocks_of(page or "") if not any(
+    found = without_clutter(blocks_of(page or ""))
+    count(found)
+    blocks = [(text, own) for text, own, _ in found if not any(
         node.tag in LISTS and node.link_share() > LINKED for node in own.above())]
     for text, own in blocks:
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
@@ -174,7 +224,7 @@ def extract(page: str | None) -> str:
             for key, node in nodes.items()
             if node.parent is best.parent
             and node.parent is not None
-            and (worth[key] >= SIBLING * worth[id(best)] or (node.tag in ("p", "h1", "h2") and node.link_share() < LINKED))
+            and node.link_share() < LINKED
         }
     return "\n".join(text for text, own in blocks if any(id(node) in kept for node in own.above()))
 

@@ -98,6 +98,14 @@ def test_main_text_leaves_clutter_out():
     assert [main_text.extract(x) for x in (None, "", "<", "<!-- open", "plain")] == ["", "", "<", "", "plain"]
 
 
+def test_main_text_keeps_articles_in_elements_with_clutter_names():
+    text = "The first part of this text is long enough, with a comma or two, to read like the main text of a page."
+    article = f"<article><p>{text}</p><section id='share-prices'><p>{text}</p></section><div class='share-buttons'>Send it</div></article>"
+    assert main_text.extract(f"<div class='layout no-sidebar'>{article}</div><div id='comments'><p>{text}</p></div>") == f"{text}\n{text}"
+    sections = f"<section><p>{text}</p><p>{text}</p><p>{text}</p></section><section><div>The end.</div></section>"
+    assert main_text.extract(f"<div class='banner-page'>{sections}</div><div class=sidebar>More</div>") == "\n".join([text] * 3 + ["The end."])
+
+
 def test_forest_tells_invented_secrets_from_ids():
     forest = secrets.fit(secrets.starter_findings(1500))
     others = secrets.starter_findings(400, seed=77)
