@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it, or a quoted value
-behind ``=`` or ``:``.  The forest judges it by its length, its character transitions,
+A candidate is a long run of key characters with a digit in it, a quoted value behind
+``=`` or ``:``, or any value there if a word like "password" names it.  The forest judges it by its length, its character transitions,
 how much of it dictionary words cover, whether it stands in a path, and the words
 around it.  It is trained on labelled findings: (text, start, end, is a secret) rows.
 """
@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 from millstone.llm.batches import read_table
 
-RUN = re.compile(r"[A-Za-z0-9+/_=.~@-]{12,}+")
+RUN = re.compile(r"[A-Za-z0-9+/_.~@-]{12,}+(?:={1,2}+(?![A-Za-z0-9+/_.~@\"'-]))?")
 QUOTED = re.compile(r"[=:]\s{0,3}+[\"']([^\"'\s]{8,200}+)[\"']")
+# A value in quotes, or up to white space or the next name=value pair.
+VALUE = re.compile(r"(?:=|:(?!//))[=>]?[ \t]{0,3}+(?:([\"'`])([^\n]{1,1000}?)\1|((?:(?![&,;][\w.-]{1,40}+=)[^\s\"'`])++))")
 DIGIT = re.compile(r"[0-9]")
-LETTERS = re.compile(r"[a-z]+")
+WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")  # also those of dbPassword
 KEY_WORDS = frozenset("access api apikey auth bearer client credential key passphrase passwd password private pwd secret token".split())
+PASSWORDS = frozenset("passphrase passwd password pwd secret".split())  # name values that people choose
 OTHER_WORDS = frozenset("card checksum commit digest example file hash id md5 phone placeholder revision sha sha1 sha256 uuid version".split())
 # Common parts of names, hosts and placeholders.
 DICTIONARY = sorted(
@@ -39,6 +42,13 @@ DICTIONARY = sorted(
     key=len, reverse=True,
 )
 COVER = re.compile("|".join(DICTIONARY))
+# What stands behind a key word where no secret is given.
+BLANKS = sorted(
+    "bool changeme default disabled empty enabled enter expired false forgotten hidden invalid missing never new none null optional "
+    "redacted required reset string true undefined unknown unset xxxx xxxxxxxx".split()
+)
+BLANK = re.compile(rf"\W*(?:{'|'.join(BLANKS + DICTIONARY)})\b", re.I)
+CODE = re.compile(r"[$%]?[{<(\[]|\$\w|[\w.]+[(\[]")  # a variable, a call or a gap to fill in
 REPLACEMENT = "[SECRET]"
 LIKELY = 0.5
 
@@ -49,6 +59,10 @@ def candidates(text: str) -> list[tuple[int, int]]:
     """Spans that could be secrets, in order and without overlap."""
     found = [(m.start(), m.start() + len(m[0].rstrip("."))) for m in RUN.finditer(text) if DIGIT.search(m[0])]
     found += [m.span(1) for m in QUOTED.finditer(text)]
+    for m in VALUE.finditer(text):
+        start, end = m.span(2 if m[1] else 3)
+        if not KEY_WORDS.isdisjoint(words_before(text, start)):
+            found.append((start, end if m[1] else start + (len(m[3].rstrip(".,;")) or len(m[3]))))
     kept: list[tuple[int, int]] = []
     for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
         if not kept or start >= kept[-1][1]:
@@ -56,6 +70,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return kept
 
 
+def words_before(text: str, start: int) -> list[str]:
+    """The last three words before a place, in lower case."""
+    return [word.lower() for word in WORDS.findall(text[max(0, start - 40) : start])[-3:]]
+
+
 def kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
@@ -66,7 +85,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
     n = len(value)
     kinds = [kind(c) for c in value]
     counts = Counter(value)
-    near = LETTERS.findall(before.lower())[-3:]
+    near = words_before(text, start)
     return [
         n,
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
@@ -81,6 +100,9 @@ def describe(text: str, start: int, end: int) -> list[float]:
         float(not OTHER_WORDS.isdisjoint(near)),
         float(before.rstrip("\"' ")[-1:] in ("=", ":")),
         float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
+        float(not PASSWORDS.isdisjoint(near)),
+        float(bool(BLANK.match(value))),
+        float(bool(CODE.match(value))),
     ]
 
 
@@ -134,12 +156,12 @@ def fit(findings: Iterable[Finding], trees: int = 40, depth: int = 8, seed: int
 def starter_findings(count: int = 3000, seed: int = 5) -> list[Finding]:
     """Invented labelled findings for a first model, until reviewed ones exist.
 
-    Half are values of common credential formats behind the names they usually have.
-    The others are what scanners report by mistake: ids, checksums, numbers,
-    addresses, paths and placeholders.
+    Half are values of common credential formats behind the names they usually have, and
+    passwords that people choose.  The others are what scanners report by mistake: ids,
+    checksums, numbers, addresses, paths, placeholders, and words and code behind such names.
     """
     rng = random.Random(seed)
-    return [example(rng, i % 2 == 0) for i in range(count)]
+    return [(chosen_value if i % 6 > 3 else example)(rng, i % 2 == 0) for i in range(count)]
 
 
 def example(rng: random.Random, secret: bool) -> Finding:
@@ -172,6 +194,31 @@ def example(rng: random.Random, secret: bool) -> Finding:
     return lead + value + after + some(small, 2, 8), len(lead), len(lead) + len(value), secret
 
 
+def chosen_value(rng: random.Random, secret: bool) -> Finding:
+    """One invented finding behind a key word: a password, or what stands there instead of one."""
+
+    def some(letters: str, low: int, high: int) -> str:
+        return "".join(rng.choice(letters) for _ in range(rng.randint(low, high)))
+
+    small, word = "abcdefghijklmnopqrstuvwxyz", rng.choice(DICTIONARY)
+    name = rng.choice(sorted(PASSWORDS if secret else KEY_WORDS))
+    name = rng.choice([name, name.upper(), f"{word}_{name}", f"{word}_{name}".upper(), word + name.capitalize()])
+    quoted = rng.random() < 0.5
+    if secret:
+        value = rng.choice([
+            some(small, 8, 24), some(small, 4, 9) + some("!#%&*?", 1, 2) + some("0123456789", 1, 4), some(small, 4, 9).capitalize() + some("0123456789", 1, 4),
+            (" " if quoted else "-").join(some(small, 3, 8) for _ in range(rng.randint(3, 5))),
+        ])
+    else:
+        value = rng.choice([
+            rng.choice(BLANKS), word, f"${{{name.upper()}}}", f"<{word}>", f"get_{word}()", f"{word}.{some(small, 3, 8)}[{some('0123456789', 1, 2)}]", f"your_{word}", f"{word}_{some(small, 3, 8)}",
+        ])
+        value = rng.choice([value, value, value.capitalize()])
+    before, after = rng.choice([(f'{name} = "', '"'), (f"{name}: '", "'"), (f'"{name}": "', '"')] if quoted else [(f"{name}=", " "), (f"{name}: ", " "), (f"{name} = ", "\n")])
+    lead = f"{some(small, 2, 8)} {some(small, 2, 8)} {before}"
+    return lead + value + after + some(small, 2, 8), len(lead), len(lead) + len(value), secret
+
+
 def scan(text: Column, forest: Forest) -> Column:
     """An array of (start, end, score) of the secrets; empty for null and empty texts."""
 

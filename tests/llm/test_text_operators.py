@@ -113,6 +113,23 @@ def test_forest_tells_invented_secrets_from_ids():
     assert right >= 390
 
 
+def test_values_behind_key_words_are_judged_by_themselves():
+    # All credentials here are made up for the test.
+    forest = secrets.fit(secrets.starter_findings())
+
+    def found(text):
+        return [text[s:e] for s, e in secrets.candidates(text) if forest.probability(secrets.describe(text, s, e)) >= secrets.LIKELY]
+
+    for name, value in [
+        ("DB_PASSWORD=", "correcthorsebattery"), ("password: ", "hunter!2"), ("dbPassword=", "tr0ub4dor&3"),
+        ("AWS_SECRET_ACCESS_KEY=", "wJalrXUtnFEMIK7MDENGbPxRfiCYzzKEY1"), ("API_TOKEN=", "abcd1234efgh5678ijkl"),
+    ]:
+        assert found(f"export {name}{value} and more") == [value]
+    assert found('passphrase = "correct horse battery staple"') == ["correct horse battery staple"]
+    for text in ("Password: required", "token = None", "password=${DB_PASSWORD}", "api_key = get_key()", "commit=3f2a9c81d4e5b6a79f8012c3d4e5f6a7b8c9d0e1"):
+        assert found(text) == []
+
+
 def test_tagger_finds_made_up_insults_on_unseen_texts():
     rng = random.Random(5)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 7))) for _ in range(500)]
