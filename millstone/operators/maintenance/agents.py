@@ -13,7 +13,8 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_f
 from millstone.functions.permissions import permission_json
 from millstone.operators.listings import normalized_email
 from millstone.operators.maintenance.common import (
-    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, is_valid, keep, new_ids, outcome, replace_rows, ts,
+    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, first_applied_delete, is_valid, keep, named_status,
+    new_ids, outcome, replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -116,8 +117,8 @@ def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=No
     first = (forms.where(is_valid() & ~F.col("taken")).groupBy("email_key").agg(F.min("seq").alias("first_seq")))
     forms = forms.join(first, "email_key", "left")
     wins = is_valid() & (F.col("seq") == F.col("first_seq"))
-    forms = forms.withColumn("user_id", F.when(wins, new_ids(t.users))) \
-        .withColumn("agent_id", F.when(wins, new_ids(t.sales_agents))) \
+    forms = forms.withColumn("user_id", F.when(wins, new_ids(t.highest.get("users", t.users)))) \
+        .withColumn("agent_id", F.when(wins, new_ids(t.highest.get("sales_agents", t.sales_agents)))) \
         .withColumn("permissions", F.when(F.col("access_level") == "custom",
                                           permission_json(F.coalesce("granted", F.array().cast("array<string>")))))
     forms = keep(forms, materialize)
@@ -137,3 +138,78 @@ def onboard_agents(t: Tables, batch: DataFrame, now: dt.datetime, materialize=No
         "sales_agents": t.sales_agents.select(*AGENT_COLUMNS).unionByName(new_agents),
     }
     return Change(tables, outcomes, outcomes, {"new_users": new_users, "new_agents": new_agents})
+
+
+def _free_from(t: Tables, forms: DataFrame) -> DataFrame:
+    """user_id and the seq from which the user has no agent row, for users whose agents the batch deletes."""
+    gone = forms.where(F.col("action") == "delete").select(
+        F.col("agent_id").alias("id"), F.when(F.col("seq") == F.col("delete_seq"), F.col("seq")).alias("deleted_at"))
+    gone = gone.where("deleted_at is not null")
+    held = t.sales_agents.select("id", "user_id").join(gone, "id", "left").groupBy("user_id")
+    return held.agg(F.when(F.count("*") == F.count("deleted_at"), F.max("deleted_at")).alias("free_from")).withColumn(
+        "has_agent", F.lit(True))
+
+
+def apply_agent_requests(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
+    """Apply a mixed batch (assign, patch, delete, onboard) in seq order.
+
+    Each request is judged like the single-action jobs do, on the agents and users that
+    lower seqs left: a user whose agent was deleted can be assigned again.  The changed
+    agents carry ``present``; new users are in ``extra``.
+    """
+    typed = batch.select(
+        "seq", "action", parse_id("agent_id").alias("agent_id"), parse_id("user_id").alias("user_id"),
+        parse_enum("agent_type", schema.AGENT_TYPES).alias("agent_type"), supplied("agent_type").alias("s_type"),
+        parse_number("commission_rate", "decimal(5,2)").alias("commission_rate"),
+        supplied("commission_rate").alias("s_rate"),
+        parse_flag("is_active").alias("is_active"), supplied("is_active").alias("s_active"))
+    typed = exists_in(typed, "user_id", t.known("users"), "user_known")
+    typed = exists_in(typed, "agent_id", t.known("sales_agents"), "known")
+    typed = exists_in(typed, "agent_id", t.sale_records, "blocked", table_key="sales_agent_id")
+    rules = {
+        "assign": [("user_id", F.col("user_id").isNull() | ~F.col("user_known")),
+                   ("agent_type", F.col("agent_type").isNull())],
+        "patch": [("agent_id", F.col("agent_id").isNull()),
+                  ("agent_type", F.col("s_type") & F.col("agent_type").isNull()),
+                  ("commission_rate", F.col("s_rate") & F.col("commission_rate").isNull()),
+                  ("is_active", F.col("s_active") & F.col("is_active").isNull())],
+        "delete": [("agent_id", F.col("agent_id").isNull())],
+    }
+    errors = F.array(F.lit("action"))
+    for action, checks in rules.items():
+        errors = F.when(F.col("action") == action, errors_array(checks)).otherwise(errors)
+    # Onboarding creates users and their agents, which no request of the batch names.
+    forms = typed.where(F.col("action") != "onboard").withColumn("errors", errors)
+    forms = keep(first_applied_delete(forms, "agent_id"), materialize)
+
+    assigns = F.col("action") == "assign"
+    forms = forms.join(_free_from(t, forms), "user_id", "left")
+    free = F.col("has_agent").isNull() | F.coalesce(F.col("seq") > F.col("free_from"), F.lit(False))
+    first = forms.where(assigns & is_valid() & free).groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+    forms = forms.join(first, "user_id", "left")
+    wins = F.when(F.col("seq") == F.col("first_seq"), F.lit(APPLIED)).otherwise(F.lit(CONFLICT))
+    status = F.when(assigns & is_valid(), wins).otherwise(named_status(~F.col("known")))
+    new_id = new_ids(t.highest.get("sales_agents", t.sales_agents))
+    forms = forms.withColumn("status", status)
+    done = F.col("status") == APPLIED
+    forms = keep(forms.withColumn("id", F.when(done, F.when(assigns, new_id).otherwise(F.col("agent_id")))), materialize)
+
+    onboarded = onboard_agents(t, batch, now, materialize)
+    fixed = [ts(now).alias("created_at"), ts(now).alias("updated_at")]
+    created = forms.where(done & assigns).select(
+        "id", "user_id", "agent_type", F.lit(0).cast("decimal(5,2)").alias("commission_rate"),
+        F.lit(True).alias("is_active"), *fixed).unionByName(onboarded.extra["new_agents"])
+    patches = forms.where(done & (F.col("action") == "patch") & F.col("delete_seq").isNull())
+    given = {"agent_type": "s_type", "commission_rate": "s_rate", "is_active": "s_active"}
+    latest = patches.groupBy("id").agg(*[
+        F.max_by(c, F.when(F.col(flag), F.col("seq"))).alias(f"_{c}") for c, flag in given.items()])
+    agents = t.sales_agents.select(*AGENT_COLUMNS)
+    patched = agents.join(latest, "id").select(
+        "id", "user_id", *[F.coalesce(f"_{c}", c).alias(c) for c in given], "created_at", ts(now).alias("updated_at"))
+    deleted = agents.join(forms.where(done & (F.col("action") == "delete")).select("id"), "id", "left_semi")
+    rows = created.unionByName(patched).withColumn("present", F.lit(True)).unionByName(
+        deleted.withColumn("present", F.lit(False)))
+    outcomes = forms.select("seq", "action", "id", "status", "errors").unionByName(
+        onboarded.outcomes.select("seq", F.lit("onboard").alias("action"), "id", "status", "errors"))
+    new_users = onboarded.extra["new_users"].withColumn("present", F.lit(True))
+    return Change({}, outcomes, rows, {"users": new_users})

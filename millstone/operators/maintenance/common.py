@@ -32,10 +32,12 @@ def high_water(table: DataFrame) -> Column:
     return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
 
-def new_ids(table: DataFrame, seq: Column | str = "seq") -> Column:
+def new_ids(table: DataFrame | int, seq: Column | str = "seq") -> Column:
     """Id for a row created by request ``seq``: above every existing id,
-    unique and rising with seq (gaps allowed)."""
-    return high_water(table) + (F.col(seq) if isinstance(seq, str) else seq)
+    unique and rising with seq (gaps allowed).  ``table`` may also be the highest
+    id ever given, so that ids of deleted rows stay unused."""
+    highest = F.lit(table).cast("bigint") if isinstance(table, int) else high_water(table)
+    return highest + (F.col(seq) if isinstance(seq, str) else seq)
 
 
 def append_rows(table: DataFrame, rows: DataFrame, now: dt.datetime, defaults: dict | None = None,
@@ -94,3 +96,34 @@ def keep(df: DataFrame, materialize=None) -> DataFrame:
 def empty_errors() -> Column:
     """An empty ``array<string>``."""
     return F.array().cast("array<string>")
+
+
+def first_applied_delete(reqs: DataFrame, key: str) -> DataFrame:
+    """``reqs`` with ``delete_seq``: the seq at which a valid, unblocked delete
+    removed the row that ``key`` names (null if none did).
+
+    ``reqs`` has ``action``, ``errors``, ``known`` and ``blocked``.
+    """
+    deletes = reqs.where((F.col("action") == "delete") & is_valid() & F.col("known") & ~F.col("blocked"))
+    return reqs.join(deletes.groupBy(key).agg(F.min("seq").alias("delete_seq")), key, "left")
+
+
+def named_status(not_there: Column) -> Column:
+    """Outcome of requests in arrival order on rows that deletes may have removed.
+
+    Requests on a row removed by a lower seq, or ``not_there``, are ``not_found``.
+    """
+    gone = F.coalesce(F.col("seq") > F.col("delete_seq"), F.lit(False))
+    return (F.when(~is_valid(), F.lit(INVALID)).when(not_there | gone, F.lit(NOT_FOUND))
+            .when((F.col("action") == "delete") & F.col("blocked"), F.lit(BLOCKED)).otherwise(F.lit(APPLIED)))
+
+
+def with_error(missing: Column, name: str) -> Column:
+    """The sorted ``errors`` plus ``name`` where ``missing`` holds."""
+    return F.array_sort(F.array_compact(F.array_distinct(F.concat("errors", F.array(F.when(missing, F.lit(name)))))))
+
+
+def merge(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` after a batch: ``rows`` replace those of the same id, and go where not ``present``."""
+    kept = table.join(rows.select("id"), "id", "left_anti")
+    return kept.select(*table.columns).unionByName(rows.where("present").select(*table.columns))

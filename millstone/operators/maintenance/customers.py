@@ -11,8 +11,8 @@ from millstone import schema
 from millstone.functions.parsing import clean, errors_array, parse_enum, parse_id
 from millstone.operators.listings import CUSTOMER_COLUMNS
 from millstone.operators.maintenance.common import (
-    APPLIED, INVALID, NOT_FOUND, Change, append_rows, exists_in, is_valid, keep, latest_per, new_ids, outcome,
-    replace_rows, ts,
+    APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, first_applied_delete, is_valid, keep,
+    latest_per, named_status, new_ids, outcome, replace_rows, ts, with_error,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -101,3 +101,36 @@ def delete_customers(t: Tables, batch: DataFrame, materialize=None) -> Change:
     gone = outcomes.where(F.col("status") == APPLIED).select("id")
     table = t.customers.join(gone, "id", "left_anti").select(*CUSTOMER_COLUMNS)
     return Change({"customers": table}, outcomes, gone)
+
+
+def apply_customer_requests(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
+    """Apply a mixed batch (add, update, delete) in seq order.
+
+    Each request is judged like the single-action jobs do, on the customers that
+    lower seqs left.  Created customers are never named by requests.  The changed rows
+    carry ``present``, false for deleted customers.
+    """
+    forms = parse_customer_forms(t, batch)
+    no_target = F.col("target").isNull()
+    errors = (F.when(F.col("action") == "add", F.col("errors"))
+              .when(F.col("action") == "update", with_error(no_target, "customer_id"))
+              .when(F.col("action") == "delete", F.when(no_target, F.array(F.lit("customer_id"))).otherwise(empty_errors()))
+              .otherwise(F.array(F.lit("action"))))
+    forms = exists_in(forms.withColumn("errors", errors), "target", t.known("customers"), "known")
+    forms = keep(exists_in(forms, "target", t.sale_records, "blocked", table_key="customer_id"), materialize)
+    adds = F.col("action") == "add"
+    forms = first_applied_delete(forms, "target").withColumn(
+        "status", F.when(adds & is_valid(), F.lit(APPLIED)).otherwise(named_status(~F.col("known"))))
+    done = F.col("status") == APPLIED
+    new_id = new_ids(t.highest.get("customers", t.customers))
+    forms = keep(forms.withColumn("id", F.when(done, F.when(adds, new_id).otherwise(F.col("target")))), materialize)
+
+    columns = [c for c in CUSTOMER_COLUMNS if c not in ("id", "created_at", "updated_at")]
+    stamped = [ts(now).alias("updated_at"), F.lit(True).alias("present")]
+    created = forms.where(done & adds).select("id", *columns, ts(now).alias("created_at"), *stamped)
+    edits = latest_per(forms.where(done & (F.col("action") == "update") & F.col("delete_seq").isNull()), "id", columns)
+    edited = edits.join(t.customers.select("id", "created_at"), "id").select("id", *columns, "created_at", *stamped)
+    gone = forms.where(done & (F.col("action") == "delete")).select("id")
+    deleted = t.customers.select(*CUSTOMER_COLUMNS).join(gone, "id", "left_semi").withColumn("present", F.lit(False))
+    rows = created.unionByName(edited).unionByName(deleted)
+    return Change({}, forms.select("seq", "action", "id", "status", "errors"), rows)

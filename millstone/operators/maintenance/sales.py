@@ -51,9 +51,9 @@ def parse_sale_forms(t: Tables, forms: DataFrame) -> DataFrame:
         clean("notes").alias("notes"),
         F.col("sale_id").alias("raw_sale_id"),
     )
-    typed = exists_in(typed, "customer_id", t.customers, "customer_known")
-    typed = exists_in(typed, "product_id", t.products, "product_known")
-    typed = exists_in(typed, "sales_agent_id", t.sales_agents, "agent_known")
+    typed = exists_in(typed, "customer_id", t.known("customers"), "customer_known")
+    typed = exists_in(typed, "product_id", t.known("products"), "product_known")
+    typed = exists_in(typed, "sales_agent_id", t.known("sales_agents"), "agent_known")
     typed = typed.withColumn(
         "tax_rate", F.coalesce(F.col("rate_in"), F.lit(0).cast("decimal(5,2)")))
     amounts = priced(F.col("quantity"), F.col("price_per_unit"), F.col("tax_rate"))
@@ -240,7 +240,7 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
                            .otherwise(F.array(F.lit("action"))))
     # Parsed once: the first-delete aggregate below is derived from this
     # frame and joined back to it.
-    reqs = keep(exists_in(reqs, "sale_id", t.sale_records, "sale_known"), materialize)
+    reqs = keep(exists_in(reqs, "sale_id", t.known("sale_records"), "sale_known"), materialize)
     targeted = F.col("action").isin("amend", "status", "delete") & is_valid() & F.col("sale_known")
     first_delete = (reqs.where(targeted & (F.col("action") == "delete"))
                     .groupBy("sale_id").agg(F.min("seq").alias("delete_seq")))
@@ -248,7 +248,7 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
     live = F.col("delete_seq").isNull() | (F.col("seq") <= F.col("delete_seq"))
     applies = (F.col("action") == "add") & is_valid() | (targeted & live)
     status = F.when(~is_valid(), F.lit(INVALID)).when(applies, F.lit(APPLIED)).otherwise(F.lit(NOT_FOUND))
-    reqs = reqs.withColumn("new_id", F.when((F.col("action") == "add") & is_valid(), new_ids(t.sale_records)))
+    reqs = reqs.withColumn("new_id", F.when((F.col("action") == "add") & is_valid(), new_ids(t.highest.get("sales", t.sale_records))))
     reqs = keep(reqs.withColumn("applies", applies).withColumn("status", status), materialize)
     applies, status = F.col("applies"), F.col("status")
     outcomes = reqs.select("seq", "action", F.coalesce("new_id", "sale_id").alias("id"), status.alias("status"),

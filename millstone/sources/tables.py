@@ -51,6 +51,12 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        # Highest id ever given, by table, where more than the rows themselves knows it.
+        self.highest: dict[str, int] = {}
+
+    def known(self, name: str) -> DataFrame:
+        """The rows of a table that requests may name by id."""
+        return getattr(self, name)
 
     def load(self, name: str) -> DataFrame:
         return load_table(self.spark, table_path(self.data_dir, name, self.fmt), name, self.fmt)
