@@ -72,11 +72,12 @@ def commit(spark: SparkSession, run: str, version: Version) -> Version:
 
 def write_parts(rows: DataFrame, part: str, path: str) -> dict[str, list[str]]:
     """Write ``rows`` with one folder for each value of the column ``part``; the folders by value."""
-    spark = rows.sparkSession
     named = rows.withColumn(PART, F.col(part).cast("string"))
+    # Large parts are split into several files, small ones share a task.
     sinks.write_parquet(named.hint("rebalance", PART), path, partition_by=[PART])
-    found = spark.read.schema(f"{PART} string").option("basePath", path).parquet(path).select(PART).distinct()
-    return {r[0]: [f"{path}/{PART}={r[0]}"] for r in found.collect()}
+    files = rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()
+    values = {file.rsplit("/", 2)[1].removeprefix(f"{PART}=") for file in files if f"/{PART}=" in file}
+    return {value: [f"{path}/{PART}={value}"] for value in sorted(values)}
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
