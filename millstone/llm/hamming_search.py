@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstone.llm.batches import read_table
-from millstone.llm.components import settled
+from millstone.operators.components import settled
 
 SEGMENTS, BITS = 4, 16
 NEIGHBOURS = 10

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.llm.batches import read_table
-from millstone.llm.components import components, settled
+from millstone.operators.components import components, settled
 
 BANDS, ROWS = 24, 6  # a pair at a similarity of 0.85 is missed once in 80,000
 BLOCK = 400_000  # shingles compared in one block

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.llm.batches import read_table
-from millstone.llm.components import settled
+from millstone.operators.components import settled
 from millstone.llm.near_duplicates import BASE, U64, mix, powers
 
 WIDTH = 400

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from millstone.llm import components, decontamination, hamming_search, near_duplicates, repeated_text, toxicity, url_filter
+from millstone.llm import decontamination, hamming_search, near_duplicates, repeated_text, toxicity, url_filter
+from millstone.operators import components
 
 DOCS = "doc_id bigint, text string, component string"
 
