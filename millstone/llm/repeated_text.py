@@ -13,6 +13,9 @@ out by content first:
    than their successors, the rest by bucket scans over these.  Neighbours in that order
    with WIDTH bytes in common are repeated.
 4. Keys with very many different ranges are dealt out again, by the string at each start.
+
+Texts are shuffled only where they may hold such ranges or repeats; a bitmap of bounded
+size tells which.  All others are finished where they are read.
 """
 
 from __future__ import annotations
@@ -24,8 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstone.llm.batches import read_table
-from millstone.operators.components import settled
+from millstone.llm.batches import read_table, written
 from millstone.llm.near_duplicates import BASE, U64, mix, powers
 
 WIDTH = 400
@@ -35,6 +37,9 @@ SPREAD = WIDTH - GRAM + 1  # grams in a string
 PLACE = U64(0xFFFFFFF)  # low bits that hold a gram's place, so that the leftmost wins
 MANY = 500  # different ranges under one key that are sorted together
 SORTED_BYTES = 400_000  # of text whose suffixes are sorted at once
+SLOT_BITS = 27  # of the bitmap that picks texts to shuffle: 16 MB
+PAGE_BITS = 15  # of one row of it, as Spark's bitmap functions have them
+JOB = "repeated_text"  # folder of its tables
 
 
 def sums(data: np.ndarray) -> np.ndarray:
@@ -168,25 +173,46 @@ def start_hashes(data: Column) -> Column:
     return hashed(data)
 
 
+def split_by(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``texts`` whose ``print`` may be among the ``wanted`` ones, and those where it is not.
+
+    Each print has a bit in a bitmap of fixed size, which is broadcast.  With very many wanted
+    prints more rows share their bits, so more are shuffled, but none is missed.
+    """
+    slot = F.pmod("print", F.lit(1 << SLOT_BITS))
+    bits = wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg(F.pmod("slot", F.lit(1 << PAGE_BITS))).alias("bits"))
+    at = F.pmod(slot, F.lit(1 << PAGE_BITS)).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.join(F.broadcast(bits), F.shiftright(slot, PAGE_BITS) == F.col("page"), "left")
+    found = F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    return marked.where(found).select(*texts.columns), marked.where(~found).select(*texts.columns)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Byte spans [start, end) of repeated strings, by ``id`` and ``print`` (hash of the text)."""
     named = docs.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    pieces = settled(named.select("id", "print", F.explode(text_ranges(F.col("text"))).alias("r")).select("id", "print", "r.*"))
-    merged = settled(
+    pieces = written(named.select("id", "print", F.explode(text_ranges(F.col("text"))).alias("r")).select("id", "print", "r.*"), JOB)
+    merged = written(
         pieces.groupBy("ruler", "content").agg(
             F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "print", "first", "count"))
-        )
+        ),
+        JOB,
     )
     whole = pieces.join(merged.where("copies > 1").select("ruler", "content"), ["ruler", "content"]).select(
         "id", "print", F.col("first").alias("start"), (F.col("first") + F.col("count") + WIDTH - 1).alias("end")
     )
     several = merged.groupBy("ruler").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    unclear = merged.join(several, "ruler").withColumnsRenamed({"id": "own", "print": "own_print"})
+    unclear = written(merged.join(several, "ruler").withColumnsRenamed({"id": "own", "print": "own_print"}), JOB)
     data = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("count") + WIDTH - 1)
-    unclear = settled(
-        named.join(unclear, F.col("id").eqNullSafe(F.col("own")) & (F.col("print") == F.col("own_print")))
+    holders, _ = split_by(named, unclear.select(F.col("own_print").alias("print")))
+    # Rows that repeat an id and its text hold the same ranges.
+    unclear = written(
+        holders.join(unclear, F.col("id").eqNullSafe(F.col("own")) & (F.col("print") == F.col("own_print")))
         .select("ruler", "content", "kinds", "copies", "id", "print", "first", data.alias("bytes"))
-        .dropDuplicates(["ruler", "content"])
+        .repartition("ruler")
+        .dropDuplicates(["ruler", "content"]),
+        JOB,
     )
     few = unclear.where(F.col("kinds") <= MANY).repartition("ruler").sortWithinPartitions("ruler")
     sorted_spans = few.mapInArrow(sort_ranges, "id bigint, print bigint, start int, end int")
@@ -218,7 +244,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null texts count as empty.  Rows that repeat a whole text of WIDTH bytes or more lose all of it.
     """
     spans = repeated_spans(docs, key, text).groupBy("id", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = spans.withColumnsRenamed({"id": "own", "print": "own_print"})
+    spans = written(spans.withColumnsRenamed({"id": "own", "print": "own_print"}), JOB)
 
     @F.arrow_udf("n_removed bigint, n_spans bigint, kept binary")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -230,11 +256,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             )
 
     named = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    joined = named.join(spans, F.col("id").eqNullSafe(F.col("own")) & (F.col("print") == F.col("own_print")), "left")
+    touched, whole = split_by(named, spans.select(F.col("own_print").alias("print")))
+    joined = touched.join(spans, F.col("id").eqNullSafe(F.col("own")) & (F.col("print") == F.col("own_print")), "left")
+    none = F.lit(0).cast("bigint")
+    rows = joined.select("id", "text", cut(F.col("text"), F.col("spans")).alias("r")).unionByName(
+        whole.select("id", "text", F.struct(none.alias("n_removed"), none.alias("n_spans"), F.coalesce("text", F.lit("")).cast("binary").alias("kept")).alias("r")))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return joined.select(F.col("id").alias(key), size.alias("n_bytes"), cut(F.col("text"), F.col("spans")).alias("r")).select(
-        key, "n_bytes", "r.n_removed", "r.n_spans", "r.kept"
-    )
+    return rows.select(F.col("id").alias(key), size.alias("n_bytes"), "r.n_removed", "r.n_spans", "r.kept")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
