@@ -2,17 +2,21 @@
 
 Each block of text passes points for its length and its commas to the elements
 around it.  An element's points are discounted by the share of its text that
-stands in links.  The best container is kept, widened to the article element
-around it, and so are its siblings that aren't mostly links.  Menus, forms, notices,
-adverts and reader comments are cut out wherever they stand.  Where only names in a
-class, id or role speak for clutter, an element stays if it holds the article or most
-of the text.
+stands in links.  The best container is kept, widened to the article element around
+it, with the articles beside it.  On pages without one it is widened as long as that
+adds text outside links.  Menus, forms, notices, adverts and reader comments are cut out
+wherever they stand.  Where only names in a class, id or role speak for clutter, an element
+stays if it holds the article or most of the text.
+
+What an element inherits, and what its parts add up to, is kept with it, so that time
+grows with the length of a page, however deep its elements nest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -63,15 +67,21 @@ PROSE = 80  # characters of a block that reads like text
 
 
 class Element:
-    __slots__ = ("chars", "cut", "linked", "named", "parent", "points", "tag")
+    __slots__ = ("block", "chars", "cut", "in_article", "in_link", "linked", "named", "parent", "points", "prose", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, cut: bool, named: str = ""):
+    def __init__(self, tag: str, parent: Element | None, cut: bool = False, named: str = ""):
         self.tag, self.parent, self.cut, self.named = tag, parent, cut, named
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        self.block: Element = parent.block if parent is not None and tag in INLINE else self
+        self.points, self.chars, self.linked, self.prose = 0.0, 0, 0, False
 
     def link_share(self) -> float:
         return self.linked / self.chars if self.chars else 0.0
 
+    def unlinked(self) -> int:
+        return self.chars - self.linked
+
     def above(self) -> Iterator[Element]:
         node: Element | None = self
         while node is not None:
@@ -79,6 +89,9 @@ class Element:
             node = node.parent
 
 
+Block = tuple[str, Element, int]  # text, element, characters in links
+
+
 def is_clutter(tag: str, attributes: list[tuple[str, str]], in_article: bool) -> bool:
     """True if an element of this kind is never part of an article's text."""
     if tag in SKIPPED or (tag == "header" and not in_article):
@@ -101,20 +114,18 @@ def clutter_name(tag: str, attributes: list[tuple[str, str]]) -> str:
     return found
 
 
-def blocks_of(page: str) -> list[tuple[str, Element, int]]:
-    """The page's blocks of text, each with its element and the characters that stand in links."""
-    root = Element("html", None, False)
-    here, blocks, parts, linked = root, [], [], 0
+def blocks_of(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, outer ones first, and its blocks of text."""
+    root = Element("html", None)
+    here, elements, blocks, parts, linked = root, [root], [], [], 0
+    opened = Counter({"html": 1})
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            own = here
-            while own.tag in INLINE and own.parent:
-                own = own.parent
-            blocks.append((text, own, min(linked, len(text))))
+            blocks.append((text, here.block, min(linked, len(text))))
         linked = 0
 
     def take(text: str) -> None:
@@ -122,9 +133,18 @@ def blocks_of(page: str) -> list[tuple[str, Element, int]]:
         if text and not here.cut:
             text = html.unescape(text)
             parts.append(text)
-            if any(node.tag == "a" for node in here.above()):
+            if here.in_link:
                 linked += len(text.strip())
 
+    def close(node: Element) -> None:
+        """End ``node`` and all elements in it."""
+        nonlocal here
+        while node.parent is not None:
+            opened[here.tag] -= 1
+            ended, here = here, here.parent
+            if ended is node:
+                break
+
     at = 0
     for token in TOKEN.finditer(page):
         take(page[at : token.start()])
@@ -138,95 +158,100 @@ def blocks_of(page: str) -> list[tuple[str, Element, int]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            found = next((node for node in here.above() if node.tag == tag), None)
-            if found is not None and found.parent is not None:
-                here = found.parent
+            if opened[tag]:
+                close(next(node for node in here.above() if node.tag == tag))
         elif tag not in VOID and tag not in ("html", "body"):
-            if tag not in INLINE:  # a block ends an open paragraph
+            ends = CLOSED_BY.get(tag, frozenset()) | (frozenset() if tag in INLINE else {"p"})  # a block ends a paragraph
+            if any(opened[other] for other in ends):
                 for node in here.above():
-                    if node.tag in SCOPES:
-                        break
-                    if node.tag == "p" and node.parent:
-                        here = node.parent
+                    if node.tag in ends:
+                        close(node)
+                    elif node.tag in SCOPES:
                         break
-            for node in here.above():
-                if node.tag in CLOSED_BY.get(tag, ()) and node.parent:
-                    here = node.parent
-                elif node.tag in SCOPES:
-                    break
-            in_article = any(node.tag in ARTICLES for node in here.above())
             attributes = [(name.lower(), "".join(values).lower()) for name, *values in ATTRIBUTE.findall(token[4] or "")]
-            here = Element(tag, here, here.cut or is_clutter(tag, attributes, in_article), clutter_name(tag, attributes))
+            here = Element(tag, here, here.cut or is_clutter(tag, attributes, here.in_article), clutter_name(tag, attributes))
+            opened[tag] += 1
+            elements.append(here)
     take(page[at:])
     end_block()
-    return blocks
+    return elements, blocks
 
 
-def count(blocks: list[tuple[str, Element, int]]) -> dict[int, Element]:
-    """All elements around the blocks, with their characters counted anew."""
-    nodes = {id(node): node for _, own, _ in blocks for node in own.above()}
-    for node in nodes.values():
-        node.chars = node.linked = 0
+def count(elements: list[Element], blocks: list[Block]) -> None:
+    """Add up the blocks' characters in all elements around them."""
+    for node in elements:
+        node.chars, node.linked, node.prose = 0, 0, False
     for text, own, linked in blocks:
-        for node in own.above():
-            node.chars += len(text)
-            node.linked += linked
-    return nodes
+        own.chars += len(text)
+        own.linked += linked
+        own.prose = own.prose or (len(text) >= PROSE and linked < LINKED * len(text))
+    for node in reversed(elements):
+        if node.parent is not None:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+            node.parent.prose = node.parent.prose or node.prose
+
+
+def within(elements: list[Element], tops: set[int]) -> set[int]:
+    """The elements whose ids are in ``tops``, and all elements in them."""
+    found = set(tops)
+    for node in elements:  # outer ones first
+        if id(node.parent) in found:
+            found.add(id(node))
+    return found
 
 
-def without_clutter(blocks: list[tuple[str, Element, int]]) -> list[tuple[str, Element, int]]:
+def without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside elements whose names speak for clutter and whose text doesn't speak against it."""
-    nodes = count(blocks)
-    if not any(node.named for node in nodes.values()):
+    count(elements, blocks)
+    filled = [node for node in elements if node.chars]
+    if not any(node.named for node in filled):
         return blocks
-
-    def unlinked(node: Element) -> int:
-        return node.chars - node.linked
-
     # The article is the longest one; without any, all of the page stands for it.
-    whole = [node for node in nodes.values() if node.parent is None]
-    article = max([n for n in nodes.values() if n.tag == "article"] or [n for n in nodes.values() if n.tag == "main"] or whole, key=unlinked)
-    around = {id(node) for node in article.above()}
-    prose = {id(node) for text, own, linked in blocks if len(text) >= PROSE and linked < LINKED * len(text) for node in own.above()}
+    articles = [n for n in filled if n.tag == "article"] or [n for n in filled if n.tag == "main"] or elements[:1]
+    article = max(articles, key=Element.unlinked)
+    around, inside = {id(node) for node in article.above()}, within(elements, {id(article)})
 
     def stays(node: Element) -> bool:
         if not node.named or id(node) in around:
             return True
-        within = any(above is article for above in node.above())
-        return within and (2 * unlinked(node) > unlinked(article) or (node.named == "maybe" and id(node) in prose))
+        most = 2 * node.unlinked() > article.unlinked()
+        return id(node) in inside and (most or (node.named == "maybe" and node.prose))
 
-    left = {key for key, node in nodes.items() if not stays(node)}
-    return [block for block in blocks if not any(id(node) in left for node in block[1].above())]
+    left = within(elements, {id(node) for node in filled if not stays(node)})
+    return [block for block in blocks if id(block[1]) not in left]
 
 
 def extract(page: str | None) -> str:
     """The main text, one line for each block; empty if the page has none."""
-    found = without_clutter(blocks_of(page or ""))
-    count(found)
-    blocks = [(text, own) for text, own, _ in found if not any(
-        node.tag in LISTS and node.link_share() > LINKED for node in own.above())]
-    for text, own in blocks:
+    elements, blocks = blocks_of(page or "")
+    blocks = without_clutter(elements, blocks)
+    count(elements, blocks)
+    # Outside articles, a list or section that is mostly links is a menu.
+    menus = within(elements, {
+        id(node) for node in elements if node.tag in LISTS and not node.in_article and node.link_share() > LINKED})
+    blocks = [block for block in blocks if id(block[1]) not in menus]
+    if not blocks:
+        return ""
+    for text, own, _ in blocks:
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
         holder = own.parent if own.tag not in SCOPES and own.parent else own
         for node, share in zip(holder.above(), (1, 0.5), strict=False):
             node.points += share * points
-    nodes = {id(node): node for _, own in blocks for node in own.above()}
-    if not nodes:
-        return ""
-    worth = {key: node.points * (1 - node.link_share()) for key, node in nodes.items()}
-    best = nodes[max(worth, key=worth.get)]
+    best = max((node for node in elements if node.points), key=lambda node: node.points * (1 - node.link_share()))
     wider = [node for node in best.above() if node.tag in ARTICLES]
     if wider:
-        kept = {id(wider[-1])}
+        top = wider[-1]
+        beside = (node for node in elements if node.tag == "article" and node.parent is top.parent and node.link_share() < LINKED)
+        kept = {id(top), *map(id, beside)}
     else:
-        kept = {id(best)} | {
-            key
-            for key, node in nodes.items()
-            if node.parent is best.parent
-            and node.parent is not None
-            and node.link_share() < LINKED
-        }
-    return "\n".join(text for text, own in blocks if any(id(node) in kept for node in own.above()))
+        count(elements, blocks)
+        for node in best.above():
+            if node.unlinked() > best.unlinked():
+                best = node
+        kept = {id(best)}
+    inside = within(elements, kept)
+    return "\n".join(text for text, own, _ in blocks if id(own) in inside)
 
 
 def main_text(page: Column) -> Column:
