@@ -33,7 +33,7 @@ def segment(code: Column, number: int) -> Column:
 
 
 def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` nearest ``codes`` of each query as (query_id, rank, neighbour_id, distance).
+    """The ``k`` nearest ``codes`` of each query, or all if there are fewer, as (query_id, rank, neighbour_id, distance).
 
     Both tables have ``id`` and ``code``.  Ties go to the smaller id, and a query never
     finds its own id.  Rows with a null id or code take no part; repeated rows count once.
@@ -47,6 +47,10 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
     segments = F.explode(F.array(*(F.struct(F.lit(s).alias("part"), segment(F.col("code"), s).alias("value")) for s in range(SEGMENTS))))
     index = settled(grouped.select("code", segments.alias("s")).select("s.part", "s.value", "code"))
     total = grouped.agg(F.sum(F.size("ids"))).first()[0] or 0
+    # A query's own rows are no neighbours of it.
+    own = codes.groupBy(F.col("id").alias("query_id")).agg(F.count("*").alias("own"))
+    possible = F.least(F.lit(k), F.lit(total) - F.coalesce("own", F.lit(0)))
+    queries = settled(queries.join(own, "query_id", "left").select("query_id", "query", possible.alias("last")).where("last > 0"))
 
     best, active = None, queries
     for radius in range(BITS + 1):
@@ -63,7 +67,7 @@ def search(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
         order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
         best = settled(pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
         covered = SEGMENTS * (radius + 1) - 1
-        done = best.where((F.col("rank") == min(k, max(1, total - 1))) & (F.col("distance") <= covered)).select("query_id")
+        done = best.join(active, "query_id").where((F.col("rank") == F.col("last")) & (F.col("distance") <= covered)).select("query_id")
         active = settled(active.join(done, "query_id", "left_anti"))
         if active.isEmpty():
             break

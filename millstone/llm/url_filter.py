@@ -76,7 +76,7 @@ def with_features(urls: DataFrame, url: str = "url") -> DataFrame:
 
 @dataclass
 class UrlModel:
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None  # None allows all
     suffixes: DataFrame  # suffix, suffix_share
     share: float  # of bad URLs among all labelled ones, for other suffixes
 
@@ -86,14 +86,14 @@ class UrlModel:
 
 
 def fit(labelled: DataFrame, url: str = "url", bad: str = "bad", sample: int = SAMPLE) -> UrlModel:
-    """Trees from labelled URLs (``bad`` 0 or 1), on at most ``sample`` of them."""
+    """Trees from labelled URLs (``bad`` 0 or 1), on at most ``sample`` of them.  Without any, all URLs pass."""
     rows = labelled.select(F.col(url).alias("url"), F.col(bad).cast("double").alias("bad")).where("url is not null and bad in (0, 1)")
     rows = with_features(rows.orderBy(F.xxhash64("url"), "url").limit(sample)).cache()
     share = rows.agg(F.avg("bad")).first()[0]
-    if share is None:
-        raise ValueError("no labelled URLs")
     suffixes = rows.groupBy("suffix").agg(F.count("*").alias("n"), F.avg("bad").alias("suffix_share")).where(F.col("n") >= SUPPORT)
-    model = UrlModel(None, suffixes.select("suffix", "suffix_share"), float(share))
+    model = UrlModel(None, suffixes.select("suffix", "suffix_share"), share or 0.0)
+    if share is None:
+        return model
     trees = GBTClassifier(featuresCol="features", labelCol="bad", maxIter=10, maxDepth=4, seed=3)
     model.trees = trees.fit(model.prepared(rows).select("features", "bad"))
     return model
@@ -111,6 +111,7 @@ def judge(urls: DataFrame, model: UrlModel, rules: tuple[Rule, ...] = RULES, url
         rule, verdict = F.when(fits, r.name).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
     own = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     boxed = urls.select(F.struct(*own).alias("row"), F.col(url).alias("url"))
-    judged = model.trees.transform(model.prepared(with_features(boxed)))
+    judged = model.prepared(with_features(boxed))
+    judged = model.trees.transform(judged) if model.trees else judged.withColumn("prediction", F.lit(0.0))
     by_trees = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return judged.select("row.*", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_trees).alias("verdict"))

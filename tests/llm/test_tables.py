@@ -69,6 +69,21 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_search_finds_all_neighbours_of_queries_outside_the_table(spark):
+    table = spark.createDataFrame([(1, 7), (2, 6), (3, -1)], "id bigint, code bigint")
+    outside = spark.createDataFrame([(9, 7), (3, -1)], "id bigint, code bigint")
+    found = hamming_search.search(table, outside, k=10).collect()
+    assert sorted((r.query_id, r.rank, r.neighbour_id, r.distance) for r in found) == [(3, 1, 1, 61), (3, 2, 2, 62), (9, 1, 1, 0), (9, 2, 2, 1), (9, 3, 3, 61)]
+    assert hamming_search.search(table.limit(0), outside).count() == 0
+
+
+def test_urls_pass_without_labels(spark):
+    none = spark.createDataFrame([], "url string, bad int")
+    model = url_filter.fit(none)
+    assert url_filter.judge(none, model).count() == 0
+    assert url_filter.judge(spark.createDataFrame([("http://x.test/",)], "url string"), model).first().verdict == "allow"
+
+
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     labelled = [(f"http://good{i}.example.com/en/{i}", 0) for i in range(60)] + [(f"http://win-cash-{i}.example.com/x", 1) for i in range(60)]
     model = url_filter.fit(spark.createDataFrame(labelled, "url string, bad int"))
