@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from millstone.llm.batches import read_table
 
 RUN = re.compile(r"[A-Za-z0-9+/_.~@-]{12,}+(?:={1,2}+(?![A-Za-z0-9+/_.~@\"'-]))?")
-QUOTED = re.compile(r"[=:]\s{0,3}+[\"']([^\"'\s]{8,200}+)[\"']")
+QUOTED = re.compile(r"[=:]\s{0,3}+[\"']([^\"'\s]{8,}+)[\"']")
 # A value in quotes, or up to white space or the next name=value pair.
-VALUE = re.compile(r"(?:=|:(?!//))[=>]?[ \t]{0,3}+(?:([\"'`])([^\n]{1,1000}?)\1|((?:(?![&,;][\w.-]{1,40}+=)[^\s\"'`])++))")
+VALUE = re.compile(r"(?:=|:(?!//))[=>]?[ \t]{0,3}+(?:([\"'`])([^\n]+?)\1|((?:(?![&,;][\w.-]{1,40}+=)[^\s\"'`])++))")
 DIGIT = re.compile(r"[0-9]")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")  # also those of dbPassword
 KEY_WORDS = frozenset("access api apikey auth bearer client credential key passphrase passwd password private pwd secret token".split())

@@ -125,6 +125,8 @@ def test_values_behind_key_words_are_judged_by_themselves():
         ("AWS_SECRET_ACCESS_KEY=", "wJalrXUtnFEMIK7MDENGbPxRfiCYzzKEY1"), ("API_TOKEN=", "abcd1234efgh5678ijkl"),
     ]:
         assert found(f"export {name}{value} and more") == [value]
+    long = "".join(random.Random(6).choices("abcdefgh0123456789ABCDEFGH", k=1200))
+    assert found(f'token = "{long}" and more') == found(f"api_key={long}") == [long]
     assert found('passphrase = "correct horse battery staple"') == ["correct horse battery staple"]
     for text in ("Password: required", "token = None", "password=${DB_PASSWORD}", "api_key = get_key()", "commit=3f2a9c81d4e5b6a79f8012c3d4e5f6a7b8c9d0e1"):
         assert found(text) == []
