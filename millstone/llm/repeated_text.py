@@ -12,7 +12,10 @@ out by content first:
    passage.  Their suffixes are sorted in two stages: directly only those that are smaller
    than their successors, the rest by bucket scans over these.  Neighbours in that order
    with WIDTH bytes in common are repeated.
-4. Keys with very many different ranges are dealt out again, by the string at each start.
+4. Keys with very many different ranges, as around a passage that many texts quote, are dealt
+   out again in blocks of neighbouring starts.  A block whose common bytes stand nowhere else holds no
+   repeats, and one whose bytes all stand elsewhere holds nothing else.  Only blocks in between, at the
+   passage's ends, are cut into smaller ones.
 
 Texts are shuffled only where they may hold such ranges or repeats; a bitmap of bounded
 size tells which.  All others are finished where they are read.
@@ -36,6 +39,7 @@ GRAM = 1 << GRAM_BITS
 SPREAD = WIDTH - GRAM + 1  # grams in a string
 PLACE = U64(0xFFFFFFF)  # low bits that hold a gram's place, so that the leftmost wins
 MANY = 500  # different ranges under one key that are sorted together
+BLOCKS = (64, 8, 1)  # starts in a block, from turn to turn
 SORTED_BYTES = 400_000  # of text whose suffixes are sorted at once
 SLOT_BITS = 27  # of the bitmap that picks texts to shuffle: 16 MB
 PAGE_BITS = 15  # of one row of it, as Spark's bitmap functions have them
@@ -52,10 +56,11 @@ def parts(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def ranges(text: str | None) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, hash of the ruling gram and hash of the bytes of each range."""
+    """Of each range the first start, how far the ruling gram lies behind it, the number of starts,
+    and hashes of the ruling gram and of the bytes."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     if len(data) < WIDTH:
-        return (np.empty(0, np.int32),) * 2 + (np.empty(0, np.int64),) * 2
+        return (np.empty(0, np.int32),) * 3 + (np.empty(0, np.int64),) * 2
     grams = data.astype(U64) + U64(1)
     for k in range(GRAM_BITS):
         grams = grams[: -(1 << k)] * (BASE ^ U64(k * 2 + 2)) + (grams[1 << k :] ^ (grams[1 << k :] >> U64(29)))
@@ -68,17 +73,17 @@ def ranges(text: str | None) -> tuple[np.ndarray, ...]:
     count = np.diff(np.append(first, len(ruling)))
     place = (ruling[first] & PLACE).astype(np.int64)
     content = parts(sums(data), first, first + count + WIDTH - 1) ^ mix((place - first).astype(U64))
-    return first.astype(np.int32), count.astype(np.int32), grams[place].view(np.int64), content.view(np.int64)
+    return first.astype(np.int32), (place - first).astype(np.int32), count.astype(np.int32), grams[place].view(np.int64), content.view(np.int64)
 
 
 def text_ranges(text: Column) -> Column:
-    @F.arrow_udf("array<struct<first: int, count: int, ruler: bigint, content: bigint>>")
+    @F.arrow_udf("array<struct<first: int, lead: int, count: int, ruler: bigint, content: bigint>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = [ranges(text.as_py()) for text in batch]
             ends = np.cumsum([0, *(len(r[0]) for r in rows)]).astype(np.int32)
             columns = [np.concatenate(c) for c in zip(*rows, strict=True)] if rows else ranges(None)
-            values = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["first", "count", "ruler", "content"])
+            values = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["first", "lead", "count", "ruler", "content"])
             yield pa.ListArray.from_arrays(pa.array(ends), values)
 
     return found(text)
@@ -159,18 +164,56 @@ def sort_ranges(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve(held)
 
 
-def start_hashes(data: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = []
-            for value in batch:
-                total = sums(np.frombuffer(value.as_py(), np.uint8))
-                starts = np.arange(len(total) - WIDTH)
-                rows.append(parts(total, starts, starts + WIDTH).view(np.int64))
-            yield pa.array(rows, pa.list_(pa.int64()))
+def blocks_of(data: bytes, lead: int, size: int) -> list[dict]:
+    """Blocks of at most ``size`` starts of a range, cut at the same places around its ruling gram in every text.
 
-    return hashed(data)
+    ``core`` is the hash of the bytes that all strings of the block have in common, those cut off by
+    the range's ends included, and ``whole`` that of all bytes of the block.
+    """
+    total, count = sums(np.frombuffer(data, np.uint8)), len(data) - WIDTH + 1
+    cuts = np.arange(-lead // size * size + lead, count, size)  # may begin before the range
+    starts, ends = np.maximum(cuts, 0), np.minimum(cuts + size, count)
+    place = mix((cuts - lead).astype(np.int64).view(U64))
+    core = parts(total, cuts + size - 1, cuts + WIDTH) ^ place
+    whole = parts(total, starts, ends + WIDTH - 1) ^ mix(place + (starts - cuts).astype(U64))
+    return [
+        {"at": at, "core": c, "whole": w, "bytes": data[at : end + WIDTH - 1]}
+        for at, end, c, w in zip(starts.tolist(), ends.tolist(), core.view(np.int64).tolist(), whole.view(np.int64).tolist(), strict=True)
+    ]
+
+
+def text_blocks(size: int) -> Column:
+    @F.arrow_udf("array<struct<at: int, core: bigint, whole: bigint, bytes: binary>>")
+    def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct({"at": pa.int32(), "core": pa.int64(), "whole": pa.int64(), "bytes": pa.binary()}))
+        for data, leads in batches:
+            yield pa.array([blocks_of(d, lead, size) for d, lead in zip(data.to_pylist(), leads.to_pylist(), strict=True)], kind)
+
+    return found("bytes", "lead")
+
+
+def spans_by_blocks(ranges: DataFrame) -> DataFrame | None:
+    """Spans of repeated strings in ranges, however many there are under one key.  None without ranges."""
+    found = None
+    for size in BLOCKS:
+        if ranges.isEmpty():
+            break
+        blocks = ranges.withColumn("b", F.explode(text_blocks(size))).select(
+            "ruler", "id", "print", "copies", (F.col("first") + F.col("b.at")).alias("first"), (F.col("lead") - F.col("b.at")).alias("lead"),
+            "b.core", "b.whole", "b.bytes")
+        blocks = written(blocks, JOB)
+
+        def several(name: str, rows: DataFrame = blocks) -> DataFrame:
+            return rows.groupBy("ruler", name).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+
+        repeated = blocks.where("copies = 1").join(several("whole"), ["ruler", "whole"], "left_semi").select(
+            "id", "print", F.col("first").alias("start"), (F.col("first") + F.length("bytes")).alias("end"))
+        found = repeated if found is None else found.unionByName(repeated)
+        shared = blocks.join(several("core"), ["ruler", "core"], "left_semi")
+        # One of several equal blocks stays, as others may share some of its strings.
+        again = several("whole").withColumn("again", F.lit(2))
+        ranges = shared.join(again, ["ruler", "whole"], "left").withColumn("copies", F.coalesce("again", "copies")).dropDuplicates(["ruler", "whole"])
+    return found
 
 
 def split_by(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -195,7 +238,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pieces = written(named.select("id", "print", F.explode(text_ranges(F.col("text"))).alias("r")).select("id", "print", "r.*"), JOB)
     merged = written(
         pieces.groupBy("ruler", "content").agg(
-            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "print", "first", "count"))
+            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "print", "first", "lead", "count"))
         ),
         JOB,
     )
@@ -209,21 +252,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Rows that repeat an id and its text hold the same ranges.
     unclear = written(
         holders.join(unclear, F.col("id").eqNullSafe(F.col("own")) & (F.col("print") == F.col("own_print")))
-        .select("ruler", "content", "kinds", "copies", "id", "print", "first", data.alias("bytes"))
-        .repartition("ruler")
+        .select("ruler", "content", "kinds", "copies", "id", "print", "first", "lead", data.alias("bytes"))
         .dropDuplicates(["ruler", "content"]),
         JOB,
     )
     few = unclear.where(F.col("kinds") <= MANY).repartition("ruler").sortWithinPartitions("ruler")
     sorted_spans = few.mapInArrow(sort_ranges, "id bigint, print bigint, start int, end int")
-    starts = unclear.where(F.col("kinds") > MANY).select(
-        "id", "print", "copies", "first", F.posexplode(start_hashes(F.col("bytes"))).alias("at", "string")
-    )
-    again = starts.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    counted = starts.where("copies = 1").join(again, "string").select(
-        "id", "print", (F.col("first") + F.col("at")).alias("start"), (F.col("first") + F.col("at") + WIDTH).alias("end")
-    )
-    return whole.unionByName(sorted_spans).unionByName(counted)
+    blocks = spans_by_blocks(unclear.where(F.col("kinds") > MANY))
+    spans = whole.unionByName(sorted_spans)
+    return spans if blocks is None else spans.unionByName(blocks)
 
 
 def without(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
