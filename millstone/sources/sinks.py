@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from millstone.session import checkpoint_root
 
 # CSV text is written and read as stored: surrounding blanks and line breaks stay.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Null is written as nothing and empty text as two quotes.
+CSV_WRITING = _CSV | {"nullValue": "", "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# The reader gives fields with nothing in them the null value, so that has to differ from empty text.
+CSV_READING = _CSV | {"nullValue": "\x01null", "emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][XXX]"}
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
@@ -56,12 +60,12 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, text kept as stored, into a new path."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITING).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_csv` with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READING).csv(path)
 
 
 def commit(spark: SparkSession, run: str) -> None:

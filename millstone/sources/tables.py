@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millstone.schema import SCHEMAS
+from millstone.sources.sinks import CSV_READING
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -23,7 +24,7 @@ def load_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        reader = reader.options(**CSV_READING)
     return reader.load(path)
 
 

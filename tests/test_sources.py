@@ -26,6 +26,16 @@ def test_declared_schema_round_trip(spark, small_dir, fmt):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
 
 
+def test_customers_survive_csv_exactly(spark, small_dir):
+    customers = Tables(spark, small_dir).customers
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "customers.csv")
+    sinks.write_csv(customers, path)
+    expected = sorted(map(tuple, customers.collect()), key=repr)
+    assert any("" in row for row in expected) and any("\n" in (row[7] or "") for row in expected)
+    assert sorted(map(tuple, load_table(spark, path, "customers", "csv").collect()), key=repr) == expected
+    assert sorted(map(tuple, sinks.read_csv(spark, path, customers.schema).collect()), key=repr) == expected
+
+
 def test_rerun_replaces_without_deleting(spark):
     first = sinks.new_run(spark, "sink-test")
     spark.range(3).write.parquet(f"{first}/t")
