@@ -32,12 +32,12 @@ def norm(value):
         return round(value, 6)
     if isinstance(value, Decimal):
         return value.normalize() if value == value else value
+    if hasattr(value, "asDict"):  # a struct, which DuckDB returns as a dict
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millstone.operators import forecast
 from millstone.plans import outlook
 from millstone.sources.tables import Tables
-from tests.compare import assert_same, duck, duck_rows, norm
+from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -19,8 +19,7 @@ def test_invoices_match_reference_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     found = outlook.monthly_invoices(spark, data_dir)
     con = duck(data_dir)
-    got = [tuple(norm([line.asDict() for line in v] if isinstance(v, list) else v) for v in row) for row in found.collect()]
-    assert_same(got, duck_rows(con, outlook.MONTHLY_INVOICES_SQL))
+    assert_same(spark_rows(found), duck_rows(con, outlook.MONTHLY_INVOICES_SQL))
     revenue = con.execute("SELECT sum(total_price) FROM (SELECT DISTINCT * FROM sale_records) WHERE customer_id IN (SELECT id FROM customers)").fetchone()[0]
     assert found.agg(F.sum("total_amount")).first()[0] == revenue
 
