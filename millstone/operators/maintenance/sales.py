@@ -216,6 +216,21 @@ def delete_sales(t: Tables, batch: DataFrame, materialize=None) -> Change:
     return Change({"sales": table}, outcomes, gone)
 
 
+def judged_requests(t: Tables, batch: DataFrame) -> DataFrame:
+    """Typed requests of all four actions with their ``errors``; whether the sale that they name exists is left open."""
+    reqs = parse_sale_forms(t, batch)
+    amend_errors = F.array_compact(F.array_sort(F.array_distinct(F.concat(
+        "errors", F.array(F.when(F.col("sale_id").isNull(), F.lit("sale_id")))))))
+    status_errors = errors_array([("sale_id", F.col("sale_id").isNull()),
+                                  ("payment_status", F.col("payment_status").isNull())])
+    delete_errors = F.when(F.col("sale_id").isNull(), F.array(F.lit("sale_id"))).otherwise(empty_errors())
+    return reqs.withColumn("errors", F.when(F.col("action") == "add", F.col("errors"))
+                           .when(F.col("action") == "amend", amend_errors)
+                           .when(F.col("action") == "status", status_errors)
+                           .when(F.col("action") == "delete", delete_errors)
+                           .otherwise(F.array(F.lit("action"))))
+
+
 def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materialize=None) -> Change:
     """Apply a mixed batch (add, amend, status, delete) in seq order.
 
@@ -227,20 +242,9 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
     amounts) and the latest amendment or status change before it (payment
     status).
     """
-    reqs = parse_sale_forms(t, batch)
-    amend_errors = F.array_compact(F.array_sort(F.array_distinct(F.concat(
-        "errors", F.array(F.when(F.col("sale_id").isNull(), F.lit("sale_id")))))))
-    status_errors = errors_array([("sale_id", F.col("sale_id").isNull()),
-                                  ("payment_status", F.col("payment_status").isNull())])
-    delete_errors = F.when(F.col("sale_id").isNull(), F.array(F.lit("sale_id"))).otherwise(empty_errors())
-    reqs = reqs.withColumn("errors", F.when(F.col("action") == "add", F.col("errors"))
-                           .when(F.col("action") == "amend", amend_errors)
-                           .when(F.col("action") == "status", status_errors)
-                           .when(F.col("action") == "delete", delete_errors)
-                           .otherwise(F.array(F.lit("action"))))
-    # Parsed once: the first-delete aggregate below is derived from this
+    # Judged once: the first-delete aggregate below is derived from this
     # frame and joined back to it.
-    reqs = keep(exists_in(reqs, "sale_id", t.known("sale_records"), "sale_known"), materialize)
+    reqs = keep(exists_in(judged_requests(t, batch), "sale_id", t.known("sale_records"), "sale_known"), materialize)
     targeted = F.col("action").isin("amend", "status", "delete") & is_valid() & F.col("sale_known")
     first_delete = (reqs.where(targeted & (F.col("action") == "delete"))
                     .groupBy("sale_id").agg(F.min("seq").alias("delete_seq")))

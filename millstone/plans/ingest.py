@@ -6,7 +6,6 @@ import hashlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millstone.operators.export import sales_export_rows
 from millstone.operators.filters import SalesFilter
@@ -69,13 +68,9 @@ def live_daily_sales(spark: SparkSession, data_dir: str, lateness: str = "30 day
     consumed has been replaced, the totals are built anew.
     """
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    table = table_path(data_dir, "sale_records")
-    files = daily_sales.source_files(spark, table)
+    files = daily_sales.source_files(spark, table_path(data_dir, "sale_records"))
     base = daily_sales.generation_for(spark, files, f"{sinks.job_root(spark, 'live_daily_sales')}/source-{key}")
-    # A folder of part files is streamed itself, a single file through its parent folder.
-    in_parts = not files.where(F.col("path").endswith("/sale_records.parquet")).limit(1).count()
-    stream = (daily_sales.read_extract_stream(spark, table, "*.parquet") if in_parts
-              else daily_sales.read_extract_stream(spark, data_dir, "sale_records.parquet"))
+    stream = daily_sales.table_stream(spark, data_dir, "sale_records", files)
     query = daily_sales.start_daily_totals(stream, f"{base}/updates", f"{base}/checkpoint", lateness)
     query.awaitTermination()
     return daily_sales.latest_totals(spark, f"{base}/updates")

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millstone.functions.calendar import utc_date
 from millstone.operators.aggregates import REVENUE
-from millstone.schema import SALE_RECORDS
+from millstone.schema import SALE_RECORDS, SCHEMAS
 from millstone.sources.sinks import if_written
+from millstone.sources.tables import table_path
 
 
 def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "sale_records*.parquet",
@@ -30,6 +31,20 @@ def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "sale
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, files: DataFrame,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of ``data_dir`` as a stream; ``files`` are its :func:`source_files`.
+
+    A folder of part files is streamed itself, a single file through its parent folder.
+    """
+    in_parts = not files.where(F.col("path").endswith(f"/{name}.parquet")).limit(1).count()
+    folder, file_glob = (table_path(data_dir, name), "*.parquet") if in_parts else (data_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def source_files(spark: SparkSession, path: str) -> DataFrame:
     """Path, change time and length of the files of a table, without reading them."""
     return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
