@@ -1,4 +1,4 @@
-"""Jobs that look from the recorded sales to what comes next: invoices and demand."""
+"""Jobs that look from the recorded sales to what comes next: invoices, demand and customers who return."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millstone.operators import forecast, invoices
+from millstone.operators import forecast, invoices, returning
 from millstone.plans.maintenance import checkpointed
 from millstone.sources import sinks
 from millstone.sources.tables import Tables
@@ -19,6 +19,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, today: dt.date = AFTER_E
     return forecast.demand_forecast(Tables(spark, data_dir), today, checkpointed)
 
 
+def returning_customers(spark: SparkSession, data_dir: str, start: dt.date = AFTER_EXTRACT) -> DataFrame:
+    """Each customer's chance to buy in the next quarter, with a backtest on the last one."""
+    return returning.returning_customers(Tables(spark, data_dir), start, checkpointed)
+
+
 def monthly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every customer's monthly invoices, one JSON record each, and return them as read back."""
     found = invoices.monthly_invoices(Tables(spark, data_dir))

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from millstone.operators import forecast
+from millstone.operators import forecast, returning
 from millstone.plans import outlook
 from millstone.sources.tables import Tables
 from tests.compare import assert_same, duck, duck_rows, spark_rows
@@ -40,3 +40,17 @@ def test_forecast_beats_repeating_the_last_month_and_knows_no_later_sales(spark,
     t.__dict__["sales"] = t.sales.where(F.col("created_at") < dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc))
     blind = forecast.demand_forecast(t, dt.date(2025, 1, 1)).where("actual is not null").collect()
     assert {(r.product_id, r.month): r.forecast for r in blind} == pytest.approx({(r.product_id, r.month): r.forecast for r in tested})
+
+
+def test_chances_to_return_beat_any_single_one_and_know_no_later_sales(spark, small_dir):
+    rows = outlook.returning_customers(spark, small_dir).collect()
+    assert {r.quarter for r in rows if r.bought is None} == {dt.date(2025, 1, 1)} and all(0 <= r.probability <= 1 for r in rows)
+    tested = {r.customer_id: r for r in rows if r.bought is not None}
+    assert len(tested) > 500 and {r.quarter for r in tested.values()} == {dt.date(2024, 10, 1)}
+    share = sum(r.bought for r in tested.values()) / len(tested)
+    assert sum((r.probability - r.bought) ** 2 for r in tested.values()) < 0.95 * sum((share - r.bought) ** 2 for r in tested.values())
+
+    t = Tables(spark, small_dir)
+    t.__dict__["sales"] = t.sales.where(F.col("created_at") < dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc))
+    blind = returning.returning_customers(t, dt.date(2025, 1, 1)).where("bought is not null").collect()
+    assert {r.customer_id: r.probability for r in blind} == pytest.approx({i: r.probability for i, r in tested.items()})
