@@ -87,10 +87,11 @@ def scoped_sales(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
     return collapse_deliveries(scoped_records(t, f)).drop("extracted_at")
 
 
-def scoped_customers(t: Tables, f: SalesFilter = NO_FILTER, with_province_name: bool = False) -> DataFrame:
+def scoped_customers(t: Tables, f: SalesFilter = NO_FILTER, with_province_name: bool = False,
+                     columns: tuple[str, ...] = ()) -> DataFrame:
     """Customers passing the customer-level part of ``f``: id, customer_type,
-    province_id and, when asked for or filtered on, province_name."""
-    c = t.customers.select("id", "customer_type", "province_id")
+    province_id, further ``columns`` and, when asked for or filtered on, province_name."""
+    c = t.customers.select("id", "customer_type", "province_id", *columns)
     c = filter_customer_type(c, f.customer_type)
     if with_province_name or _given(f.region):
         prov = t.provinces.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millstone import schema
 from millstone.functions.pricing import priced
-from millstone.operators.keys import unknown_keys, unknown_references
+from millstone.operators.keys import checked_broadcast, unknown_keys, unknown_references
 from millstone.sources.tables import Tables
 
 # Columns that must hold a value.
@@ -66,6 +66,19 @@ def _trimmed(col: str) -> Column:
     return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
 
 
+def differing_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that share ``key`` with a different row, each distinct row once.
+
+    Digests of whole rows are compared first (96 bits, null and missing values told apart), so that
+    rows whose copies are all identical, nearly all of them, are never shuffled themselves.
+    """
+    values = [F.col(c) for c in rows.columns] + [F.isnull(c) for c in rows.columns]
+    digests = rows.select(key, F.xxhash64(*values).alias("a"), F.hash(*values).alias("b")).groupBy(key).agg(
+        F.min("a").alias("a"), F.max("a").alias("other_a"), F.min("b").alias("b"), F.max("b").alias("other_b"))
+    suspects = digests.where("a != other_a or b != other_b").select(key)
+    return rows.join(checked_broadcast(suspects), key, "left_semi").distinct()
+
+
 def check_unique(t: Tables) -> DataFrame:
     """Values of unique keys occurring more than once.
 
@@ -80,7 +93,7 @@ def check_unique(t: Tables) -> DataFrame:
         _duplicates(t.users, "users", "email", F.lower(_trimmed("email"))),
         _duplicates(t.customers, "customers", "id", F.col("id")),
         _duplicates(t.products, "products", "id", F.col("id")),
-        _duplicates(t.sale_records.distinct(), "sale_records", "id", F.col("id")),
+        _duplicates(differing_copies(t.sale_records, "id"), "sale_records", "id", F.col("id")),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millstone.functions.calendar import month_key, round_half_up_mean
 from millstone.operators.aggregates import REVENUE, UNITS, count0, money_sum
-from millstone.operators.filters import NO_FILTER, SalesFilter, scoped_customers, scoped_sales
+from millstone.operators.filters import NO_FILTER, SalesFilter, scoped_customers, scoped_records, scoped_sales
 from millstone.sources.tables import Tables
 
 SALE_KEYS = {
@@ -93,15 +93,16 @@ def avg_order_value(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
     return report_totals(t, f).select("avg_order_value")
 
 
-def _active_products(base: ReportBase) -> DataFrame:
-    active = base.t.products.where(F.col("is_active") == F.lit(True)).select(F.col("id").alias("product_id"))
-    sold = base.lines.select("product_id").distinct()
-    return sold.join(active, "product_id", "left_semi").agg(F.count(F.lit(1)).alias("active_products"))
-
-
 def active_products_sold(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
-    """Distinct products sold in the base that are active in the catalog now."""
-    return _active_products(ReportBase(t, f, ("product_id",)))
+    """Distinct products sold in the base that are active in the catalog now.
+
+    Repeated deliveries name the same products, so the extract is read as it is.
+    """
+    sold = scoped_records(t, f).select("customer_id", "product_id").distinct()
+    customers = scoped_customers(t, f).select(F.col("id").alias("customer_id"))
+    active = t.products.where("is_active").select(F.col("id").alias("product_id"))
+    return (sold.join(customers, "customer_id", "left_semi").select("product_id").distinct()
+            .join(active, "product_id", "left_semi").agg(F.count(F.lit(1)).alias("active_products")))
 
 
 def _monthly(base: ReportBase) -> DataFrame:
@@ -189,8 +190,7 @@ def city_performance(t: Tables, f: SalesFilter = NO_FILTER) -> DataFrame:
     sales = scoped_sales(t, f)
     partial = sales.groupBy("customer_id").agg(
         F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    customers = scoped_customers(t, f).join(
-        t.customers.select("id", "city_id"), "id").withColumnRenamed("id", "customer_id")
+    customers = scoped_customers(t, f, columns=("city_id",)).withColumnRenamed("id", "customer_id")
     cities = t.cities.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"),
                              F.col("province_id").alias("city_province_id"))
     provinces = t.provinces.select(F.col("id").alias("city_province_id"), F.col("name").alias("province_name"))

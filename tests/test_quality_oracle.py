@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
+from millstone.operators.quality import check_unique
 from millstone.plans import quality as q
+from millstone.sources.tables import Tables
+from tests import fixtures
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -25,3 +29,12 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     got = spark_rows(job(spark, data_dir))
     want = duck_rows(duck(data_dir), sql)
     assert_same(got, want)
+
+
+def test_sales_that_differ_in_any_column_share_an_id(spark):
+    rows = fixtures.sale_rows(copies=(1, 2, 5, 5))
+    # Sale 5 has no tax rate and no tax; a null that moves to another column is a difference too.
+    rows += [(*rows[2][:13], "changed", *rows[2][14:]), (*rows[4][:6], rows[0][6], *rows[4][7:])]
+    folder = fixtures.write_model(spark, tempfile.mkdtemp(prefix="copies-") + "/data", rows)
+    found = check_unique(Tables(spark, folder)).where("table_name = 'sale_records'").collect()
+    assert sorted((r.key_value, r.copies) for r in found) == [("3", 2), ("5", 2)]
