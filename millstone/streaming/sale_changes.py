@@ -49,7 +49,7 @@ def write_snapshot(t: Tables, folder: str) -> None:
     sinks.write_parquet(sales.hint("rebalance", "part"), f"{folder}/sales", partition_by=["part"])
     stored = t.spark.read.schema(SNAPSHOT).parquet(f"{folder}/sales")
     start = totals(stored.withColumn("times", F.lit(1))).withColumn("batch_id", F.lit(-1))
-    sinks.write_parquet(start.coalesce(1), f"{folder}/totals")
+    sinks.write_parquet(sinks.in_one_file(start), f"{folder}/totals")
 
 
 def edits_of(requests: DataFrame, batch_id: int) -> DataFrame:
@@ -108,8 +108,8 @@ def apply_batch(t: Tables, requests: DataFrame, batch_id: int, snapshot: str, pr
     now = known.unionByName(changes).groupBy("day", "sales_channel").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue"),
         F.sum("pending_amount").cast(REVENUE).alias("pending_amount"), F.max("changed").alias("changed"))
-    now.where("changed").drop("changed").withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode(
-        "append").parquet(f"{progress}/totals")
+    changed = now.where("changed").drop("changed").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    sinks.in_one_file(changed).write.mode("append").parquet(f"{progress}/totals")
 
 
 def start_sale_changes(requests: DataFrame, data_dir: str, snapshot: str, progress: str) -> StreamingQuery:

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from millstone.schema import SCHEMAS
 from millstone.sources import sinks
@@ -57,3 +59,11 @@ def test_sales_collapse_ignores_file_splitting(spark, small_dir):
     t.sale_records.repartition(13).write.parquet(os.path.join(folder, "sale_records.parquet"))
     split = Tables(spark, folder)
     assert sorted(map(tuple, split.sales.collect())) == sorted(map(tuple, t.sales.collect()))
+
+
+def test_work_behind_a_single_file_stays_in_its_own_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    path = tempfile.mkdtemp(prefix="single-") + "/rows"
+    sinks.write_parquet(sinks.in_one_file(spark.range(0, 8, 1, 8).select(task("id").alias("task"))), path)
+    rows = spark.read.parquet(path)
+    assert len(rows.inputFiles()) == 1 and rows.distinct().count() == 8
