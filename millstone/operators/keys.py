@@ -38,6 +38,16 @@ def checked_broadcast(keys: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def collapse_rare_copies(rows: DataFrame, key: str = "id") -> DataFrame:
+    """``rows`` with copies of a ``key`` taken once, where most keys occur once.
+
+    Only keys are shuffled to find the repeated ones, and whole rows only where theirs is repeated.
+    """
+    repeated = checked_broadcast(rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1").select("_key"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return rows.join(repeated, same, "left_anti").unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([key]))
+
+
 def unknown_keys(referencing: DataFrame, key: str, parent: DataFrame, parent_key: str = "id",
                  checked: bool = False) -> DataFrame:
     """Distinct non-null values of ``referencing[key]`` that name no parent row.

@@ -13,7 +13,7 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_f
 from millstone.functions.permissions import permission_json
 from millstone.operators.listings import normalized_email
 from millstone.operators.maintenance.common import (
-    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, first_applied_delete, is_valid, keep, named_status,
+    APPLIED, CONFLICT, INVALID, NOT_FOUND, Change, exists_in, first_applied_delete, is_valid, keep, named_ids, named_status,
     new_ids, outcome, replace_rows, ts,
 )
 from millstone.operators.maintenance.sales import _deletions
@@ -165,7 +165,8 @@ def apply_agent_requests(t: Tables, batch: DataFrame, now: dt.datetime, material
         parse_flag("is_active").alias("is_active"), supplied("is_active").alias("s_active"))
     typed = exists_in(typed, "user_id", t.known("users"), "user_known")
     typed = exists_in(typed, "agent_id", t.known("sales_agents"), "known")
-    typed = exists_in(typed, "agent_id", t.sale_records, "blocked", table_key="sales_agent_id")
+    sellers = t.sale_records.join(named_ids(batch, "agent_id", "sales_agent_id", materialize), "sales_agent_id", "left_semi")
+    typed = exists_in(typed, "agent_id", sellers.select("sales_agent_id").distinct(), "blocked", table_key="sales_agent_id")
     rules = {
         "assign": [("user_id", F.col("user_id").isNull() | ~F.col("user_known")),
                    ("agent_type", F.col("agent_type").isNull())],

@@ -12,7 +12,7 @@ from millstone.functions.parsing import clean, errors_array, parse_enum, parse_i
 from millstone.operators.listings import CUSTOMER_COLUMNS
 from millstone.operators.maintenance.common import (
     APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, first_applied_delete, is_valid, keep,
-    latest_per, named_status, new_ids, outcome, replace_rows, ts, with_error,
+    latest_per, named_ids, named_status, new_ids, outcome, replace_rows, ts, with_error,
 )
 from millstone.operators.maintenance.sales import _deletions
 from millstone.sources.tables import Tables
@@ -117,7 +117,8 @@ def apply_customer_requests(t: Tables, batch: DataFrame, now: dt.datetime, mater
               .when(F.col("action") == "delete", F.when(no_target, F.array(F.lit("customer_id"))).otherwise(empty_errors()))
               .otherwise(F.array(F.lit("action"))))
     forms = exists_in(forms.withColumn("errors", errors), "target", t.known("customers"), "known")
-    forms = keep(exists_in(forms, "target", t.sale_records, "blocked", table_key="customer_id"), materialize)
+    buyers = t.sale_records.join(named_ids(batch, "customer_id", "customer_id", materialize), "customer_id", "left_semi")
+    forms = keep(exists_in(forms, "target", buyers.select("customer_id").distinct(), "blocked", table_key="customer_id"), materialize)
     adds = F.col("action") == "add"
     forms = first_applied_delete(forms, "target").withColumn(
         "status", F.when(adds & is_valid(), F.lit(APPLIED)).otherwise(named_status(~F.col("known"))))

@@ -14,7 +14,7 @@ from millstone.functions.pricing import priced
 from millstone.operators.listings import SALE_COLUMNS
 from millstone.operators.maintenance.common import (
     APPLIED, INVALID, NOT_FOUND, Change, append_rows, empty_errors, exists_in, is_valid, keep, latest_per,
-    new_ids, outcome, replace_rows, ts,
+    named_ids, new_ids, outcome, replace_rows, ts,
 )
 from millstone.sources.tables import Tables
 
@@ -244,7 +244,9 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
     """
     # Judged once: the first-delete aggregate below is derived from this
     # frame and joined back to it.
-    reqs = keep(exists_in(judged_requests(t, batch), "sale_id", t.known("sale_records"), "sale_known"), materialize)
+    named = named_ids(batch, "sale_id", materialize=materialize)
+    known = t.known("sale_records").join(named, "id", "left_semi")
+    reqs = keep(exists_in(judged_requests(t, batch), "sale_id", known, "sale_known"), materialize)
     targeted = F.col("action").isin("amend", "status", "delete") & is_valid() & F.col("sale_known")
     first_delete = (reqs.where(targeted & (F.col("action") == "delete"))
                     .groupBy("sale_id").agg(F.min("seq").alias("delete_seq")))
@@ -265,7 +267,7 @@ def apply_sale_requests(t: Tables, batch: DataFrame, now: dt.datetime, materiali
     deleted = first_delete.select("sale_id", F.lit(True).alias("deleted"))
     touched = per_sale.join(deleted, "sale_id", "full").withColumnRenamed("sale_id", "id")
     base = t.sales.select(*SALE_COLUMNS)
-    merged = base.join(touched, "id", "inner")
+    merged = base.join(named, "id", "left_semi").join(touched, "id", "inner")
     has_amend = F.col("amend").isNotNull()
     has_edit = has_amend | F.col("last_status").isNotNull()
     cols = []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstone.functions.calendar import day_range, utc_date, utc_month_start
+from millstone.operators.keys import collapse_rare_copies
 from millstone.operators.maintenance.agents import apply_agent_requests
 from millstone.operators.maintenance.common import merge
 from millstone.operators.maintenance.customers import apply_customer_requests
@@ -44,7 +45,7 @@ def first_version(spark: SparkSession, data_dir: str, job: str) -> Version:
     """Sales by month, from the extract, and the highest id of each table."""
     t = Tables(spark, data_dir)
     run = sinks.new_run(spark, job)
-    version = Version().with_parts("sales", write_parts(with_month(t.sales), "sale_month", f"{run}/sales"))
+    version = Version().with_parts("sales", write_parts(with_month(collapse_rare_copies(t.sale_records)), "sale_month", f"{run}/sales"))
     tables = {"sales": StoredTables(spark, data_dir, version).sales} | {
         name: getattr(t, name) for name in ("products", "customers", "sales_agents", "users")}
     highest = [rows.agg(F.lit(name).alias("name"), F.coalesce(F.max("id"), F.lit(0)).alias("id")) for name, rows in tables.items()]
@@ -53,10 +54,9 @@ def first_version(spark: SparkSession, data_dir: str, job: str) -> Version:
 
 
 def changed_sales(t: StoredTables, rows: DataFrame, path: str) -> dict[str, list[str]]:
-    """Write the months of the changed sales anew; other months keep their folders."""
-    months = [str(r[0]) for r in rows.select(utc_month_start("created_at")).distinct().collect()]
-    merged = merge(t.read("sales", months, SALES), rows)
-    return {month: [] for month in months} | write_parts(with_month(merged), "sale_month", path)
+    """Write the changed sales by month, and only these; all older folders stay."""
+    month = utc_month_start("created_at").alias("sale_month")
+    return t.write_changes("sales", rows.select(*SALES.fieldNames(), "present", month), "sale_month", path)
 
 
 def applied(t: StoredTables, table: str, batch: DataFrame, run: str, now: dt.datetime) -> tuple[Version, DataFrame]:
@@ -107,7 +107,7 @@ def run_day(spark: SparkSession, data_dir: str, version: Version, day: dt.date,
     *independent, last = APPLY
     turn(independent)
     turn([last])
-    sinks.write_parquet(reduce(DataFrame.unionByName, outcomes).coalesce(1), f"{run}/outcomes")
+    sinks.write_parquet(reduce(DataFrame.unionByName, outcomes).hint("rebalance"), f"{run}/outcomes")
     return commit(spark, run, version.with_step(str(day), f"{run}/outcomes"))
 
 

@@ -4,7 +4,8 @@ A stored table consists of parts, such as the months of the sales.  Each part is
 list of folders that never change once written.  A version is one small record that
 names the current folders of every part, the highest id that each table ever gave, and
 the steps that led to it.  A step writes the folders of the parts that it changes, then its
-version; parts without changes keep their folders.  A step that fails leaves no version,
+version; parts without changes keep their folders.  A step that changes a few rows of a large
+table writes only these, as a further folder that readers lay over the older ones.  A step that fails leaves no version,
 and one that is done is found in the record and not run again.
 """
 
@@ -17,7 +18,9 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from millstone.operators.keys import checked_broadcast
 from millstone.schema import SALES, SCHEMAS
 from millstone.sources import sinks
 from millstone.sources.tables import Tables, table_path
@@ -25,6 +28,8 @@ from millstone.streaming.daily_sales import source_files
 
 PART = "_part"  # the column by which a table is written in parts
 WHOLE = "all"
+CHANGES = ".changes"  # ends the names of folders that hold changed rows
+MARKS = T.StructType().add("present", "boolean").add("replaces", "boolean").add("step", "integer")
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,10 @@ def write_parts(rows: DataFrame, part: str, path: str) -> dict[str, list[str]]:
     return {value: [f"{path}/{PART}={value}"] for value in sorted(values)}
 
 
+def is_changes(path: str) -> bool:
+    return path.rsplit("/", 2)[1].endswith(CHANGES)
+
+
 def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
     """A short digest of the names, sizes and change times of the files of ``tables``.
 
@@ -107,7 +116,33 @@ class StoredTables(Tables):
         chosen = stored if parts is None else [p for p in parts if p in stored]
         schema = schema or SCHEMAS[table]
         paths = [path for part in chosen for path in stored[part]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        changed = [path for path in paths if is_changes(path)]
+        whole = [path for path in paths if not is_changes(path)]
+        rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+        if not changed:
+            return rows
+        newest = self.newest_changes(changed, schema)
+        # Few ids go to the table, which isn't shuffled for them.
+        older = checked_broadcast(newest.where("replaces").select("id"))
+        columns = schema.fieldNames()
+        return rows.join(older, "id", "left_anti").select(*columns).unionByName(newest.where("present").select(*columns))
+
+    def newest_changes(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        """The last change of each id in these folders, with its :data:`MARKS`."""
+        rows = self.spark.read.schema(T.StructType([*schema.fields, *MARKS.fields])).parquet(*paths)
+        if len({path.rsplit("/", 1)[0] for path in paths}) == 1:  # a step changes each id once
+            return rows
+        return rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "step").alias("v")).select("v.*")
+
+    def write_changes(self, table: str, rows: DataFrame, part: str, path: str) -> dict[str, list[str]]:
+        """Write changed rows beside the older folders of their parts, which stay; the folders by part.
+
+        ``rows`` hold each id once and carry ``present``, false for rows that are gone.
+        """
+        replaces = F.col("id") <= self.highest[table] if table in self.highest else F.lit(True)
+        marked = rows.withColumns({"replaces": replaces, "step": F.lit(len(self.version.steps))})
+        stored = self.version.parts.get(table, {})
+        return {name: folders + stored.get(name, []) for name, folders in write_parts(marked, part, path + CHANGES).items()}
 
     def load(self, name: str) -> DataFrame:
         if name == "sale_records" and "sales" in self.version.parts:

@@ -116,3 +116,10 @@ def test_untouched_months_keep_their_files_and_finished_days_change_nothing(spar
     again = daily.run_daily_requests(spark, folder)
     assert sorted(again.collect()) == sorted(outcomes)
     assert daily.current_tables(spark, folder).version == version
+
+
+def test_days_write_only_the_sales_that_they_change(spark, week):
+    folders = [path for paths in daily.current_tables(spark, week[0]).version.parts["sales"].values() for path in paths]
+    first = min(path.split("/")[-3] for path in folders)
+    later = spark.read.parquet(*[path for path in folders if path.split("/")[-3] != first])
+    assert sorted(r.id for r in later.select("id").collect()) == [3, 7, 8, 14]
