@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millstone.operators.keys import checked_broadcast
 from millstone.operators.listings import customer_profiles
 from millstone.plans.daily import applied, first_version
 from millstone.plans.defaults import BATCH_TIME
-from millstone.schema import REFERENCE_TABLES
+from millstone.schema import REFERENCE_TABLES, SALES
 from millstone.sources import sinks
-from millstone.sources.versions import PART, StoredTables, Version, commit, fingerprint, latest, write_parts
+from millstone.sources.tables import Tables
+from millstone.sources.versions import CHANGES, PART, StoredTables, Version, commit, fingerprint, latest, write_parts
 
 CUSTOMERS_PER_PART = 50_000
 BATCH = "sale_requests"
@@ -30,26 +32,18 @@ def publish(spark: SparkSession, data_dir: str, version: Version, job: str) -> V
     return commit(spark, run, version.with_parts("profiles", write_parts(with_part(profiles), PART, f"{run}/profiles")))
 
 
-def touched_customers(before: StoredTables, after: StoredTables, outcomes: DataFrame) -> DataFrame:
-    """``id`` of each customer whom a sale changed by an applied request names before or after it."""
-    changed = outcomes.where("status = 'applied'").select("id").distinct()
-    named = [t.sales.select("id", "customer_id").join(changed, "id", "left_semi") for t in (before, after)]
-    return named[0].unionByName(named[1]).select(F.col("customer_id").alias("id")).distinct()
+def touched_customers(before: StoredTables, changes: DataFrame) -> DataFrame:
+    """``id`` of each customer whom one of the changed sales names before or after the ``changes``."""
+    changed = checked_broadcast(changes.where("replaces").select("id"))
+    old = before.sales.join(changed, "id", "left_semi").select("customer_id")
+    return old.unionByName(changes.where("present").select("customer_id")).select(F.col("customer_id").alias("id")).distinct()
 
 
 def refresh(spark: SparkSession, data_dir: str, version: Version, touched: DataFrame, run: str) -> Version:
-    """Replace the stored profiles of the ``touched`` customers; all others stay as they are.
-
-    Only parts that hold such a customer are written anew.  The new profiles also go to ``run``.
-    """
+    """Write the profiles of the ``touched`` customers under ``run``; they replace the stored ones, and all others stay."""
     t = StoredTables(spark, data_dir, version)
-    built = customer_profiles(t, touched)
-    sinks.write_parquet(built, f"{run}/refreshed")
-    fresh = spark.read.schema(built.schema).parquet(f"{run}/refreshed")
-    parts = [str(r[0]) for r in with_part(touched).select(PART).distinct().collect()]
-    kept = t.read("profiles", parts, built.schema).join(touched, "id", "left_anti")
-    merged = with_part(kept.select(*built.columns).unionByName(fresh))
-    return version.with_parts("profiles", write_parts(merged, PART, f"{run}/profiles") if parts else {})
+    built = with_part(customer_profiles(t, touched)).withColumn("present", F.lit(True))
+    return version.with_parts("profiles", t.write_changes("profiles", built, PART, f"{run}/profiles"))
 
 
 def refresh_customer_profiles(spark: SparkSession, data_dir: str, now: dt.datetime = BATCH_TIME) -> DataFrame:
@@ -64,10 +58,11 @@ def refresh_customer_profiles(spark: SparkSession, data_dir: str, now: dt.dateti
     before = StoredTables(spark, data_dir, version)
     if BATCH not in version.steps:
         run = sinks.new_run(spark, job)
-        changes, outcomes = applied(before, BATCH, before.sale_requests, run, now)
-        version = version.after(changes)
-        touched = touched_customers(before, StoredTables(spark, data_dir, version), outcomes)
+        changes, _ = applied(before, BATCH, before.sale_requests, run, now)
+        changed = [folders[0] for folders in changes.parts.get("sales", {}).values()]
+        touched = touched_customers(before, before.newest_changes(changed, SALES)) if changed else spark.createDataFrame([], "id bigint")
         sinks.write_parquet(touched, f"{run}/touched")
-        version = refresh(spark, data_dir, version, spark.read.schema("id bigint").parquet(f"{run}/touched"), run)
-        version = commit(spark, run, version.with_step(BATCH, f"{run}/refreshed"))
-    return spark.read.schema(customer_profiles(before).schema).parquet(version.steps[BATCH])
+        version = refresh(spark, data_dir, version.after(changes), spark.read.schema("id bigint").parquet(f"{run}/touched"), run)
+        version = commit(spark, run, version.with_step(BATCH, f"{run}/profiles{CHANGES}"))
+    schema = customer_profiles(Tables(spark, data_dir)).schema
+    return spark.read.schema(schema).parquet(version.steps[BATCH]).select(*schema.fieldNames())

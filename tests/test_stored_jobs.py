@@ -61,6 +61,8 @@ def test_refreshed_profiles_equal_a_full_rebuild(spark):
     by_id = {r.id: norm(r) for r in rebuilt.collect()}
     assert {r.id: norm(r) for r in found.collect()} == {i: by_id[i] for i in (2, 3, 5, 8)}
     assert {r.id: norm(r) for r in t.read("profiles", schema=rebuilt.schema).collect()} == by_id
+    # Only these profiles were written again.
+    assert {r.id for r in spark.read.parquet(t.version.parts["profiles"]["0"][0]).select("id").collect()} == {2, 3, 5, 8}
 
 
 def test_people_registered_twice_share_the_lowest_id(spark):
