@@ -105,12 +105,18 @@ def province_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every customer's profile, write one JSON record per customer and
-    return the profiles as read back from the written files."""
+    return the profiles.
+
+    They are stored as a table first, from which both the records and the result are
+    read: one task has to read a whole record, which takes far less room there than as text.
+    """
     profiles = ops.customer_profiles(Tables(spark, data_dir))
     run = sinks.new_run(spark, "customer_profiles")
-    sinks.write_json(profiles, f"{run}/profiles")
+    sinks.write_parquet(profiles, f"{run}/table")
+    stored = spark.read.schema(profiles.schema).parquet(f"{run}/table")
+    sinks.write_json(stored, f"{run}/profiles")
     sinks.commit(spark, run)
-    return sinks.read_json(spark, f"{run}/profiles", profiles.schema)
+    return stored
 
 
 # The same results written as DuckDB SQL over the raw tables: an independent check used by the tests.

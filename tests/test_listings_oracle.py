@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
+from pathlib import Path
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pytest
 
 from millstone.plans import listings as li
+from millstone.sources import sinks
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -63,3 +67,13 @@ def test_profiles_round_trip(spark, small_dir):
     for cid, row in rows.items():
         assert (row["total_orders"], row["total_spent"], row["pending_amount"]) == summary[cid]
         assert [h["id"] for h in row["history"]] == history.get(cid, [])
+
+
+def test_profiles_are_read_from_less_than_their_text(spark, small_dir):
+    got = li.customer_profiles(spark, small_dir)
+    files = [Path(url2pathname(urlparse(f).path)) for f in got.inputFiles()]
+    written = files[0].parents[1] / "profiles"
+    text = sum(f.stat().st_size for f in written.glob("*.json"))
+    assert 0 < sum(f.stat().st_size for f in files) < text / 3
+    records = sinks.read_json(spark, str(written), got.schema)
+    assert sorted(records.collect(), key=lambda r: r["id"]) == sorted(got.collect(), key=lambda r: r["id"])
